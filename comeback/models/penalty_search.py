@@ -1,0 +1,126 @@
+"""Cross-validates the penalty of the logistic model, with all candidates and folds sharing each pass over the data.
+
+Ten candidates on five folds are fifty fits. `CrossValidator` runs them apart, which reads the table some thousands
+of times. Here one Spark job sums the loss, gradient and curvature of all fifty at once, and each takes a Newton step
+from those sums, so the whole search needs about a dozen passes.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from comeback.models.training_rows import spread_for_training, sum_over_batches
+from comeback.operators.features import FeatureLayout
+from comeback.operators.splits import with_folds
+from comeback.session import cached
+from comeback.settings import RunSettings
+
+# Inverse penalties, evenly spaced on a log scale.
+C_VALUES = tuple(np.logspace(-4, 4, 10).tolist())
+FOLDS = 5
+
+MAX_PASSES = 100
+# A fit is done when a further step promises less than this share of its objective.
+TOLERANCE = 1e-9
+
+
+@dataclass(frozen=True)
+class PenaltySearch:
+    """The mean held-out accuracy of each inverse penalty; None if there were no rows."""
+
+    training_rows: int
+    c_values: Sequence[float]
+    accuracies: Sequence[float | None]
+
+    @property
+    def best_c_value(self) -> float:
+        """The most accurate candidate; of equals, the first."""
+        accuracies = [accuracy or 0.0 for accuracy in self.accuracies]
+        return self.c_values[accuracies.index(max(accuracies))]
+
+
+def search_penalties(
+    features: DataFrame, settings: RunSettings, c_values: Sequence[float] = C_VALUES, folds: int = FOLDS
+) -> PenaltySearch:
+    """Rate each inverse penalty by its accuracy over folds that are stratified by label."""
+    count = features.count()
+    if count == 0:
+        return PenaltySearch(0, c_values, [None] * len(c_values))
+    inputs = FeatureLayout.of(features).as_array(settings.inf_time_to_next_order)
+    design = spread_for_training(with_folds(features, folds, "is_returning_customer", settings.random_state)).select(
+        "fold", F.col("is_returning_customer").alias("label"), F.array_prepend(inputs, 1.0).alias("inputs")
+    )
+    held_out = np.tile(np.arange(folds), len(c_values))
+    with cached(design) as rows:
+        weights = fit_together(rows, np.repeat(c_values, folds), held_out)
+        right, tested = _held_out_counts(rows, weights, held_out).reshape(2, len(c_values), folds)
+    used = tested[0] > 0
+    return PenaltySearch(count, c_values, (right[:, used] / tested[:, used]).mean(axis=1).tolist())
+
+
+def fit_together(rows: DataFrame, c_values: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+    """One line of weights, intercept first, for each pair of an inverse penalty and a fold to leave out."""
+    width = rows.select(F.size("inputs")).first()[0]
+    penalty = np.outer(1 / c_values, np.arange(width) > 0)
+    weights, steps = np.zeros((2, len(c_values), width))
+    objectives = np.full(len(c_values), np.inf)
+    unfinished = list(range(len(c_values)))
+
+    for _ in range(MAX_PASSES):
+        trials = weights[unfinished] + steps[unfinished]
+        sums = zip(list(unfinished), trials, *_loss_sums(rows, trials, held_out[unfinished]))
+        for fit, trial, loss, gradient, curvature in sums:
+            objective = loss + penalty[fit] @ trial**2 / 2
+            if not objective <= objectives[fit]:
+                steps[fit] /= 2
+                continue
+            slope = gradient + penalty[fit] * trial
+            weights[fit], objectives[fit] = trial, objective
+            steps[fit] = -_solve(curvature + np.diag(penalty[fit]), slope)
+            if -slope @ steps[fit] <= TOLERANCE * max(objective, 1.0):
+                unfinished.remove(fit)
+        if not unfinished:
+            break
+    return weights
+
+
+def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a symmetric system after scaling its diagonal to 1, since the features' units differ enormously."""
+    scale = np.sqrt(np.maximum(np.diag(matrix), 1e-30))
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale)[0] / scale
+
+
+def _loss_sums(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log loss of each fit on its training rows, with the first and second derivatives."""
+    fits, width = weights.shape
+
+    def batch_sums(batch):
+        inputs, label = batch["inputs"], batch["label"][:, None]
+        trains = batch["fold"][:, None] != held_out
+        margins = inputs @ weights.T
+        softplus = np.logaddexp(0, margins)
+        chances = np.exp(margins - softplus)
+        spreads = trains * chances * (1 - chances)
+        upper = np.zeros((fits, width, width))
+        for column in range(width):
+            upper[:, column, column:] = spreads.T @ (inputs[:, column:] * inputs[:, [column]])
+        loss = (trains * (softplus - label * margins)).sum(axis=0)
+        return np.column_stack([loss, (trains * (chances - label)).T @ inputs, upper.reshape(fits, -1)])
+
+    sums = sum_over_batches(rows, batch_sums)
+    upper = sums[:, 1 + width :].reshape(fits, width, width)
+    return sums[:, 0], sums[:, 1 : 1 + width], upper + np.triu(upper, 1).transpose(0, 2, 1)
+
+
+def _held_out_counts(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+    """For each fit, how many rows of its left-out fold it predicts right, and how many there are."""
+
+    def batch_counts(batch):
+        tested = batch["fold"][:, None] == held_out
+        right = (batch["inputs"] @ weights.T > 0) == batch["label"][:, None]
+        return np.array([(tested & right).sum(axis=0), tested.sum(axis=0)])
+
+    return sum_over_batches(rows, batch_counts).round()
