@@ -23,3 +23,12 @@ def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
 def stacked(columns: Mapping[str, Column], name: str, value: str) -> Column:
     """A generator with one (`name`, `value`) row for each of the columns."""
     return as_rows({name: F.lit(label), value: column} for label, column in columns.items())
+
+
+def computed_once(value: Column) -> Column:
+    """The value itself, behind a generator that the optimizer cannot see through.
+
+    Filtering or joining on a column makes Spark copy the column's whole derivation into the condition. For a long
+    derivation, that multiplies both the work and the size of the generated code.
+    """
+    return F.explode(F.array(value))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import stacked
-from comeback.operators.cleaning import drop_copies
-from comeback.operators.ordered import OrderedGroups
-from comeback.operators.targets import sequence_key
+from comeback.operators.ordered import Scan
+from comeback.operators.targets import scan_customers
 from comeback.rules import START_DATE
 from comeback.schemas import AMOUNT_COLUMNS
 
@@ -18,10 +17,8 @@ def broken_rules(log: DataFrame) -> DataFrame:
     """
     rank, failed = F.col("customer_order_rank").cast("long"), F.col("is_failed") == 1
     is_ranked = ~failed & rank.isNotNull()
-    groups = OrderedGroups(log.withColumn("is_ranked", is_ranked), ["customer_id", "is_ranked"], sequence_key(log))
-    orders = groups.scan(
-        drop_copies(log).withColumn("is_ranked", is_ranked), previous={"previous_rank": F.coalesce(rank, F.lit(0))}
-    )
+    ranks = {"counted_rank": F.when(is_ranked, rank)}
+    orders = scan_customers(log, ranks, Scan(previous={"previous_rank": "counted_rank"}), without_copies=True)
     rules = {
         "early_date": F.col("order_date") < F.lit(START_DATE),
         "negative_amount": F.least(*AMOUNT_COLUMNS) < 0,

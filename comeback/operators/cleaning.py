@@ -24,10 +24,12 @@ def counted_rows(log: DataFrame, count_failed_orders: bool = False, start_date:
 
 
 def drop_copies(orders: DataFrame) -> DataFrame:
-    """One row per order, under the smallest order_id among its copies.
+    """One row per order, under the smallest order_id among its copies if the rows have one.
 
     As an aggregate, this collapses even a huge group of copies before the shuffle.
     """
+    if "order_id" not in orders.columns:
+        return orders.distinct()
     return orders.groupBy(*ORDER_COLUMNS).agg(F.min("order_id").alias("order_id")).select("order_id", *ORDER_COLUMNS)
 
 

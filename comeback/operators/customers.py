@@ -3,15 +3,17 @@
 Summaries are aggregates, not windows, so even the largest account shrinks to one row per task before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions import metrics
 from comeback.functions.columns import as_rows, flag
 from comeback.operators.cleaning import counted_rows, drop_copies
-from comeback.operators.targets import order_targets, sequence_key
+from comeback.operators.targets import order_targets, rank_by_position, sequence_key, sequence_orders
 from comeback.rules import HORIZON_DAYS, START_DATE
-from comeback.session import checkpointed
+from comeback.session import checkpointed, staged
 
 
 def repeat_rule(last_rank: Column) -> Column:
@@ -63,7 +65,7 @@ def baseline_in_both_modes(log: DataFrame, labels: DataFrame) -> DataFrame:
 
 def with_default_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """A prediction for every labelled customer. Those without one get the median of the others, 0 on a tie."""
-    customers = checkpointed(with_labels(predictions, labels, "right"))
+    customers = staged(with_labels(predictions, labels, "right"))
     ones, predicted = customers.agg(F.count_if(F.col("prediction") == 1), F.count("prediction")).first()
     return customers.select(
         "customer_id",
@@ -82,9 +84,15 @@ def customers_with_repeat_failures(log: DataFrame) -> DataFrame:
     )
 
 
-def histories(log: DataFrame, customers: DataFrame, count_failed_orders: bool = True) -> DataFrame:
-    """All rows of the chosen customers, with their targets. Adaptive execution splits a large account in the join."""
-    return order_targets(log.join(customers, "customer_id", "left_semi"), count_failed_orders, like=log)
+def histories(log: DataFrame, customer_ids: Sequence[str], count_failed_orders: bool = True) -> DataFrame:
+    """All rows of the named customers, with their targets."""
+    return order_targets(log.where(F.col("customer_id").isin(list(customer_ids))), count_failed_orders)
+
+
+def histories_with_repeat_failures(log: DataFrame) -> DataFrame:
+    """All rows of the customers with more than one failure, which are counted in the same pass as the targets."""
+    sequenced = sequence_orders(log, totals={"failed_count": "is_failed"})
+    return rank_by_position(sequenced).where(F.col("failed_count") > 1).drop("failed_count")
 
 
 def customer_spending(orders: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from comeback.functions.columns import computed_once
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+SALTS = 64
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few given rows as a DataFrame. Going through Arrow starts no Python worker and tells Spark their size."""
@@ -25,6 +30,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_per_group(rows: DataFrame, groups: DataFrame, on: Sequence[str], row_bytes: int) -> DataFrame:
+    """Give each row the columns of its group, without sending a whole group to one task.
+
+    `groups` is a stored table with one row of about `row_bytes` per group. It is broadcast if that is small enough,
+    and otherwise repeated once per salt, over which the rows of each group are spread.
+    """
+    if groups.count() * row_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(groups), list(on))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, [*on, "_salt"]).drop("_salt")
+
+
 def with_bin_number(rows: DataFrame, name: str, value: Column, edges: Column, max_edges: int) -> DataFrame:
     """Add the number of entries of the sorted array `edges` that are at or below `value`; 0 if it is null.
 
@@ -35,6 +53,4 @@ def with_bin_number(rows: DataFrame, name: str, value: Column, edges: Column, ma
     for bit in reversed(range(max_edges.bit_length())):
         further = found + 2**bit
         rows = rows.withColumn(name, F.when(F.get(edges, further - 1) <= value, further).otherwise(found))
-    # The generator hides the steps from the optimizer, which would substitute them into one another when the
-    # result is filtered or joined on, tripling the expression with every step.
-    return rows.withColumn(name, F.explode(F.array(found)))
+    return rows.withColumn(name, computed_once(found))

@@ -2,13 +2,14 @@
 
 A plain window sends a whole group to one task, and one shared account, model run or hour can hold a third of a
 table. Here such a group is cut along its sort key into slices, each a fraction of an average task. The window runs
-inside each slice, and a table with one row per slice carries sums and neighbours across the cuts. Other groups stay
-whole, and all rows are shuffled once.
+inside each slice, and a table with one row per slice carries sums and neighbours across the cuts. All other groups
+take the plain window.
 
 A sample chooses where to cut. It decides only how evenly the work is spread: the results are exact for any cuts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,34 @@ DEFAULT_MIN_SLICE_ROWS = 200_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 
-Columns = Mapping[str, Column]
+
+@dataclass(frozen=True)
+class Scan:
+    """Columns to compute along each group. Every mapping gives the names of new columns and the columns they read.
+
+    `position` names a column that counts the rows from 1. `running` values are summed up to and including the row,
+    and `totals` over the whole group; neither may be null. `previous` and `following` take the nearest non-null value
+    before and after the row.
+    """
+
+    position: str | None = None
+    running: Mapping[str, str] = field(default_factory=dict)
+    totals: Mapping[str, str] = field(default_factory=dict)
+    previous: Mapping[str, str] = field(default_factory=dict)
+    following: Mapping[str, str] = field(default_factory=dict)
+
+    def over(self, partition: Sequence[str], order: Sequence[Column]) -> dict[str, Column]:
+        """The columns as plain window expressions."""
+        window = Window.partitionBy(*partition).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            ({self.position: F.count("*").over(so_far)} if self.position else {})
+            | {name: F.sum(source).over(so_far) for name, source in self.running.items()}
+            | {name: F.sum(source).over(whole) for name, source in self.totals.items()}
+            | {name: F.expr(f"lag(`{source}`) IGNORE NULLS").over(window) for name, source in self.previous.items()}
+            | {name: F.expr(f"lead(`{source}`) IGNORE NULLS").over(window) for name, source in self.following.items()}
+        )
 
 
 class OrderedGroups:
@@ -34,73 +62,49 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, group: Sequence[str], order: Sequence[Column]):
         self._group = list(group)
+        self._slice = [*group, "_slice"]
         self._order = list(order)
         self._key = F.struct(*[column.alias(f"key_{index}") for index, column in enumerate(order)])
+        self._partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._cuts, self._most_cuts = self._choose_cuts(like)
 
-    @property
-    def is_sliced(self) -> bool:
-        return self._most_cuts > 0
-
-    def scan(
-        self,
-        rows: DataFrame,
-        *,
-        running: Columns | None = None,
-        totals: Columns | None = None,
-        previous: Columns | None = None,
-        following: Columns | None = None,
-    ) -> DataFrame:
-        """Add columns that depend on the other rows of the group. The given values must not be null.
-
-        `running` values are summed up to and including the row, and `totals` over the whole group. `previous` and
-        `following` values are taken from the neighbouring row, and are null at the ends of the group.
+    def scan(self, rows: DataFrame, scan: Scan, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Add the columns of `scan` to the rows.
+
+        `merge` is an aggregation within the groups that comes first, such as dropping copies. In groups that stay
+        whole it shares the window's shuffle. Large groups are merged before they are cut.
         """
-        running, totals, previous, following = running or {}, totals or {}, previous or {}, following or {}
-        if not self.is_sliced:
-            return rows.withColumns(_windowed(self._group, self._order, running, totals, previous, following))
-
-        slice_key = [*self._group, "_slice"]
-        sliced = self._with_slice(rows)
-        carried = self._carried(sliced, running, totals, previous, following)
-        local = _windowed(slice_key, self._order, running, totals, previous, following)
-        outside = F.col("_outside")
-        return (
-            sliced.repartition(*slice_key)
-            .join(F.broadcast(carried), slice_key, "left")
-            .withColumns(
-                {name: local[name] + F.coalesce(outside[name], F.lit(0)) for name in running}
-                | {name: F.coalesce(outside[name], local[name]) for name in totals}
-                | {name: F.coalesce(local[name], outside[name]) for name in (*previous, *following)}
-            )
-            .drop("_slice", "_is_cut", "_outside")
-        )
+        whole = self._whole_groups(rows)
+        if merge:
+            whole = merge(whole.repartition(*self._group))
+        scanned = whole.withColumns(scan.over(self._group, self._order))
+        if not self._most_cuts:
+            return scanned
+        large = merge(rows.join(F.broadcast(self._cuts), self._group, "left_semi")) if merge else rows
+        return scanned.unionByName(self._scan_slices(self._sliced(large), scan))
 
     def rows_at(self, rows: DataFrame, positions: Column) -> DataFrame:
         """The rows whose `position` in their group, counted from 1, is in the group's array of `positions`.
 
-        Of a group that is cut, only the slices that hold such a position are shuffled and sorted.
+        Of a large group, only the slices that hold such a position are shuffled and sorted.
         """
-        partition, earlier = self._group, F.lit(0).cast("long")
-        if self.is_sliced:
-            partition, earlier = [*self._group, "_slice"], F.coalesce("_earlier", F.lit(0))
-            sliced = self._with_slice(rows)
-            through = F.sum("count").over(Window.partitionBy(*self._group).orderBy("_slice"))
-            spans = (
-                sliced.where("_is_cut")
-                .groupBy(*partition)
+        numbering = Scan(position="position")
+        numbered = self._whole_groups(rows).withColumns(numbering.over(self._group, self._order))
+        if self._most_cuts:
+            sliced, earlier, size = self._sliced(rows), F.col("_earlier"), F.col("count")
+            wanted = (
+                sliced.groupBy(*self._slice)
                 .count()
-                .withColumn("_earlier", through - F.col("count"))
-                .withColumn("_wanted", F.exists(positions, lambda at: (at - earlier).between(1, F.col("count"))))
+                .withColumn("_earlier", F.sum(size).over(Window.partitionBy(*self._group).orderBy("_slice")) - size)
+                .where(F.exists(positions, lambda position: (position - earlier).between(1, size)))
                 .drop("count")
             )
-            rows = sliced.join(F.broadcast(spans), partition, "left").where(F.coalesce("_wanted", F.lit(True)))
-        position = earlier + F.row_number().over(Window.partitionBy(*partition).orderBy(*self._order))
-        return (
-            rows.withColumn("position", position)
-            .where(F.array_contains(positions, F.col("position")))
-            .drop("_slice", "_is_cut", "_earlier", "_wanted")
-        )
+            numbered = numbered.unionByName(
+                sliced.join(F.broadcast(wanted), self._slice)
+                .withColumn("position", earlier + numbering.over(self._slice, self._order)["position"])
+                .drop("_slice", "_earlier")
+            )
+        return numbered.where(F.array_contains(positions, F.col("position")))
 
     def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The sort keys at which each large group is cut, and the length of the longest such list.
@@ -108,15 +112,15 @@ class OrderedGroups:
         The number of slices, and so the size of the sample and of everything that is broadcast, follows
         `spark.sql.shuffle.partitions` and not the number of rows.
         """
-        conf = rows.sparkSession.conf
-        most_slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
         total = rows.count()
-        slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total / most_slices)
+        fewest_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        slice_rows = max(fewest_rows, total / (SLICES_PER_PARTITION * self._partitions))
         if total <= 2 * slice_rows:
             return None, 0
 
-        sample = rows.select(*self._group, self._key.alias("_key")).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), 0)
+        sample = rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), 0).select(*self._group, self._key.alias("_key"))
         stride = min(SAMPLES_PER_SLICE, int(slice_rows))
+        # Stored, so that every later job and every retried task sees the same cuts.
         cuts = checkpointed(
             sample.withColumn("_number", F.row_number().over(Window.partitionBy(*self._group).orderBy("_key")))
             .where(F.col("_number") % stride == 0)
@@ -125,44 +129,46 @@ class OrderedGroups:
         )
         return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        with_cuts = rows.join(F.broadcast(self._cuts), self._group, "left")
-        marked = with_cuts.withColumns({"_key": self._key, "_is_cut": F.col("_cuts").isNotNull()})
-        return with_bin_number(marked, "_slice", F.col("_key"), F.col("_cuts"), self._most_cuts).drop("_key", "_cuts")
-
-    def _carried(
-        self, sliced: DataFrame, running: Columns, totals: Columns, previous: Columns, following: Columns
-    ) -> DataFrame:
-        """One row per slice of a group that is cut, with what the group's other slices contribute to it."""
-        per_slice = (
-            sliced.where("_is_cut")
-            .groupBy(*self._group, "_slice")
-            .agg(
-                *[F.sum(value).alias(name) for name, value in {**running, **totals}.items()],
-                *[F.max_by(value, self._key).alias(name) for name, value in previous.items()],
-                *[F.min_by(value, self._key).alias(name) for name, value in following.items()],
-            )
+    def _whole_groups(self, rows: DataFrame) -> DataFrame:
+        if not self._most_cuts:
+            return rows
+        return rows.join(F.broadcast(self._cuts), self._group, "left_anti").select(*rows.columns)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows of the large groups, each with the number of its slice."""
+        keyed = rows.join(F.broadcast(self._cuts), self._group).withColumn("_key", self._key)
+        return with_bin_number(keyed, "_slice", F.col("_key"), F.col("_cuts"), self._most_cuts).drop("_key", "_cuts")
+
+    def _scan_slices(self, sliced: DataFrame, scan: Scan) -> DataFrame:
+        inside, outside = scan.over(self._slice, self._order), F.col("_outside")
+        neighbours = {*scan.previous, *scan.following}
+
+        def combined(name: str) -> Column:
+            if name in scan.totals:
+                return outside[name]
+            return F.coalesce(inside[name], outside[name]) if name in neighbours else inside[name] + outside[name]
+
+        return (
+            sliced.repartition(self._partitions, *self._slice)
+            .join(F.broadcast(self._carried(sliced, scan)), self._slice)
+            .withColumns({name: combined(name) for name in inside})
+            .drop("_slice", "_outside")
         )
-        summaries = [{name: F.col(name) for name in kind} for kind in (running, totals, previous, following)]
-        across = _windowed(self._group, [F.col("_slice")], *summaries)
+
+    def _carried(self, sliced: DataFrame, scan: Scan) -> DataFrame:
+        """One row per slice, with what the group's other slices contribute to each column of the scan."""
+        sums = {name: F.sum(source) for name, source in scan.running.items()}
+        if scan.position:
+            sums[scan.position] = F.count("*")
+        totals = {name: F.sum(source) for name, source in scan.totals.items()}
+        lasts = {name: F.max_by(source, self._key_if_present(source)) for name, source in scan.previous.items()}
+        firsts = {name: F.min_by(source, self._key_if_present(source)) for name, source in scan.following.items()}
+        per_slice = sliced.groupBy(*self._slice).agg(*named(sums | totals | lasts | firsts))
+
+        running, totals, previous, following = ({name: name for name in kind} for kind in (sums, totals, lasts, firsts))
+        across = Scan(None, running, totals, previous, following).over(self._group, [F.col("_slice")])
         across |= {name: across[name] - F.col(name) for name in running}
-        return per_slice.select(*self._group, "_slice", F.struct(*named(across)).alias("_outside"))
-
-
-def _windowed(
-    partition: Sequence[str],
-    order: Sequence[Column],
-    running: Columns,
-    totals: Columns,
-    previous: Columns,
-    following: Columns,
-) -> dict[str, Column]:
-    window = Window.partitionBy(*partition).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        {name: F.sum(value).over(so_far) for name, value in running.items()}
-        | {name: F.sum(value).over(whole) for name, value in totals.items()}
-        | {name: F.lag(value).over(window) for name, value in previous.items()}
-        | {name: F.lead(value).over(window) for name, value in following.items()}
-    )
+        return per_slice.select(*self._slice, F.struct(*named(across)).alias("_outside"))
+
+    def _key_if_present(self, column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), self._key)

@@ -1,12 +1,15 @@
-"""Describes how and when customers come back. The input is sequenced orders, as `clean_targets` gives them."""
+"""Describes how and when customers come back. `targets` are sequenced orders, as `clean_targets` gives them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import stacked
-from comeback.functions.time import calendar_parts, to_hour_number
+from comeback.functions.time import calendar_parts, order_hour_number, order_time, to_hour_number
+from comeback.operators.cleaning import from_start_date
+from comeback.operators.ordered import Scan
 from comeback.operators.quantiles import quantile, ranked_values
-from comeback.operators.targets import is_last_order, is_mature, returning_label
+from comeback.operators.targets import is_last_order, is_mature, latest_hour_number, returning_label, scan_customers
+from comeback.rules import HORIZON_HOURS
 from comeback.schemas import CODE_COLUMNS
 from comeback.session import checkpointed
 
@@ -49,6 +52,40 @@ def label_maturity(targets: DataFrame, latest_hour: Column) -> DataFrame:
     )
 
 
+def cohort_activity(orders: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in each month, how many ordered in each later month in which any did."""
+    month = F.trunc("order_date", "month")
+    # The calendar bounds a customer's set of months.
+    customers = orders.groupBy("customer_id").agg(F.min(month).alias("cohort_month"), F.collect_set(month).alias("months"))
+    active = (
+        customers.select("cohort_month", F.explode("months").alias("month"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("active_customers"))
+    )
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return active.withColumn("active_share", F.col("active_customers") / cohort_size)
+
+
+def recoveries(log: DataFrame) -> DataFrame:
+    """How soon a success follows failed and successful attempts, apart for customers who had no success before.
+
+    Only attempts with a full horizon of data after them count, so that the recent ones do not look like losses.
+    """
+    orders, hour = from_start_date(log), order_hour_number()
+    successes = {"success": F.when(F.col("is_failed") == 0, hour), "order_time": order_time()}
+    scan = Scan(previous={"previous_success": "success"}, following={"next_success": "success"})
+    limits = {"same_hour_rate": 0, "one_day_rate": 24, "return_rate": HORIZON_HOURS}
+    return (
+        scan_customers(orders, successes, scan, without_copies=True)
+        .where(is_mature(latest_hour_number(orders)))
+        .groupBy("is_failed", F.col("previous_success").isNotNull().alias("had_success"))
+        .agg(
+            F.count("*").alias("attempts"),
+            *[F.avg(returning_label(F.col("next_success") - hour, limit)).alias(name) for name, limit in limits.items()],
+        )
+    )
+
+
 def wait_days(latest_hour: Column) -> Column:
     """The whole days until the customer's next order. A last order has waited until the end of the data."""
     hours = F.coalesce("time_to_next_order", latest_hour - to_hour_number(F.col("order_time")))

@@ -1,4 +1,4 @@
-"""Judges scores against labels: ROC curves, their areas, and the cheapest threshold."""
+"""Judges scores against labels: ROC curves and their areas, the cheapest threshold, gains and calibration."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import as_rows, named
-from comeback.operators.frames import with_bin_number
-from comeback.operators.ordered import OrderedGroups
+from comeback.operators.frames import join_per_group, with_bin_number
+from comeback.operators.ordered import OrderedGroups, Scan
 from comeback.operators.sketches import PERCENTILE_ACCURACY
-from comeback.session import checkpointed
+from comeback.session import checkpointed, staged
 
 AREA_BINS = 256
 
@@ -25,13 +25,13 @@ def threshold_counts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     `ones` and `zeros` count the labels with exactly that score, `true_positives` and `false_positives` those at or
     above it, and `positives` and `negatives` those of the whole group.
     """
-    tallies = checkpointed(pairs.groupBy(*by, F.col("score").alias("threshold")).agg(*class_tallies()))
-    ones, zeros = F.col("ones"), F.col("zeros")
-    return OrderedGroups(tallies, by, [-F.col("threshold")]).scan(
-        tallies,
-        running={"point_no": F.lit(1), "true_positives": ones, "false_positives": zeros},
-        totals={"positives": ones, "negatives": zeros},
+    tallies = staged(pairs.groupBy(*by, F.col("score").alias("threshold")).agg(*class_tallies()))
+    scan = Scan(
+        position="point_no",
+        running={"true_positives": "ones", "false_positives": "zeros"},
+        totals={"positives": "ones", "negatives": "zeros"},
     )
+    return OrderedGroups(tallies, by, [-F.col("threshold")]).scan(tallies, scan)
 
 
 def roc_area(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -79,19 +79,47 @@ def cheapest_thresholds(pairs: DataFrame, by: Sequence[str], prices: Sequence[tu
     )
 
 
+def cumulative_gains(pairs: DataFrame, by: Sequence[str], steps: int = 10) -> DataFrame:
+    """The share of all returning customers found in the best-scored tenth, two tenths and so on of each group.
+
+    Where a step ends among equal scores, those customers count in proportion. `lift` compares with a random choice.
+    """
+    reached, tied = F.col("true_positives") + F.col("false_positives"), F.col("ones") + F.col("zeros")
+    customers, step = F.col("positives") + F.col("negatives"), F.col("step")
+    first_step, last_step = F.floor((reached - tied) * steps / customers) + 1, F.floor(reached * steps / customers)
+    found = F.col("true_positives") - F.col("ones") * (reached - customers * step / steps) / tied
+    return (
+        threshold_counts(pairs, by)
+        .where((first_step <= last_step) & (F.col("positives") > 0))
+        .withColumn("step", F.explode(F.sequence(first_step.cast("int"), last_step.cast("int"))))
+        .select(*by, "step", (step / steps).alias("customer_share"), (found / F.col("positives")).alias("found_share"))
+        .withColumn("lift", F.col("found_share") / F.col("customer_share"))
+    )
+
+
+def calibration_bands(pairs: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """The mean score beside the true return rate, in equal-width bands of the score that hold any customer."""
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    return pairs.groupBy(*by, band.alias("band_no")).agg(
+        F.count("*").alias("customers"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("return_rate"),
+        F.avg((F.col("score") - F.col("label")) ** 2).alias("brier_score"),
+    )
+
+
 def bounded_roc_area(pairs: DataFrame, by: Sequence[str], bins: int = AREA_BINS) -> DataFrame:
     """An estimate of `roc_area` between bounds that are certain, and about `1 / bins` apart at most. Sorts nothing.
 
     Bin edges are percentiles of the positives' scores, and a score equal to an edge has a bin to itself. Only pairs
-    that share the space between two edges are undecided, and however the scores lie, few positives do. `pairs` is
-    read twice.
+    that share the space between two edges are undecided, and however the scores lie, few positives do.
     """
     score = F.col("score")
     shares = [step / bins for step in range(1, bins)]
     percentiles = F.percentile_approx(F.when(F.col("label") == 1, score), shares, PERCENTILE_ACCURACY)
-    # Few groups' edges are broadcast by their estimated size; beyond that, adaptive execution splits a large group.
-    edges = pairs.groupBy(*by).agg(F.array_distinct(percentiles).alias("edges"))
-    binned = with_bin_number(pairs.join(edges, list(by)), "bin", score, F.col("edges"), bins)
+    scores = staged(pairs)
+    edges = checkpointed(scores.groupBy(*by).agg(F.array_distinct(percentiles).alias("edges")))
+    binned = with_bin_number(join_per_group(scores, edges, by, row_bytes=8 * bins), "bin", score, F.col("edges"), bins)
     on_edge = F.get("edges", F.col("bin") - 1).eqNullSafe(score)
     from_the_top = Window.partitionBy(*by).orderBy(F.desc("bin"), "on_edge")
 

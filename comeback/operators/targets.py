@@ -1,6 +1,6 @@
 """Puts each customer's orders in sequence, and derives the gaps between them and the return label."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import flag
 from comeback.functions.time import order_hour_number, order_time, to_hour_number
-from comeback.operators.cleaning import clean_orders, counted_rows, drop_copies
-from comeback.operators.ordered import OrderedGroups
+from comeback.operators.cleaning import counted_rows, drop_copies, from_start_date
+from comeback.operators.ordered import OrderedGroups, Scan
 from comeback.rules import HORIZON_HOURS, MISSING_GAP_HOURS, START_DATE
 
 GAP_COLUMNS = ("time_since_last_order", "time_to_next_order")
@@ -39,33 +39,47 @@ def filled_gap(gap: str, missing_gap_hours: float = MISSING_GAP_HOURS) -> Column
 def sequence_orders(
     orders: DataFrame,
     *,
-    within: Sequence[str] = ("customer_id",),
-    like: DataFrame | None = None,
-    places: Column | None = None,
+    without_copies: bool = False,
+    among: Column | None = None,
+    places: str | None = None,
+    totals: Mapping[str, str] | None = None,
     horizon_hours: int = HORIZON_HOURS,
 ) -> DataFrame:
-    """Add `order_time`, the order's `position` in its sequence, both gaps in hours, and the return label.
+    """Add `order_time`, the order's `position` among the customer's, both gaps in hours, and the return label.
 
-    `like` is a cheaper table in which to look for very large accounts, such as the log before cleaning. `places` is
-    the number of positions that a row takes up, if it stands for more than one order.
+    `orders` is sampled for very large accounts, so it should be a stored table or a filter of one. Dropping copies
+    here and not beforehand saves a shuffle. With `among`, only the rows that meet it have gaps and bound them.
+    `places` names a column with the positions that each row takes up, and `totals` adds sums per customer.
     """
-    hour = order_hour_number()
-    groups = OrderedGroups(orders if like is None else like, within, sequence_key(orders))
-    neighbours = groups.scan(
-        orders,
-        running={"position": F.lit(1) if places is None else places},
-        previous={"_previous_hour": hour},
-        following={"_next_hour": hour},
+    scan = Scan(
+        position=None if places else "position",
+        running={"position": places} if places else {},
+        totals=totals or {},
+        previous={"_previous_hour": "_hour"},
+        following={"_next_hour": "_hour"},
     )
-    hours_to_next = F.col("_next_hour") - hour
-    return neighbours.withColumns(
-        {
-            "order_time": order_time(),
-            "time_since_last_order": hour - F.col("_previous_hour"),
-            "time_to_next_order": hours_to_next,
-            "is_returning_customer": returning_label(hours_to_next, horizon_hours),
-        }
-    ).drop("_previous_hour", "_next_hour")
+    hours = {"_hour": order_hour_number() if among is None else F.when(among, order_hour_number())}
+    hours_to_next = F.col("_next_hour") - F.col("_hour")
+    return (
+        scan_customers(orders, hours, scan, without_copies)
+        .withColumns(
+            {
+                "order_time": order_time(),
+                "time_since_last_order": F.col("_hour") - F.col("_previous_hour"),
+                "time_to_next_order": hours_to_next,
+                "is_returning_customer": returning_label(hours_to_next, horizon_hours),
+            }
+        )
+        .drop("_hour", "_previous_hour", "_next_hour")
+    )
+
+
+def scan_customers(orders: DataFrame, inputs: Mapping[str, Column], scan: Scan, without_copies: bool) -> DataFrame:
+    """Add the `inputs` to the orders, and then the columns that `scan` computes along each customer's sequence."""
+    groups = OrderedGroups(orders, ["customer_id"], sequence_key(orders))
+    if without_copies:
+        return groups.scan(orders, scan, merge=lambda rows: drop_copies(rows).withColumns(inputs))
+    return groups.scan(orders.withColumns(inputs), scan)
 
 
 def rank_by_position(sequenced: DataFrame) -> DataFrame:
@@ -73,24 +87,15 @@ def rank_by_position(sequenced: DataFrame) -> DataFrame:
     return sequenced.withColumn("customer_order_rank", F.col("position").cast("int")).drop("position")
 
 
-def order_targets(
-    orders: DataFrame,
-    count_failed_orders: bool,
-    *,
-    like: DataFrame | None = None,
-    horizon_hours: int = HORIZON_HOURS,
-) -> DataFrame:
+def order_targets(orders: DataFrame, count_failed_orders: bool, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
     """Every given row with its time, gaps and label; nothing is cleaned away.
 
     If failed orders count, all attempts form one sequence and are ranked anew. If not, gaps are measured between
     successful orders, the source's rank stays, and a failed order has no gaps and the label 0.
     """
     if count_failed_orders:
-        return rank_by_position(sequence_orders(orders, like=like, horizon_hours=horizon_hours))
-    sequenced = sequence_orders(orders, within=("customer_id", "is_failed"), like=like).drop("position")
-    return sequenced.withColumns({gap: F.when(F.col("is_failed") == 0, F.col(gap)) for gap in GAP_COLUMNS}).withColumn(
-        "is_returning_customer", returning_label(F.col("time_to_next_order"), horizon_hours)
-    )
+        return rank_by_position(sequence_orders(orders, horizon_hours=horizon_hours))
+    return sequence_orders(orders, among=F.col("is_failed") == 0, horizon_hours=horizon_hours).drop("position")
 
 
 def clean_targets(
@@ -100,28 +105,30 @@ def clean_targets(
     horizon_hours: int = HORIZON_HOURS,
 ) -> DataFrame:
     """The clean orders that count in the given mode, with their time, gaps and label."""
-    orders = drop_copies(counted_rows(log, count_failed_orders, start_date))
-    sequenced = sequence_orders(orders, like=log, horizon_hours=horizon_hours)
+    rows = counted_rows(log, count_failed_orders, start_date)
+    sequenced = sequence_orders(rows, without_copies=True, horizon_hours=horizon_hours)
     return rank_by_position(sequenced) if count_failed_orders else sequenced.drop("position")
 
 
 def targets_in_both_modes(log: DataFrame) -> DataFrame:
-    """Each clean order's rank, previous gap and label with and without failed orders, side by side."""
-    renamed = {"time_since_last_order": "gap_with_failed", "is_returning_customer": "label_with_failed"}
-    with_failed = (
-        sequence_orders(clean_orders(log), like=log)
-        .withColumn("rank_with_failed", F.col("position").cast("int"))
-        .withColumnsRenamed(renamed)
+    """Each clean order's rank, previous gap and label with and without failed orders, from one pass."""
+    hours = {"attempt": order_hour_number(), "success": F.when(F.col("is_failed") == 0, order_hour_number())}
+    scan = Scan(
+        position="position",
+        previous={f"previous_{kind}": kind for kind in hours},
+        following={f"next_{kind}": kind for kind in hours},
     )
-    return order_targets(with_failed, count_failed_orders=False, like=log).select(
+    gaps = {kind: F.col(kind) - F.col(f"previous_{kind}") for kind in hours}
+    labels = {kind: returning_label(F.col(f"next_{kind}") - F.col(kind)) for kind in hours}
+    return scan_customers(from_start_date(log), hours, scan, without_copies=True).select(
         "order_id",
-        "rank_with_failed",
+        F.col("position").cast("int").alias("rank_with_failed"),
         F.col("customer_order_rank").alias("rank_without_failed"),
-        "gap_with_failed",
-        F.col("time_since_last_order").alias("gap_without_failed"),
-        "label_with_failed",
-        F.col("is_returning_customer").alias("label_without_failed"),
-        (F.col("label_with_failed") != F.col("is_returning_customer")).alias("labels_differ"),
+        gaps["attempt"].alias("gap_with_failed"),
+        gaps["success"].alias("gap_without_failed"),
+        labels["attempt"].alias("label_with_failed"),
+        labels["success"].alias("label_without_failed"),
+        (labels["attempt"] != labels["success"]).alias("labels_differ"),
     )
 
 

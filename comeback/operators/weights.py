@@ -1,4 +1,4 @@
-"""Evens out the two classes of a 0/1 label, by weighting rows or by leaving some out."""
+"""Evens out the two classes of a 0/1 label by weighting rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -9,7 +9,7 @@ from comeback.operators.profiling import moments_by_subset
 from comeback.operators.splits import split_by_time
 from comeback.operators.targets import clean_targets, is_last_order, latest_hour_number
 from comeback.schemas import AMOUNT_COLUMNS
-from comeback.session import checkpointed
+from comeback.session import staged
 from comeback.sources.inputs import read_table
 
 DRIFT_FEATURES = ("customer_order_rank", *AMOUNT_COLUMNS, "time_since_last_order")
@@ -66,11 +66,21 @@ def reorder_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.survival_curves(clean_targets(log), latest_hour_number(counted_rows(log)))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the customers won in each month, to see whether newer ones stay as well as older ones did."""
+    return retention.cohort_activity(counted_rows(read_table(spark, data_dir, "order_log")))
+
+
+def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers retry or leave after a failed order, which tells whether failures should count as orders."""
+    return retention.recoveries(read_table(spark, data_dir, "order_log"))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the features of training, validation and scoring rows: models learn from orders but score customers."""
     log, labels = _log_and_labels(spark, data_dir)
     needed = ("order_id", "customer_id", "order_time", "time_to_next_order", *DRIFT_FEATURES)
-    orders = checkpointed(clean_targets(log).select(*needed))
+    orders = staged(clean_targets(log).select(*needed))
     sides = {"train": ~F.col("is_validation"), "validation": F.col("is_validation")}
     scoring = orders.where(is_last_order()).join(labels, "customer_id", "left_semi")
     return moments_by_subset(split_by_time(orders), sides, DRIFT_FEATURES).unionByName(

@@ -5,6 +5,7 @@ from comeback.plans.common_sql import (
     BASELINE,
     CELL_COUNTS,
     CLEAN_ORDERS,
+    CLEAN_SEQUENCE,
     KEPT_ORDERS,
     KEPT_SEQUENCE,
     LABELS,
@@ -110,6 +111,31 @@ days AS (
 SELECT *, product(1 - reordered / at_risk) OVER (PARTITION BY order_kind ORDER BY wait_days) AS survival FROM days
 """
 
+COHORT_RETENTION = f"""
+WITH cohorts AS (
+    SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month FROM {KEPT_ORDERS} GROUP BY 1
+)
+SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_later,
+    count(DISTINCT customer_id) AS active_customers, active_customers / any_value(cohort_size) AS active_share
+FROM {KEPT_ORDERS} JOIN (SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size FROM cohorts)
+USING (customer_id)
+GROUP BY 1, 2
+"""
+
+FAILURE_RECOVERY = f"""
+WITH attempts AS (
+    SELECT is_failed, count(*) FILTER (is_failed = 0) OVER earlier > 0 AS had_success,
+        date_diff('hour', order_time, min(order_time) FILTER (is_failed = 0) OVER later) AS hours,
+        date_diff('hour', order_time, max(order_time) OVER ()) >= 4320 AS mature
+    FROM {CLEAN_SEQUENCE}
+    WINDOW earlier AS (PARTITION BY customer_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        later AS (PARTITION BY customer_id ORDER BY place ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+SELECT is_failed, had_success, count(*) AS attempts, count(*) FILTER (hours = 0) / count(*) AS same_hour_rate,
+    count(*) FILTER (hours <= 24) / count(*) AS one_day_rate, count(*) FILTER (hours <= 4320) / count(*) AS return_rate
+FROM attempts WHERE mature GROUP BY is_failed, had_success
+"""
+
 _DATASETS = {
     "train": f"order_id IN (SELECT order_id FROM ({CHRONOLOGICAL_SPLIT}) WHERE NOT is_validation)",
     "validation": f"order_id IN (SELECT order_id FROM ({CHRONOLOGICAL_SPLIT}) WHERE is_validation)",

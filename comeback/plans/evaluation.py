@@ -13,7 +13,7 @@ from comeback.operators.cleaning import counted_rows, drop_copies
 from comeback.operators.customers import baseline_of_successes, customer_cities, customer_spending, with_labels
 from comeback.operators.horizon import with_return_decision
 from comeback.operators.targets import latest_hour_number
-from comeback.session import checkpointed, work_folder
+from comeback.session import checkpointed, staged, work_folder
 from comeback.sources import files
 from comeback.sources.inputs import read_table
 from comeback.sources.reports import write_class_reports, write_confusion_matrices
@@ -55,10 +55,20 @@ def cost_optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.cheapest_thresholds(_pairs(spark, data_dir, "score"), RUN, PRICE_LISTS)
 
 
+def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the returning customers each run finds among its best-scored tenth, two tenths and so on."""
+    return roc.cumulative_gains(_pairs(spark, data_dir, "score"), RUN)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's scores can be read as probabilities, which class balancing puts in doubt."""
+    return roc.calibration_bands(_pairs(spark, data_dir, "score"), RUN)
+
+
 def experiment_results(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table with the settings and metrics of every run that is not deleted."""
     outputs = read_table(spark, data_dir, "run_predictions").select("run_id", "customer_id", "prediction", "score")
-    pairs = checkpointed(with_labels(outputs.distinct(), read_table(spark, data_dir, "return_labels")).drop("customer_id"))
+    pairs = staged(with_labels(outputs.distinct(), read_table(spark, data_dir, "return_labels")).drop("customer_id"))
     counts = evaluation.confusion_counts(pairs, RUN)
     areas = roc.roc_area(pairs.where(F.col("score").isNotNull()), RUN)
     runs = read_table(spark, data_dir, "model_runs").drop("started_at", "ended_at")
@@ -93,7 +103,7 @@ def metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy and ROC area per city of the customer's last order, to find where a model is weak."""
     by = [*RUN, "city_id"]
     cities = customer_cities(drop_copies(counted_rows(read_table(spark, data_dir, "order_log"))))
-    pairs = checkpointed(_pairs(spark, data_dir, "prediction", "score").join(cities, "customer_id").drop("customer_id"))
+    pairs = staged(_pairs(spark, data_dir, "prediction", "score").join(cities, "customer_id").drop("customer_id"))
     return (
         evaluation.confusion_counts(pairs, by)
         .join(roc.roc_area(pairs, by), by)

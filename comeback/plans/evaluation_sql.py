@@ -89,6 +89,28 @@ QUALIFY 1 = row_number() OVER (
 )
 """
 
+SCORE_GAINS = f"""
+SELECT run_id, step, step / 10 AS customer_share,
+    sum(label * least(greatest((customers * step / 10 - ahead) / tied, 0), 1)) / sum(label) AS found_share,
+    found_share / customer_share AS lift
+FROM (
+    SELECT *, unnest(range(1, 11))::INT AS step
+    FROM (
+        SELECT run_id, label, count(*) OVER (PARTITION BY run_id) AS customers,
+            rank() OVER (PARTITION BY run_id ORDER BY score DESC) - 1 AS ahead,
+            count(*) OVER (PARTITION BY run_id, score) AS tied
+        FROM {_SCORED}
+    )
+)
+GROUP BY run_id, step HAVING sum(label) > 0
+"""
+
+SCORE_CALIBRATION = f"""
+SELECT run_id, least(floor(score * 10), 9)::INT AS band_no, count(*) AS customers, avg(score) AS mean_score,
+    avg(label) AS return_rate, avg((score - label) ** 2) AS brier_score
+FROM {_SCORED} GROUP BY run_id, band_no
+"""
+
 EXPERIMENT_RESULTS = f"""
 SELECT run_id, model_name, count_failed_orders, split_data, validation_data_size, early_stopping_rounds,
     balance_classes, run_status, coalesce(scored, 0) AS scored_customers, accuracy, f1_0, f1_1, auc

@@ -10,12 +10,12 @@ from comeback.functions.time import calendar_parts
 from comeback.operators import profiling
 from comeback.operators.audit import broken_rules
 from comeback.operators.cleaning import cleaning_counts
-from comeback.operators.customers import coverage_counts, customers_with_repeat_failures, histories
+from comeback.operators.customers import coverage_counts, customers_with_repeat_failures, histories_with_repeat_failures
 from comeback.operators.features import ID_COLUMNS
 from comeback.operators.profiling import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from comeback.operators.targets import TARGET_COLUMNS, order_targets
 from comeback.schemas import CODE_COLUMNS, ORDER_COLUMNS
-from comeback.session import checkpointed, work_folder
+from comeback.session import staged, work_folder
 from comeback.sources.inputs import read_table
 from comeback.sources.stored_table import StoredTable
 
@@ -28,7 +28,7 @@ def exploration_report(spark: SparkSession, data_dir: str, work_dir: str | None
     The log is sequenced once for all of them.
     """
     log = read_table(spark, data_dir, "order_log")
-    attempts = checkpointed(_attempts(log).select(*NUMERIC_COLUMNS, *SMALL_CATEGORIES))
+    attempts = staged(_attempts(log).select(*NUMERIC_COLUMNS, *SMALL_CATEGORIES))
     numbers = _number_counts(attempts)
     profiles = {
         "column_check": profiling.null_counts(log.select(*ORDER_COLUMNS)),
@@ -82,8 +82,7 @@ def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole labelled history of each customer with repeated failures, for review."""
-    log = read_table(spark, data_dir, "order_log")
-    return histories(log, customers_with_repeat_failures(log)).select(
+    return histories_with_repeat_failures(read_table(spark, data_dir, "order_log")).select(
         *ID_COLUMNS, "is_failed", "payment_id", "amount_paid", "customer_order_rank", *TARGET_COLUMNS
     )
 
@@ -109,7 +108,7 @@ def _attempts(log: DataFrame) -> DataFrame:
 
 def _number_counts(attempts: DataFrame) -> DataFrame:
     numbers = {name: F.col(name).cast("double") for name in NUMERIC_COLUMNS}
-    return checkpointed(profiling.value_counts(attempts, numbers))
+    return staged(profiling.value_counts(attempts, numbers))
 
 
 def _category_counts(attempts: DataFrame) -> DataFrame:

@@ -22,9 +22,11 @@ from comeback.operators.targets import (
 from comeback.operators.weights import balancing_weight, class_counts
 from comeback.rules import START_DATE
 from comeback.schemas import CODE_COLUMNS
-from comeback.session import checkpointed, work_folder
+from comeback.session import staged, work_folder
+from comeback.sources import files
 from comeback.sources.feature_store import FeatureStore
 from comeback.sources.inputs import read_table
+from comeback.sources.reports import read_csv, write_csv
 from comeback.sources.stored_table import StoredTable
 
 ORDER_TARGET_COLUMNS = (*ID_COLUMNS, "is_failed", "customer_order_rank", *TARGET_COLUMNS)
@@ -71,6 +73,14 @@ def feature_table_with_failed(spark: SparkSession, data_dir: str, work_dir: str
     return _stored_features(spark, data_dir, work_dir, count_failed_orders=True)
 
 
+def export_feature_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the feature table of successful orders as CSV files for other tools, and return what they hold."""
+    features = feature_table(read_table(spark, data_dir, "order_log"))
+    path = files.next_numbered_folder(spark, f"{work_folder(spark, work_dir)}/feature_exports")
+    write_csv(features, path)
+    return _compact(read_csv(spark, path, features.schema))
+
+
 def cached_feature_tables(
     spark: SparkSession,
     data_dir: str,
@@ -157,7 +167,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_features(spark: SparkSession, data_dir: str, work_dir: str | None, count_failed_orders: bool) -> DataFrame:
-    features = FeatureStore.for_order_log(spark, data_dir, work_folder(spark, work_dir)).features(count_failed_orders)
+    store = FeatureStore.for_order_log(spark, data_dir, work_folder(spark, work_dir))
+    return _compact(store.features(count_failed_orders))
+
+
+def _compact(features: DataFrame) -> DataFrame:
     return features.select(*ID_COLUMNS, *FeatureLayout.of(features).compact_columns(), *OUTCOME_COLUMNS)
 
 
@@ -165,4 +179,4 @@ def _training_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     targets = clean_targets(read_table(spark, data_dir, "order_log")).withColumns(
         {"label": F.col("is_returning_customer"), "target_hours": filled_gap("time_to_next_order")}
     )
-    return checkpointed(targets.select("order_id", *columns))
+    return staged(targets.select("order_id", *columns))

@@ -68,6 +68,8 @@ SELECT order_id, customer_id, order_time, customer_order_rank, {_FEATURES}, time
 FROM {_with_levels(KEPT_SEQUENCE)}
 """
 
+EXPORT_FEATURE_TABLE = FEATURE_TABLE_WITHOUT_FAILED
+
 FEATURE_TABLE_WITH_FAILED = f"""
 SELECT order_id, customer_id, order_time, is_failed, place AS customer_order_rank, {_FEATURES},
     time_to_next_order, is_returning_customer

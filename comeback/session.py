@@ -41,11 +41,19 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where the result outlives any executor."""
+    """Compute a small result once into the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, for a large result: as Parquet it is compact, and later passes read only their columns."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/comeback-staged-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of the block. Partitions lost with an executor are recomputed."""

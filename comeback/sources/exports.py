@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from comeback import schemas
 from comeback.errors import StorageError
+from comeback.functions.columns import computed_once
 from comeback.session import cached
 from comeback.sources import files
 from comeback.sources.stored_table import StoredTable
@@ -47,11 +48,10 @@ class ExportFormat:
             faults.append(F.when(F.col(column.name).isNull() & ~may_be_null, column.name))
         return (
             lines.where(~F.col("line_text").isin("", ",".join(self.schema.names)))
-            # As a generator, the split happens once per line; a later filter would repeat it for every field.
-            .withColumn("_fields", F.explode(F.array(F.split("line_text", ","))))
+            .withColumn("_fields", F.split("line_text", ","))
             .withColumns({column.name: self._value(texts[column.name], column) for column in self.schema})
             .withColumn("field_count", F.size("_fields"))
-            .withColumn("fault", F.coalesce(*faults))
+            .withColumn("fault", computed_once(F.coalesce(*faults)))
             .drop("_fields")
         )
 

@@ -14,7 +14,7 @@ from comeback.sources.inputs import read_table, stream_table
 from comeback.sources.ledger import OrderLedger
 from comeback.sources.stored_table import StoredTable
 from comeback.streaming.orders import distinct_orders
-from comeback.streaming.runner import no_rows, process_available
+from comeback.streaming.runner import first_deliveries, no_rows, process_available
 
 CUSTOMER = ["customer_id"]
 
@@ -47,7 +47,7 @@ def stream_repeat_failures(spark: SparkSession, data_dir: str, work_dir: str | N
             tallies = _add_up_failures(tallies.unionByName(table.lookup(tallies)))
         table.upsert(tallies, tag)
 
-    process_available(orders.dropDuplicates(["order_id"]), folder, count_batch)
+    process_available(first_deliveries(orders, ["order_id"]), folder, count_batch)
     customers = table.read() if table.exists() else _failure_tallies(no_rows(orders))
     return customers.where(F.col("failed_count") > 1).select(
         "customer_id", "order_count", "failed_count", F.get("first_failures", 1).alias("flagged_at")

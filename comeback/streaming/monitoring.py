@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from comeback.functions import metrics
 from comeback.functions.time import add_hours, hour_start, order_time
-from comeback.operators.evaluation import confusion_counts, labelled_outputs
+from comeback.operators.customers import with_labels
+from comeback.operators.evaluation import confusion_counts
 from comeback.schemas import CODE_COLUMNS
 from comeback.session import work_folder
 from comeback.sources.inputs import read_table, stream_table
-from comeback.streaming.runner import maintain
+from comeback.streaming.runner import first_deliveries, maintain
 
 LATE_AFTER_HOURS = 24
 EXPECTED_COLUMNS = ("voucher_amount", "delivery_fee", *CODE_COLUMNS)
@@ -17,19 +18,21 @@ EXPECTED_COLUMNS = ("voucher_amount", "delivery_fee", *CODE_COLUMNS)
 
 def stream_daily_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each order date's volume, failures, late arrivals, incomplete rows and takings."""
-    failed = F.col("is_failed") == 1
-    is_late = F.col("received_at") > add_hours(order_time(), F.lit(LATE_AFTER_HOURS))
-    is_incomplete = F.greatest(*[F.col(name).isNull() for name in EXPECTED_COLUMNS])
+    orders = stream_table(spark, data_dir, "order_feed").select(
+        "order_id",
+        "order_date",
+        "amount_paid",
+        (F.col("is_failed") == 1).alias("failed"),
+        (F.col("received_at") > add_hours(order_time(), F.lit(LATE_AFTER_HOURS))).alias("late"),
+        F.greatest(*[F.col(name).isNull() for name in EXPECTED_COLUMNS]).alias("incomplete"),
+    )
     days = (
-        stream_table(spark, data_dir, "order_feed")
-        .dropDuplicates(["order_id"])
+        first_deliveries(orders, ["order_id"])
         .groupBy("order_date")
         .agg(
             F.count("*").alias("order_count"),
-            F.count_if(failed).alias("failed_count"),
-            F.count_if(is_late).alias("late_count"),
-            F.count_if(is_incomplete).alias("incomplete_count"),
-            F.sum(F.when(failed, 0.0).otherwise(F.col("amount_paid"))).alias("total_paid"),
+            *[F.count_if(kind).alias(f"{kind}_count") for kind in ("failed", "late", "incomplete")],
+            F.sum(F.when(F.col("failed"), 0.0).otherwise(F.col("amount_paid"))).alias("total_paid"),
         )
     )
     return maintain(days, f"{work_folder(spark, work_dir)}/daily_orders", ["order_date"])
@@ -38,7 +41,12 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each run's confusion counts, accuracy and F1 per clock hour while its predictions come in."""
     key = ["run_id", "hour_start"]
-    predictions = stream_table(spark, data_dir, "run_predictions").withColumn("hour_start", hour_start(F.col("scored_at")))
-    pairs = labelled_outputs(predictions, read_table(spark, data_dir, "return_labels"), "hour_start", "prediction")
+    predictions = (
+        stream_table(spark, data_dir, "run_predictions")
+        .where(F.col("prediction").isNotNull())
+        .select("run_id", "customer_id", "prediction", hour_start(F.col("scored_at")).alias("hour_start"))
+    )
+    labels = read_table(spark, data_dir, "return_labels")
+    pairs = with_labels(first_deliveries(predictions, ["run_id", "customer_id"]), labels)
     hours = confusion_counts(pairs, key).withColumns({"accuracy": metrics.accuracy(), "f1_1": metrics.f1(1)})
     return maintain(hours, f"{work_folder(spark, work_dir)}/run_metrics", key)

@@ -1,21 +1,24 @@
 """Streams whose result has a row per order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.operators.cleaning import from_start_date
 from comeback.operators.features import ID_COLUMNS
 from comeback.operators.targets import TARGET_COLUMNS, rank_by_position
-from comeback.schemas import ORDER_COLUMNS
+from comeback.schemas import AMOUNT_COLUMNS, ORDER_COLUMNS
 from comeback.session import work_folder
 from comeback.sources.inputs import stream_table
 from comeback.sources.ledger import OrderLedger
 from comeback.sources.stored_table import StoredTable
-from comeback.streaming.runner import no_rows, process_available
+from comeback.streaming.runner import first_deliveries, no_rows, process_available
 
 
 def distinct_orders(feed: DataFrame) -> DataFrame:
     """A stream with each order of a valid date once, however often and however late it is delivered."""
-    return from_start_date(feed).select(*ORDER_COLUMNS).dropDuplicates()
+    # Stream state compares bytes, so -0.0 has to become 0.0 to equal it as it does in a batch job.
+    amounts = {name: F.col(name) + 0.0 for name in AMOUNT_COLUMNS}
+    return first_deliveries(from_start_date(feed).select(*ORDER_COLUMNS).withColumns(amounts), ORDER_COLUMNS)
 
 
 def stream_clean_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

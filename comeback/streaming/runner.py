@@ -1,7 +1,8 @@
 """Runs a stream over everything that has arrived, exactly once, and stops."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from comeback.operators.frames import literal_frame
@@ -17,6 +18,20 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return literal_frame(stream.sparkSession, [], stream.schema.toDDL())
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stream with each key once, however late it is repeated. Rows with the same key must be equal.
+
+    Spark's streaming deduplication shuffles every repeat to the task that holds its key. So that a flood of one row
+    cannot swamp that task, each reading task first drops the repeats that it sees together.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 def process_available(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, str], None]) -> None:
     """Call `apply_batch` with each new micro-batch and a tag that names it, keeping progress under `folder`.
 
