@@ -9,7 +9,6 @@ import logging
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from comeback.errors import NoTrainingRowsError
 from comeback.models.fitted import FittedModel, feature_vector
-from comeback.models.training_rows import spread_for_training, sum_over_batches
+from comeback.models.training_rows import in_fixed_order, sum_over_batches
 from comeback.operators.features import FeatureLayout
 from comeback.operators.splits import split_rows
 from comeback.operators.targets import filled_gap
@@ -90,7 +89,7 @@ def fit_boosted(features: DataFrame, settings: RunSettings, max_rounds: int = MA
     shared_folder(spark)
     with cached(_training_rows(features, layout, settings)) as rows:
         train = rows.where(~F.col("is_validation"))
-        if train.isEmpty():
+        if train.count() == 0:
             logger.warning("The validation share leaves no orders to train on; training on all of them.")
             train = rows
         while True:
@@ -117,21 +116,16 @@ def validation_curve(ensemble: Ensemble, rows: DataFrame) -> ValidationCurve:
         sides = (~batch["is_validation"], batch["is_validation"])
         return np.array([[side.sum(), *errors[side].sum(axis=0)] for side in sides])
 
-    located = ensemble.transform(rows, {ensemble.leafCol: "leaves"})
-    sums = sum_over_batches(
-        located.select("is_validation", "label", vector_to_array(F.col("leaves"), "float32").alias("leaves")), error_sums
-    )
-    (train_rows, *train), (validation_rows, *validation) = sums.round() if is_classifier else sums
-
-    def mean_errors(totals: Sequence[float], count: int) -> list[float | None]:
+    def mean_errors(sums: np.ndarray) -> tuple[int, list[float | None]]:
+        count, totals = round(sums[0]), sums[1:]
         if count == 0:
-            return [None] * len(totals)
-        return [float(total / count if is_classifier else math.sqrt(total / count)) for total in totals]
+            return count, [None] * len(totals)
+        return count, (totals.round() / count if is_classifier else np.sqrt(totals / count)).tolist()
 
-    train_rows, validation_rows = round(train_rows), round(validation_rows)
-    return ValidationCurve(
-        train_rows, validation_rows, mean_errors(train, train_rows), mean_errors(validation, validation_rows)
-    )
+    located = ensemble.transform(rows, {ensemble.leafCol: "leaves"})
+    batches = located.select("is_validation", "label", vector_to_array(F.col("leaves"), "float32").alias("leaves"))
+    (train_rows, train), (validation_rows, validation) = map(mean_errors, sum_over_batches(batches, error_sums))
+    return ValidationCurve(train_rows, validation_rows, train, validation)
 
 
 def first_trees(spark: SparkSession, ensemble: Ensemble, count: int) -> Ensemble:
@@ -167,6 +161,9 @@ def _training_rows(features: DataFrame, layout: FeatureLayout, settings: RunSett
         target, stratify = filled_gap("time_to_next_order", float(settings.inf_time_to_next_order)), None
         weight = F.lit(1.0)
     rows = split_rows(features, settings.split_data, settings.validation_data_size, settings.random_state, stratify)
-    return spread_for_training(rows).select(
-        "is_validation", target.alias("label"), weight.alias("weight"), feature_vector(layout, settings).alias("features")
+    return in_fixed_order(rows).select(
+        "is_validation",
+        target.alias("label"),
+        weight.alias("weight"),
+        feature_vector(layout, settings).alias("features"),
     )

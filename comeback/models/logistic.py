@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from comeback.errors import NoTrainingRowsError
 from comeback.models.fitted import FittedModel, feature_vector
 from comeback.models.penalty_search import search_penalties
-from comeback.models.training_rows import spread_for_training
+from comeback.models.training_rows import training_partitions
 from comeback.operators.features import FeatureLayout
 from comeback.settings import RunSettings
 
 MAX_ITERATIONS = 1_000
-TOLERANCE = 1e-7
 
 
 def fit_logistic(features: DataFrame, settings: RunSettings, c_value: float | None = None) -> FittedModel:
@@ -27,12 +26,12 @@ def fit_logistic(features: DataFrame, settings: RunSettings, c_value: float | No
     if c_value is None:
         c_value = search_penalties(features, settings).best_c_value
     layout = FeatureLayout.of(features)
-    rows = spread_for_training(features).select(
+    rows = features.coalesce(training_partitions(features.sparkSession, count)).select(
         F.col("is_returning_customer").alias("label"), feature_vector(layout, settings).alias("features")
     )
     # MLlib averages the loss over the rows, so its penalty is smaller by that factor.
     estimator = LogisticRegression(
-        family="binomial", regParam=1 / (c_value * count), standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        family="binomial", regParam=1 / (c_value * count), standardization=False, maxIter=MAX_ITERATIONS
     )
     return FittedModel(estimator.fit(rows), layout, settings)
 

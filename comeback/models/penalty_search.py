@@ -2,7 +2,7 @@
 
 Ten candidates on five folds are fifty fits. `CrossValidator` runs them apart, which reads the table some thousands
 of times. Here one Spark job sums the loss, gradient and curvature of all fifty at once, and each takes a Newton step
-from those sums, so the whole search needs about a dozen passes.
+from those sums, so the whole search needs about twenty passes.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.models.training_rows import spread_for_training, sum_over_batches
+from comeback.models.training_rows import sum_over_batches, training_partitions
 from comeback.operators.features import FeatureLayout
 from comeback.operators.splits import with_folds
 from comeback.session import cached
@@ -21,10 +21,12 @@ from comeback.settings import RunSettings
 # Inverse penalties, evenly spaced on a log scale.
 C_VALUES = tuple(np.logspace(-4, 4, 10).tolist())
 FOLDS = 5
+NO_FOLD = -1
 
 MAX_PASSES = 100
 # A fit is done when a further step promises less than this share of its objective.
-TOLERANCE = 1e-9
+TOLERANCE = 1e-8
+ROUGH_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -49,23 +51,30 @@ def search_penalties(
     count = features.count()
     if count == 0:
         return PenaltySearch(0, c_values, [None] * len(c_values))
-    inputs = FeatureLayout.of(features).as_array(settings.inf_time_to_next_order)
-    design = spread_for_training(with_folds(features, folds, "is_returning_customer", settings.random_state)).select(
+    layout = FeatureLayout.of(features)
+    inputs = layout.as_array(settings.inf_time_to_next_order)
+    folded = with_folds(features, folds, "is_returning_customer", settings.random_state)
+    design = folded.coalesce(training_partitions(features.sparkSession, count)).select(
         "fold", F.col("is_returning_customer").alias("label"), F.array_prepend(inputs, 1.0).alias("inputs")
     )
     held_out = np.tile(np.arange(folds), len(c_values))
     with cached(design) as rows:
-        weights = fit_together(rows, np.repeat(c_values, folds), held_out)
+        # Most of the way from zero is the same for every fit, so a single one on all rows goes it first.
+        origin = np.zeros(1 + len(layout.names))
+        (start,) = fit_together(rows, np.array([np.median(c_values)]), np.array([NO_FOLD]), origin, ROUGH_TOLERANCE)
+        weights = fit_together(rows, np.repeat(c_values, folds), held_out, start)
         right, tested = _held_out_counts(rows, weights, held_out).reshape(2, len(c_values), folds)
     used = tested[0] > 0
     return PenaltySearch(count, c_values, (right[:, used] / tested[:, used]).mean(axis=1).tolist())
 
 
-def fit_together(rows: DataFrame, c_values: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+def fit_together(
+    rows: DataFrame, c_values: np.ndarray, held_out: np.ndarray, start: np.ndarray, tolerance: float = TOLERANCE
+) -> np.ndarray:
     """One line of weights, intercept first, for each pair of an inverse penalty and a fold to leave out."""
-    width = rows.select(F.size("inputs")).first()[0]
-    penalty = np.outer(1 / c_values, np.arange(width) > 0)
-    weights, steps = np.zeros((2, len(c_values), width))
+    penalty = np.outer(1 / c_values, np.arange(len(start)) > 0)
+    weights = np.tile(start, (len(c_values), 1))
+    steps = np.zeros_like(weights)
     objectives = np.full(len(c_values), np.inf)
     unfinished = list(range(len(c_values)))
 
@@ -80,7 +89,7 @@ def fit_together(rows: DataFrame, c_values: np.ndarray, held_out: np.ndarray) ->
             slope = gradient + penalty[fit] * trial
             weights[fit], objectives[fit] = trial, objective
             steps[fit] = -_solve(curvature + np.diag(penalty[fit]), slope)
-            if -slope @ steps[fit] <= TOLERANCE * max(objective, 1.0):
+            if -slope @ steps[fit] <= tolerance * max(objective, 1.0):
                 unfinished.remove(fit)
         if not unfinished:
             break

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A fit runs hundreds of short jobs, so a task needs enough rows to outweigh its start, yet few enough to stay cached.
@@ -15,14 +15,18 @@ MIN_PARTITION_ROWS = 30_000
 MAX_PARTITION_ROWS = 1_000_000
 
 
-def spread_for_training(rows: DataFrame) -> DataFrame:
+def training_partitions(spark: SparkSession, row_count: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(row_count / MAX_PARTITION_ROWS), min(cores, row_count // MIN_PARTITION_ROWS))
+
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
     """Spread stored rows evenly, in an order that depends on nothing but their order_id.
 
-    MLlib samples rows by position. A fixed order makes a fit repeatable, also when lost partitions are recomputed.
+    MLlib's trees sample rows by position. A fixed order makes a fit repeatable, also when lost partitions are
+    recomputed.
     """
-    count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, math.ceil(count / MAX_PARTITION_ROWS), min(cores, count // MIN_PARTITION_ROWS))
+    partitions = training_partitions(rows.sparkSession, rows.count())
     return rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")
 
 

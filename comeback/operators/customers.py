@@ -29,7 +29,8 @@ def of_last_order(orders: DataFrame, column: str, among: Column | None = None) -
 
 def with_labels(customers: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Add each customer's true outcome as `label`."""
-    return customers.join(labels.select("customer_id", F.col("is_returning_customer").alias("label")), "customer_id", how)
+    outcomes = labels.select("customer_id", F.col("is_returning_customer").alias("label"))
+    return customers.join(outcomes, "customer_id", how)
 
 
 def baseline_of_successes(log: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class Vocabulary:
 
     def encode(self, orders: DataFrame) -> DataFrame:
         """Replace the codes with 0/1 columns. A null or unknown code sets none of them."""
-        indicators = {name: F.col(column).eqNullSafe(value).cast("int") for name, (column, value) in self.levels.items()}
+        indicators = {name: F.col(code).eqNullSafe(value).cast("int") for name, (code, value) in self.levels.items()}
         return orders.withColumns(indicators).drop(*self.values)
 
     def indicator_text(self) -> Column:
@@ -50,9 +50,8 @@ class Vocabulary:
 
     def unseen_count(self) -> Column:
         """How many of a row's codes are outside the vocabulary."""
-        return sum(
-            flag(F.col(column).isNotNull() & ~F.col(column).isin(list(values))) for column, values in self.values.items()
-        )
+        codes = [(F.col(column), list(known)) for column, known in self.values.items()]
+        return sum(flag(code.isNotNull() & ~code.isin(known)) for code, known in codes)
 
 
 def vocabulary_usage(orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judges 0/1 predictions against labels, for any number of runs or other groups at once."""
+"""Measures 0/1 predictions against labels, for any number of runs or other groups at once."""
 
 from collections.abc import Sequence
 
@@ -59,14 +59,13 @@ def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def headline_metrics() -> dict[str, Column]:
-    """What runs are compared by, over `confusion_counts`. The rates are null if nobody was scored."""
-    anybody = metrics.cases() > 0
+    """What runs are compared by, over `confusion_counts`."""
     return {
-        "scored_customers": F.coalesce(metrics.cases(), F.lit(0)),
-        "returning_customers": F.coalesce(metrics.support(1), F.lit(0)),
+        "scored_customers": metrics.cases(),
+        "returning_customers": metrics.support(1),
         "accuracy": metrics.accuracy(),
-        "f1_0": F.when(anybody, metrics.f1(0)),
-        "f1_1": F.when(anybody, metrics.f1(1)),
+        "f1_0": metrics.f1(0),
+        "f1_1": metrics.f1(1),
     }
 
 

@@ -16,7 +16,8 @@ def ranked_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Prepare a stored table of distinct `value`s and their `count`s for `quantile`. Null values take no rank."""
     valued = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
     scan = Scan(running={"values_so_far": "_valued"}, totals={"value_count": "_valued"})
-    return OrderedGroups(counts, group, [F.col("value")]).scan(counts.withColumn("_valued", valued), scan).drop("_valued")
+    groups = OrderedGroups(counts, group, [F.col("value")])
+    return groups.scan(counts.withColumn("_valued", valued), scan).drop("_valued")
 
 
 def quantile(share: float) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comeback.functions.columns import stacked
+from comeback.functions.columns import named, stacked
 from comeback.functions.time import calendar_parts, order_hour_number, order_time, to_hour_number
 from comeback.operators.cleaning import from_start_date
 from comeback.operators.ordered import Scan
@@ -55,10 +55,11 @@ def label_maturity(targets: DataFrame, latest_hour: Column) -> DataFrame:
 def cohort_activity(orders: DataFrame) -> DataFrame:
     """Of the customers who first ordered in each month, how many ordered in each later month in which any did."""
     month = F.trunc("order_date", "month")
-    # The calendar bounds a customer's set of months.
-    customers = orders.groupBy("customer_id").agg(F.min(month).alias("cohort_month"), F.collect_set(month).alias("months"))
     active = (
-        customers.select("cohort_month", F.explode("months").alias("month"))
+        orders.groupBy("customer_id")
+        # The calendar bounds a customer's set of months.
+        .agg(F.min(month).alias("cohort_month"), F.collect_set(month).alias("months"))
+        .select("cohort_month", F.explode("months").alias("month"))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
         .agg(F.count("*").alias("active_customers"))
     )
@@ -75,14 +76,12 @@ def recoveries(log: DataFrame) -> DataFrame:
     successes = {"success": F.when(F.col("is_failed") == 0, hour), "order_time": order_time()}
     scan = Scan(previous={"previous_success": "success"}, following={"next_success": "success"})
     limits = {"same_hour_rate": 0, "one_day_rate": 24, "return_rate": HORIZON_HOURS}
+    rates = {name: F.avg(returning_label(F.col("next_success") - hour, limit)) for name, limit in limits.items()}
     return (
         scan_customers(orders, successes, scan, without_copies=True)
         .where(is_mature(latest_hour_number(orders)))
         .groupBy("is_failed", F.col("previous_success").isNotNull().alias("had_success"))
-        .agg(
-            F.count("*").alias("attempts"),
-            *[F.avg(returning_label(F.col("next_success") - hour, limit)).alias(name) for name, limit in limits.items()],
-        )
+        .agg(F.count("*").alias("attempts"), *named(rates))
     )
 
 

@@ -1,4 +1,4 @@
-"""Judges scores against labels: ROC curves and their areas, the cheapest threshold, gains and calibration."""
+"""Measures scores against labels: ROC curves and their areas, the cheapest threshold, gains and calibration."""
 
 from collections.abc import Sequence
 

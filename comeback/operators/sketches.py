@@ -72,31 +72,30 @@ def estimate_active_customers(orders: DataFrame, days: int = HORIZON_DAYS) -> Da
     Orders shrink to one sketch per day. The calendar is then divided into blocks of `days` days, so that any window
     is the end of one block plus the start of the next: two running unions instead of one union per day in it.
     """
-    daily = checkpointed(
-        orders.groupBy(F.unix_date("order_date").alias("day")).agg(distinct_sketch("customer_id").alias("sketch"))
+    visits = orders.select(F.unix_date("order_date").alias("day"), "customer_id")
+    first_day, last_day = visits.agg(F.coalesce(F.min("day"), F.lit(0)), F.coalesce(F.max("day"), F.lit(-1))).first()
+    calendar = orders.sparkSession.range(first_day, last_day + 1, numPartitions=1)
+    daily = (
+        visits.unionByName(calendar.select(F.col("id").cast("int").alias("day")), allowMissingColumns=True)
+        .groupBy("day")
+        .agg(distinct_sketch("customer_id").alias("sketch"))
     )
-    calendar = daily.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
-    block = Window.partitionBy(F.floor(F.col("day") / days)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = calendar.join(daily, "day", "left").select(
-        "day",
-        F.hll_union_agg("sketch").over(block.orderBy("day")).alias("since_block_start"),
-        F.hll_union_agg("sketch").over(block.orderBy(F.desc("day"))).alias("until_block_end"),
+
+    day, union = F.col("day"), F.hll_union_agg("sketch")
+    block = Window.partitionBy(F.floor((day - first_day) / days))
+    running = daily.select(
+        day,
+        union.over(block.orderBy(day)).alias("block_start"),
+        union.over(block.orderBy(day.desc())).alias("block_end"),
     )
     window_parts = as_rows(
-        [
-            {"last_day": F.col("day"), "part": F.col("since_block_start"), "in_calendar": F.lit(True)},
-            {"last_day": F.col("day") + (days - 1), "part": F.col("until_block_end"), "in_calendar": F.lit(False)},
-        ]
+        [{"day": day, "sketch": F.col("block_start")}, {"day": day + (days - 1), "sketch": F.col("block_end")}]
     )
     return (
         running.select(window_parts)
-        .groupBy(F.date_from_unix_date("last_day").alias("as_of_date"))
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("part")).alias("active_customers"),
-            F.bool_or("in_calendar").alias("in_calendar"),
-        )
-        .where("in_calendar")
-        .drop("in_calendar")
+        .where(day <= last_day)
+        .groupBy(F.date_from_unix_date(day).alias("as_of_date"))
+        .agg(F.hll_sketch_estimate(union).alias("active_customers"))
     )
 
 

@@ -27,7 +27,7 @@ def default_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the baseline at each past month start, and judge it by the 180 days that followed."""
+    """Replay the baseline at each past month start, and check it against the 180 days that followed."""
     return customers.backtest_baseline(counted_rows(read_table(spark, data_dir, "order_log")))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that judge the stored predictions of earlier runs, all runs at once.
+"""Jobs that evaluate the stored predictions of earlier runs, all runs at once.
 
 A prediction that was written twice counts once, and customers without a label are left out of every metric.
 """
@@ -11,8 +11,7 @@ from comeback.functions.time import order_time
 from comeback.operators import evaluation, roc
 from comeback.operators.cleaning import counted_rows, drop_copies
 from comeback.operators.customers import baseline_of_successes, customer_cities, customer_spending, with_labels
-from comeback.operators.horizon import with_return_decision
-from comeback.operators.targets import latest_hour_number
+from comeback.operators.horizon import horizon_after, with_return_decision
 from comeback.session import checkpointed, staged, work_folder
 from comeback.sources import files
 from comeback.sources.inputs import read_table
@@ -68,15 +67,16 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_results(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table with the settings and metrics of every run that is not deleted."""
     outputs = read_table(spark, data_dir, "run_predictions").select("run_id", "customer_id", "prediction", "score")
-    pairs = staged(with_labels(outputs.distinct(), read_table(spark, data_dir, "return_labels")).drop("customer_id"))
-    counts = evaluation.confusion_counts(pairs, RUN)
+    labels = read_table(spark, data_dir, "return_labels")
+    pairs = staged(with_labels(outputs.distinct(), labels).drop("customer_id"))
+    counts = evaluation.confusion_counts(pairs.where(F.col("prediction").isNotNull()), RUN)
     areas = roc.roc_area(pairs.where(F.col("score").isNotNull()), RUN)
     runs = read_table(spark, data_dir, "model_runs").drop("started_at", "ended_at")
     results = (
-        runs.join(counts, RUN, "left")
+        runs.join(counts.withColumns(evaluation.headline_metrics()), RUN, "left")
         .join(areas, RUN, "left")
-        .withColumns(evaluation.headline_metrics())
         .select(*runs.columns, "scored_customers", "accuracy", "f1_0", "f1_1", "auc")
+        .fillna({"scored_customers": 0})
     )
     table = StoredTable(spark, f"{work_folder(spark, work_dir)}/experiment_results", RUN)
     table.upsert(results, remove=F.col("is_deleted"))
@@ -88,7 +88,7 @@ def return_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = counted_rows(read_table(spark, data_dir, "order_log"))
     last_times = orders.groupBy("customer_id").agg(F.max(order_time()).alias("order_time"))
     hours = evaluation.distinct_outputs(read_table(spark, data_dir, "run_predictions"), "predicted_hours")
-    return with_return_decision(hours.join(last_times, "customer_id"), latest_hour_number(orders)).select(
+    return with_return_decision(hours.join(last_times, "customer_id"), horizon_after(orders)).select(
         "run_id", "customer_id", "order_time", "predicted_order_time", "horizon_end", "prediction"
     )
 
@@ -114,7 +114,9 @@ def metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def voucher_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that each finished run expects to stay away, what they spend, and whether they came back anyway."""
     runs = read_table(spark, data_dir, "model_runs").where((F.col("run_status") == "finished") & ~F.col("is_deleted"))
-    leaving = read_table(spark, data_dir, "run_predictions").where(F.col("prediction") == 0).join(runs, RUN, "left_semi")
+    predictions = read_table(spark, data_dir, "run_predictions")
+    # The list of runs does not grow with the orders, and a shuffle by run would put a large run in one task.
+    leaving = predictions.where(F.col("prediction") == 0).join(F.broadcast(runs), RUN, "left_semi")
     spending = customer_spending(drop_copies(counted_rows(read_table(spark, data_dir, "order_log"))))
     targets = evaluation.distinct_outputs(leaving).join(spending, "customer_id")
     return with_labels(targets, read_table(spark, data_dir, "return_labels"), "left").select(

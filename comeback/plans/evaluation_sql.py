@@ -160,7 +160,8 @@ SELECT run_id, customer_id, order_count, mean_order_value, last_order_date, labe
 FROM (SELECT DISTINCT run_id, customer_id FROM run_predictions WHERE prediction = 0)
 JOIN model_runs USING (run_id)
 JOIN (
-    SELECT customer_id, count(*) AS order_count, avg(amount_paid) AS mean_order_value, max(order_date) AS last_order_date
+    SELECT customer_id, count(*) AS order_count, avg(amount_paid) AS mean_order_value,
+        max(order_date) AS last_order_date
     FROM {KEPT_ORDERS} GROUP BY customer_id
 ) USING (customer_id)
 LEFT JOIN {LABELS} USING (customer_id)

@@ -30,7 +30,7 @@ EXPLORATION_REPORT = " UNION ALL ".join(
 NUMERIC_SUMMARY = f"""
 SELECT column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std_dev, min(x) AS min_value,
     quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-FROM ({NUMERIC_VALUES}) GROUP BY column_name
+FROM ({NUMERIC_VALUES} UNION ALL SELECT NULL, unnest({list(_NUMERIC)}), NULL) GROUP BY column_name
 """
 
 NUMERIC_HISTOGRAMS = f"""

@@ -127,7 +127,8 @@ FROM {KEPT_SEQUENCE}
 """
 
 CLASS_BALANCE = f"""
-SELECT count(*) FILTER (is_returning_customer = 0) AS negatives, count(*) FILTER (is_returning_customer = 1) AS positives,
+SELECT count(*) FILTER (is_returning_customer = 0) AS negatives,
+    count(*) FILTER (is_returning_customer = 1) AS positives,
     CASE WHEN least(negatives, positives) > 0 THEN negatives / positives ELSE 1 END AS positive_weight
 FROM {KEPT_SEQUENCE}
 """

@@ -79,11 +79,12 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, export_dir: str, names: Sequence[str]) -> DataFrame:
     """The `line_text` and `file_name` of the named exports.
 
-    Gzip cannot be split, so a very large export may come as a folder of that name holding `part-*` files.
+    Gzip cannot be split, so a very large export may come as a folder of that name holding its parts.
     """
     lines = spark.read.schema("line_text string").text([f"{export_dir}/{files.escape_pattern(name)}" for name in names])
-    address = F.regexp_replace("_metadata.file_path", r"/part-\d+[^/]*$", "")
-    name = F.url_decode(F.replace(F.substring_index(address, "/", -1), F.lit("+"), F.lit("%2B")))
+    folders = F.split(F.parse_url("_metadata.file_path", F.lit("PATH")), "/")
+    # The path is a URL, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(folders[1 + files.depth(spark, export_dir)], F.lit("+"), F.lit("%2B")))
     return lines.select(name.alias("file_name"), "line_text")
 
 
@@ -100,6 +101,8 @@ def ingest(spark: SparkSession, export_format: ExportFormat, export_dir: str, ta
     if new_names:
         # A file is unpacked by one task, however large; rebalancing spreads the far costlier checks over all of them.
         with cached(export_format.parse(read_lines(spark, export_dir, new_names).hint("rebalance"))) as parsed:
+            with files.storage_errors(f"read the exports in {export_dir}"):
+                parsed.count()
             # The valid rows are written last, so after a stop between the two writes the quarantine is ahead.
             not_set_aside = ~F.col("file_name").isin(sorted(_file_names(quarantine).intersection(new_names)))
             quarantine.append(invalid_lines(parsed).where(not_set_aside).select("file_name", "line_text", "fault"))

@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lie between the root of the file system and the end of `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def escape_pattern(name: str) -> str:
     """A file name as Spark's readers must be given it, since they take paths as patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
