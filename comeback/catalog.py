@@ -5,10 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from comeback.plans import analysis, estimates, evaluation, exploration, ingestion, maintenance, preparation, training
+from comeback.plans import (
+    analysis,
+    diagnostics,
+    estimates,
+    evaluation,
+    exploration,
+    ingestion,
+    maintenance,
+    preparation,
+    training,
+)
 from comeback.streaming import customers, monitoring, orders, scoring
 
-BATCH_MODULES = (ingestion, exploration, preparation, training, evaluation, analysis, estimates, maintenance)
+DATA_MODULES = (ingestion, exploration, estimates, preparation, maintenance)
+MODEL_MODULES = (training, diagnostics, evaluation, analysis)
 STREAM_MODULES = (orders, customers, monitoring, scoring)
 
 Job = Callable[..., DataFrame]
@@ -18,7 +29,7 @@ def jobs() -> dict[str, Job]:
     """The public functions of the job modules that need nothing but a session and a data folder."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in (*DATA_MODULES, *MODEL_MODULES, *STREAM_MODULES)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.errors import NoTrainingRowsError
-from comeback.models.fitted import FittedModel, feature_vector
+from comeback.models.fitted import FittedModel, feature_vector, training_target
 from comeback.models.training_rows import in_fixed_order, sum_over_batches
 from comeback.operators.features import FeatureLayout
 from comeback.operators.splits import split_rows
-from comeback.operators.targets import filled_gap
 from comeback.operators.weights import balancing_weight
 from comeback.session import cached, shared_folder
 from comeback.settings import BOOSTED_CLASSIFIER, RunSettings
@@ -153,17 +152,13 @@ def _leaf_contributions(ensemble: Ensemble) -> np.ndarray:
 
 
 def _training_rows(features: DataFrame, layout: FeatureLayout, settings: RunSettings) -> DataFrame:
-    label = "is_returning_customer"
-    if settings.model_name == BOOSTED_CLASSIFIER:
-        target, stratify = F.col(label), label
-        weight = balancing_weight(features, label) if settings.balance_classes else F.lit(1.0)
-    else:
-        target, stratify = filled_gap("time_to_next_order", float(settings.inf_time_to_next_order)), None
-        weight = F.lit(1.0)
+    label, is_classifier = "is_returning_customer", settings.model_name == BOOSTED_CLASSIFIER
+    weight = balancing_weight(features, label) if is_classifier and settings.balance_classes else F.lit(1.0)
+    stratify = label if is_classifier else None
     rows = split_rows(features, settings.split_data, settings.validation_data_size, settings.random_state, stratify)
     return in_fixed_order(rows).select(
         "is_validation",
-        target.alias("label"),
+        training_target(is_classifier, settings).alias("label"),
         weight.alias("weight"),
         feature_vector(layout, settings).alias("features"),
     )

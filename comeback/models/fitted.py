@@ -4,17 +4,19 @@ import json
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.errors import StorageError
+from comeback.errors import NoTrainingRowsError, StorageError
 from comeback.functions.columns import flag
+from comeback.models.training_rows import training_partitions
 from comeback.operators.encoding import Vocabulary
 from comeback.operators.features import FeatureLayout
 from comeback.operators.frames import literal_frame
-from comeback.settings import BOOSTED_REGRESSOR, RunSettings
+from comeback.operators.targets import filled_gap
+from comeback.settings import RunSettings
 from comeback.sources import files
 
 DECISION_THRESHOLD = 0.5
@@ -25,6 +27,13 @@ def feature_vector(layout: FeatureLayout, settings: RunSettings) -> Column:
     return array_to_vector(layout.as_array(settings.inf_time_to_next_order))
 
 
+def training_target(is_classifier: bool, settings: RunSettings) -> Column:
+    """A classifier learns the return label, and a regressor the hours until the next order."""
+    if is_classifier:
+        return F.col("is_returning_customer")
+    return filled_gap("time_to_next_order", float(settings.inf_time_to_next_order))
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """An MLlib model, the settings it was trained with, and the features and category values it expects."""
@@ -33,11 +42,15 @@ class FittedModel:
     layout: FeatureLayout
     settings: RunSettings
 
+    @property
+    def is_classifier(self) -> bool:
+        return self.predictor.hasParam("probabilityCol")
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add a classifier's `score` and `prediction`, or the regressor's `predicted_hours`, to feature rows."""
+        """Add a classifier's `score` and `prediction`, or a regressor's `predicted_hours`, to feature rows."""
         vectors = rows.withColumn("features", feature_vector(self.layout, self.settings))
         scored = self.predictor.transform(vectors)
-        if self.settings.model_name == BOOSTED_REGRESSOR:
+        if not self.is_classifier:
             return scored.select(*rows.columns, F.col("prediction").alias("predicted_hours"))
         return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score")).withColumn(
             "prediction", flag(F.col("score") > DECISION_THRESHOLD)
@@ -67,3 +80,15 @@ class FittedModel:
         if layout.names != description.features:
             raise StorageError(f"The model in {path} expects other features than this version builds")
         return cls(predictor, layout, settings)
+
+
+def fit_estimator(features: DataFrame, estimator: Estimator, settings: RunSettings) -> FittedModel:
+    """Fit any probabilistic MLlib classifier, or any regressor, to all rows of a stored feature table."""
+    count, layout = features.count(), FeatureLayout.of(features)
+    if count == 0:
+        raise NoTrainingRowsError("There are no orders to train on")
+    rows = features.coalesce(training_partitions(features.sparkSession, count)).select(
+        training_target(estimator.hasParam("probabilityCol"), settings).alias("label"),
+        feature_vector(layout, settings).alias("features"),
+    )
+    return FittedModel(estimator.fit(rows), layout, settings)

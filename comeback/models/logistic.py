@@ -6,13 +6,9 @@ The intercept is not penalized.
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from comeback.errors import NoTrainingRowsError
-from comeback.models.fitted import FittedModel, feature_vector
+from comeback.models.fitted import FittedModel, fit_estimator
 from comeback.models.penalty_search import search_penalties
-from comeback.models.training_rows import training_partitions
-from comeback.operators.features import FeatureLayout
 from comeback.settings import RunSettings
 
 MAX_ITERATIONS = 1_000
@@ -20,20 +16,12 @@ MAX_ITERATIONS = 1_000
 
 def fit_logistic(features: DataFrame, settings: RunSettings, c_value: float | None = None) -> FittedModel:
     """Fit all rows, unweighted, with the given inverse penalty or else the one that cross-validates best."""
-    count = features.count()
-    if count == 0:
-        raise NoTrainingRowsError("There are no orders to train on")
     if c_value is None:
         c_value = search_penalties(features, settings).best_c_value
-    layout = FeatureLayout.of(features)
-    rows = features.coalesce(training_partitions(features.sparkSession, count)).select(
-        F.col("is_returning_customer").alias("label"), feature_vector(layout, settings).alias("features")
-    )
     # MLlib averages the loss over the rows, so its penalty is smaller by that factor.
-    estimator = LogisticRegression(
-        family="binomial", regParam=1 / (c_value * count), standardization=False, maxIter=MAX_ITERATIONS
-    )
-    return FittedModel(estimator.fit(rows), layout, settings)
+    penalty = 1 / (c_value * max(features.count(), 1))
+    estimator = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS)
+    return fit_estimator(features, estimator, settings)
 
 
 def coefficients(model: FittedModel) -> dict[str, float]:

@@ -19,7 +19,7 @@ from comeback.operators.frames import with_bin_number
 from comeback.session import checkpointed
 
 MIN_SLICE_ROWS_SETTING = "spark.comeback.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 200_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 
@@ -115,7 +115,7 @@ class OrderedGroups:
         total = rows.count()
         fewest_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(fewest_rows, total / (SLICES_PER_PARTITION * self._partitions))
-        if total <= 2 * slice_rows:
+        if total <= SLICES_PER_PARTITION * slice_rows:
             return None, 0
 
         sample = rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), 0).select(*self._group, self._key.alias("_key"))
@@ -140,7 +140,9 @@ class OrderedGroups:
         return with_bin_number(keyed, "_slice", F.col("_key"), F.col("_cuts"), self._most_cuts).drop("_key", "_cuts")
 
     def _scan_slices(self, sliced: DataFrame, scan: Scan) -> DataFrame:
-        inside, outside = scan.over(self._slice, self._order), F.col("_outside")
+        # A group's slices are dealt to the tasks in turn; hashing them would pile some up.
+        task = F.pmod(F.pmod(F.hash(*self._group), self._partitions) + F.col("_slice"), self._partitions)
+        inside, outside = scan.over([*self._slice, "_task"], self._order), F.col("_outside")
         neighbours = {*scan.previous, *scan.following}
 
         def combined(name: str) -> Column:
@@ -149,10 +151,11 @@ class OrderedGroups:
             return F.coalesce(inside[name], outside[name]) if name in neighbours else inside[name] + outside[name]
 
         return (
-            sliced.repartition(self._partitions, *self._slice)
+            sliced.withColumn("_task", task)
+            .repartitionById(self._partitions, "_task")
             .join(F.broadcast(self._carried(sliced, scan)), self._slice)
             .withColumns({name: combined(name) for name in inside})
-            .drop("_slice", "_outside")
+            .drop("_slice", "_task", "_outside")
         )
 
     def _carried(self, sliced: DataFrame, scan: Scan) -> DataFrame:

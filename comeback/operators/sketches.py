@@ -15,8 +15,8 @@ from comeback.session import checkpointed
 # A HyperLogLog sketch of 2**14 registers has a standard error of 0.8%, so 5% is six deviations away.
 SKETCH_BITS = 14
 
-# Approximate percentiles are off by at most 1 / 10,000 of the rows.
-PERCENTILE_ACCURACY = 10_000
+# Approximate percentiles are off by at most 1 / 2,000 of the rows.
+PERCENTILE_ACCURACY = 2_000
 
 
 def distinct_sketch(column: str) -> Column:

@@ -12,7 +12,7 @@ from comeback.sources.inputs import read_table
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quartiles of the numeric columns, each off by at most 0.01% of the rows."""
+    """The quartiles of the numeric columns, each off by at most 0.05% of the rows."""
     attempts = order_targets(read_table(spark, data_dir, "order_log"), count_failed_orders=True)
     return sketches.estimate_percentiles(attempts, NUMERIC_COLUMNS, (25, 50, 75))
 

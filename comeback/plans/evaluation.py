@@ -11,6 +11,7 @@ from comeback.functions.time import order_time
 from comeback.operators import evaluation, roc
 from comeback.operators.cleaning import counted_rows, drop_copies
 from comeback.operators.customers import baseline_of_successes, customer_cities, customer_spending, with_labels
+from comeback.operators.frames import join_per_group
 from comeback.operators.horizon import horizon_after, with_return_decision
 from comeback.session import checkpointed, staged, work_folder
 from comeback.sources import files
@@ -114,11 +115,9 @@ def metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def voucher_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that each finished run expects to stay away, what they spend, and whether they came back anyway."""
     runs = read_table(spark, data_dir, "model_runs").where((F.col("run_status") == "finished") & ~F.col("is_deleted"))
-    predictions = read_table(spark, data_dir, "run_predictions")
-    # The list of runs does not grow with the orders, and a shuffle by run would put a large run in one task.
-    leaving = predictions.where(F.col("prediction") == 0).join(F.broadcast(runs), RUN, "left_semi")
+    leaving = evaluation.distinct_outputs(read_table(spark, data_dir, "run_predictions").where("prediction = 0"))
     spending = customer_spending(drop_copies(counted_rows(read_table(spark, data_dir, "order_log"))))
-    targets = evaluation.distinct_outputs(leaving).join(spending, "customer_id")
+    targets = join_per_group(leaving, runs.select(RUN), RUN, row_bytes=100).join(spending, "customer_id")
     return with_labels(targets, read_table(spark, data_dir, "return_labels"), "left").select(
         "run_id", *spending.columns, (F.col("label") == 1).alias("returned_anyway")
     )

@@ -11,7 +11,7 @@ def _integer(field: int, kind: str) -> str:
 
 
 def _amount(field: int) -> str:
-    return rf"regexp_full_match(f[{field}], '-?[0-9]+(\.[0-9]+)?')"
+    return rf"(regexp_full_match(f[{field}], '-?[0-9]+(\.[0-9]+)?') AND isfinite(TRY_CAST(f[{field}] AS DOUBLE)))"
 
 
 CHECKED_ORDER_LINES = f"""(
@@ -19,7 +19,7 @@ SELECT *, CASE
     WHEN len(f) <> 13 THEN 'wrong_field_count'
     WHEN f[1] = '' THEN 'customer_id'
     WHEN NOT regexp_full_match(f[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR TRY_CAST(f[2] AS DATE) IS NULL
-        THEN 'order_date'
+        OR f[2] LIKE '0000%' THEN 'order_date'
     WHEN NOT ({_integer(3, "INT")} AND TRY_CAST(f[3] AS INT) BETWEEN 0 AND 23) THEN 'order_hour'
     WHEN NOT (f[4] = '' OR {_integer(4, "INT")}) THEN 'customer_order_rank'
     WHEN NOT ({_integer(5, "INT")} AND TRY_CAST(f[5] AS INT) IN (0, 1)) THEN 'is_failed'

@@ -18,13 +18,16 @@ ORDER = StructType(
         StructField("customer_id", StringType(), nullable=False),
         StructField("order_date", DateType(), nullable=False),
         StructField("order_hour", IntegerType(), nullable=False),
+        # The count of the customer's successful orders so far; meant to be null on a failed one.
         StructField("customer_order_rank", IntegerType()),
         StructField("is_failed", IntegerType(), nullable=False),
         StructField("voucher_amount", DoubleType()),
         StructField("delivery_fee", DoubleType()),
+        # The total after voucher and fee.
         StructField("amount_paid", DoubleType(), nullable=False),
         StructField("restaurant_id", LongType(), nullable=False),
         StructField("city_id", LongType(), nullable=False),
+        # Codes with few values each, for how the order was paid, placed, and sent to the restaurant.
         StructField("payment_id", LongType()),
         StructField("platform_id", LongType()),
         StructField("transmission_id", LongType()),

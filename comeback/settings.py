@@ -19,6 +19,8 @@ BOOSTED_MODELS = (BOOSTED_CLASSIFIER, BOOSTED_REGRESSOR)
 MODEL_NAMES = (BASELINE, LOGISTIC, *BOOSTED_MODELS)
 DEFAULT_MODEL = BOOSTED_CLASSIFIER
 
+COLUMN_TYPES = {str: "string", bool: "boolean", int: "long", float: "double"}
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -66,6 +68,11 @@ class RunSettings:
             values["model_name"] = DEFAULT_MODEL
         return cls(**values)
 
+    @classmethod
+    def schema(cls) -> str:
+        """The settings as the columns of a table."""
+        return ", ".join(f"{setting.name} {COLUMN_TYPES[setting.type]}" for setting in fields(cls))
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 

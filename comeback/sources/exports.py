@@ -4,6 +4,7 @@ Spark's CSV reader forgives padding, quotes, `NaN` and short lines, and would tu
 read as lines, and every field is checked against its declared type before it is cast.
 """
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -20,11 +21,13 @@ from comeback.sources.stored_table import StoredTable
 
 # How a value of each type is written. Text is taken as it is.
 TYPE_PATTERNS = {
-    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "int": r"-?[0-9]+",
     "bigint": r"-?[0-9]+",
     "double": r"-?[0-9]+(\.[0-9]+)?",
 }
+# Spark's cast refuses integers that overflow, but turns too many digits of an amount into infinity.
+TYPE_RANGES = {"double": (-sys.float_info.max, sys.float_info.max)}
 WRONG_FIELD_COUNT = "wrong_field_count"
 
 
@@ -60,11 +63,12 @@ class ExportFormat:
 
     def _value(self, text: Column, column: StructField) -> Column:
         """The field's value, or null if its text does not fit."""
-        pattern = self.patterns.get(column.name, TYPE_PATTERNS.get(column.dataType.simpleString()))
+        type_name = column.dataType.simpleString()
+        pattern = self.patterns.get(column.name, TYPE_PATTERNS.get(type_name))
         value = text.try_cast(column.dataType)
         fits = text.rlike(rf"\A{pattern}\z") if pattern else text != ""
-        if column.name in self.ranges:
-            fits &= value.between(*self.ranges[column.name])
+        if bounds := self.ranges.get(column.name, TYPE_RANGES.get(type_name)):
+            fits &= value.between(*bounds)
         return F.when(fits, value)
 
 

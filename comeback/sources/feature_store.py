@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators.features import feature_table
 from comeback.rules import START_DATE
+from comeback.session import work_folder
 from comeback.sources import files
 from comeback.sources.inputs import read_table, table_path
 from comeback.sources.stored_table import StoredTable
@@ -39,3 +40,8 @@ class FeatureStore:
     def _table(self, count_failed_orders: bool, start_date: date) -> StoredTable:
         mode = "with_failed" if count_failed_orders else "without_failed"
         return StoredTable(self.log.sparkSession, f"{self.folder}/{mode}/{start_date}-{self.log_id}")
+
+
+def training_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The stored feature table that models learn from by default: that of the log's successful orders."""
+    return FeatureStore.for_order_log(spark, data_dir, work_folder(spark, work_dir)).features()

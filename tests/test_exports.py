@@ -19,12 +19,12 @@ SPARSE = failed_order(0, "b", "2012-01-01", 23, voucher_amount=None, transmissio
 
 BAD_FIELDS = {
     "customer_id": [""],
-    "order_date": ["", "2015-02-29", "2016-7-3", "07/03/2016", "2016-01-01 ", "2016-01-01T00"],
+    "order_date": ["", "2015-02-29", "2016-7-3", "07/03/2016", "2016-01-01 ", "2016-01-01T00", "0000-01-01"],
     "order_hour": ["", "24", "-1", "+1", "1.0"],
     "customer_order_rank": ["2147483648", "first", " 1"],
     "is_failed": ["2", "yes"],
     "voucher_amount": ["1.", ".5", "1e3", "1.5 "],
-    "amount_paid": ["", "NaN", "1.50 €", "1d"],
+    "amount_paid": ["", "NaN", "1.50 €", "1d", "9" * 400],
     "city_id": ["9223372036854775808", "４１０"],
 }
 
@@ -45,7 +45,8 @@ def load(spark, tmp_path):
 def test_each_bad_line_is_blamed_on_its_leftmost_fault(spark):
     expected = {order_line(GOOD | {name: text}): name for name, texts in BAD_FIELDS.items() for text in texts} | {
         order_line(GOOD): None,
-        order_line(GOOD | {"order_hour": "007"}): None,
+        order_line(GOOD | {"order_hour": "007", "order_date": "0001-01-01"}): None,
+        order_line(GOOD | {"order_date": "9999-12-31"}): None,
         order_line(GOOD | {"order_hour": 99, "city_id": ""}): "order_hour",
         order_line(GOOD) + ",": "wrong_field_count",
         " ": "wrong_field_count",

@@ -12,8 +12,9 @@ from comeback.models.logistic import fit_logistic
 from comeback.models.penalty_search import PenaltySearch, search_penalties
 from comeback.operators.features import FeatureLayout, feature_table
 from comeback.operators.splits import with_folds
+from comeback.plans.diagnostics import logistic_coefficients
 from comeback.plans.preparation_sql import FEATURE_MATRIX
-from comeback.plans.training import LOGISTIC_RUN, logistic_coefficients
+from comeback.plans.training import LOGISTIC_RUN
 from tests.builders import order, order_frame, write_tables
 from tests.comparison import run_sql
 

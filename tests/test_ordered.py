@@ -74,7 +74,7 @@ def test_no_task_gets_a_whole_large_group(spark, configure):
     rows = one_third_tied(spark, 60_000)
     scanned = by_time(rows).scan(rows, Scan("position")).withColumn("task", F.spark_partition_id())
     tasks = scanned.where("owner = 'hot'").groupBy("task").agg(F.count("*"), F.sum("position")).collect()
-    assert max(task[1] for task in tasks) < 20_000 / 2
+    assert max(task[1] for task in tasks) < 20_000 / 3
     assert sum(task[2] for task in tasks) == 20_000 * 20_001 // 2
 
 

@@ -5,11 +5,14 @@ from dataclasses import asdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 
-from comeback.models.experiment import Experiment
-from comeback.plans import training
+from comeback.models.experiment import Experiment, evaluate_run
+from comeback.plans import diagnostics, training
 from comeback.plans.analysis_sql import BASELINE_PREDICTIONS
 from comeback.plans.common_sql import ACCURACY, LABELS, LAST_KEPT_ORDERS, f1
+from comeback.plans.preparation_sql import CHRONOLOGICAL_SPLIT
 from comeback.settings import RunSettings
 from tests.builders import awkward_tables, write_tables
 from tests.comparison import assert_matches_sql, rows_of
@@ -92,15 +95,45 @@ def test_a_saved_model_scores_every_customer_as_before(spark, small_dir):
 
 
 def test_the_regressor_curve_ends_twenty_trees_after_its_best(spark, small_dir):
-    curve = training.regressor_validation_curve(spark, small_dir).orderBy("round_no").collect()
+    curve = diagnostics.regressor_validation_curve(spark, small_dir).orderBy("round_no").collect()
     (best,) = [row for row in curve if row.is_best]
     assert best == min(curve, key=lambda row: row.validation_rmse)
     assert [row.round_no for row in curve] == list(range(1, best.round_no + 21))
     assert all(np.diff([row.train_rmse for row in curve]) <= 0)
 
 
+def test_the_classifier_curve_validates_on_the_latest_fifth(spark, medium_dir, work_dir):
+    curve = diagnostics.classifier_validation_curve(spark, medium_dir, str(work_dir))
+    sizes = f"""
+        SELECT count(*) FILTER (NOT is_validation) AS train_rows, count(*) FILTER (is_validation) AS validation_rows
+        FROM ({CHRONOLOGICAL_SPLIT})
+    """
+    assert_matches_sql(curve.select("train_rows", "validation_rows").distinct(), sizes, medium_dir)
+    assert curve.where("is_best").first().validation_error <= 0.35
+
+
+def test_both_boosted_models_split_on_the_customers_history(spark, small_dir):
+    rows = diagnostics.feature_importance(spark, small_dir).collect()
+    users = {row.model_name for row in rows if row.feature in ("customer_order_rank", "time_since_last_order")}
+    assert users == {"boosted_classifier", "boosted_regressor"}
+    assert all(1 <= row.importance <= 63 * row.tree_count for row in rows)
+
+
+def test_other_mllib_models_are_recorded_beside_the_built_in_ones(spark, small_dir):
+    experiment = Experiment.for_tables(spark, small_dir)
+    experiment.try_estimator("forest", RandomForestClassifier(seed=1))
+    experiment.try_estimator("tree", DecisionTreeRegressor(), count_failed_orders=True)
+    experiment.run({"rule": training.BASELINE_RUN})
+    shown = ("run_name", "model_name", "count_failed_orders", "random_state", "auc > 0.7")
+    assert rows_of(experiment.results.read().selectExpr(*shown)) == [
+        ("forest", "RandomForestClassifier", False, None, True),
+        ("rule", "baseline", False, 42, None),
+        ("tree", "DecisionTreeRegressor", True, None, None),
+    ]
+
+
 def test_the_penalty_search_covers_ten_candidates(spark, small_dir):
-    candidates = training.logistic_penalty_search(spark, small_dir).orderBy("candidate_no").collect()
+    candidates = diagnostics.logistic_penalty_search(spark, small_dir).orderBy("candidate_no").collect()
     assert [row.c_value for row in candidates] == pytest.approx([10 ** (-4 + 8 * number / 9) for number in range(10)])
     assert [row for row in candidates if row.is_best] == [max(candidates, key=lambda row: row.mean_accuracy)]
 
@@ -114,15 +147,14 @@ def test_requests_are_checked_one_by_one_and_resume_after_a_stop(spark, tmp_path
         {"request_id": 5, "settings": None},
     ]
     data_dir = write_tables(tmp_path / "data", **awkward_tables() | {"run_requests": requests})
-    evaluate = Experiment._evaluate
 
-    def stop_at_third(self, name, *others):
+    def stop_at_third(predictions, name, folder):
         if name == "request_3":
             raise Stop
-        evaluate(self, name, *others)
+        return evaluate_run(predictions, name, folder)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Experiment, "_evaluate", stop_at_third)
+        patch.setattr("comeback.models.experiment.evaluate_run", stop_at_third)
         training.configured_runs(spark, data_dir, str(tmp_path / "work"))
     report = training.configured_runs(spark, data_dir, str(tmp_path / "work"))
 
@@ -151,9 +183,9 @@ def test_requests_are_checked_one_by_one_and_resume_after_a_stop(spark, tmp_path
         training.logistic_run,
         training.configured_runs,
         training.score_saved_model,
-        training.logistic_coefficients,
-        training.classifier_validation_curve,
-        training.feature_importance,
+        diagnostics.logistic_coefficients,
+        diagnostics.classifier_validation_curve,
+        diagnostics.feature_importance,
         training.regression_return_probability,
     ],
 )
