@@ -104,24 +104,22 @@ def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
 
 def _loss_sums(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The log loss of each fit on its training rows, with the first and second derivatives."""
-    fits, width = weights.shape
+    width = weights.shape[1]
 
-    def batch_sums(batch):
-        inputs, label = batch["inputs"], batch["label"][:, None]
-        trains = batch["fold"][:, None] != held_out
-        margins = inputs @ weights.T
+    def fit_sums(inputs, label, trains, fit_weights):
+        margins = inputs @ fit_weights
         softplus = np.logaddexp(0, margins)
         chances = np.exp(margins - softplus)
-        spreads = trains * chances * (1 - chances)
-        upper = np.zeros((fits, width, width))
-        for column in range(width):
-            upper[:, column, column:] = spreads.T @ (inputs[:, column:] * inputs[:, [column]])
-        loss = (trains * (softplus - label * margins)).sum(axis=0)
-        return np.column_stack([loss, (trains * (chances - label)).T @ inputs, upper.reshape(fits, -1)])
+        spread = inputs * np.sqrt(trains * chances * (1 - chances))[:, None]
+        loss, gradient = trains @ (softplus - label * margins), (trains * (chances - label)) @ inputs
+        return np.concatenate([[loss], gradient, (spread.T @ spread).ravel()])
+
+    def batch_sums(batch):
+        fits = zip(held_out, weights)
+        return np.array([fit_sums(batch["inputs"], batch["label"], batch["fold"] != fold, each) for fold, each in fits])
 
     sums = sum_over_batches(rows, batch_sums)
-    upper = sums[:, 1 + width :].reshape(fits, width, width)
-    return sums[:, 0], sums[:, 1 : 1 + width], upper + np.triu(upper, 1).transpose(0, 2, 1)
+    return sums[:, 0], sums[:, 1 : 1 + width], sums[:, 1 + width :].reshape(-1, width, width)
 
 
 def _held_out_counts(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> np.ndarray:

@@ -78,7 +78,8 @@ def export_feature_table(spark: SparkSession, data_dir: str, work_dir: str | Non
     features = feature_table(read_table(spark, data_dir, "order_log"))
     path = files.next_numbered_folder(spark, f"{work_folder(spark, work_dir)}/feature_exports")
     write_csv(features, path)
-    return _compact(read_csv(spark, path, features.schema))
+    # CSV cannot tell empty text from null, and a customer id is never null.
+    return _compact(read_csv(spark, path, features.schema).fillna({"customer_id": ""}))
 
 
 def cached_feature_tables(
