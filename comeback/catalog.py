@@ -16,11 +16,11 @@ from comeback.plans import (
     preparation,
     training,
 )
-from comeback.streaming import customers, monitoring, orders, scoring
+from comeback.streaming import customers, lapses, monitoring, orders, scoring
 
 DATA_MODULES = (ingestion, exploration, estimates, preparation, maintenance)
 MODEL_MODULES = (training, diagnostics, evaluation, analysis)
-STREAM_MODULES = (orders, customers, monitoring, scoring)
+STREAM_MODULES = (orders, customers, lapses, monitoring, scoring)
 
 Job = Callable[..., DataFrame]
 

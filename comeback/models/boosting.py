@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from comeback.errors import NoTrainingRowsError
 from comeback.models.fitted import FittedModel, feature_vector, training_target
-from comeback.models.training_rows import in_fixed_order, sum_over_batches
+from comeback.models.training_rows import as_blocks, in_fixed_order, sum_over_blocks
 from comeback.operators.features import FeatureLayout
 from comeback.operators.splits import split_rows
 from comeback.operators.weights import balancing_weight
@@ -107,12 +107,12 @@ def validation_curve(ensemble: Ensemble, rows: DataFrame) -> ValidationCurve:
     is_classifier = isinstance(ensemble, GBTClassificationModel)
     contributions = _leaf_contributions(ensemble)
 
-    def error_sums(batch):
-        leaves = batch["leaves"].astype(int)
+    def error_sums(block):
+        leaves = block["leaves"].astype(int)
         margins = contributions[np.arange(len(contributions)), leaves].cumsum(axis=1)
-        label = batch["label"][:, None]
+        label = block["label"][:, None]
         errors = (margins > 0) != label if is_classifier else (margins - label) ** 2
-        sides = (~batch["is_validation"], batch["is_validation"])
+        sides = (~block["is_validation"], block["is_validation"])
         return np.array([[side.sum(), *errors[side].sum(axis=0)] for side in sides])
 
     def mean_errors(sums: np.ndarray) -> tuple[int, list[float | None]]:
@@ -122,8 +122,9 @@ def validation_curve(ensemble: Ensemble, rows: DataFrame) -> ValidationCurve:
         return count, (totals.round() / count if is_classifier else np.sqrt(totals / count)).tolist()
 
     located = ensemble.transform(rows, {ensemble.leafCol: "leaves"})
-    batches = located.select("is_validation", "label", vector_to_array(F.col("leaves"), "float32").alias("leaves"))
-    (train_rows, train), (validation_rows, validation) = map(mean_errors, sum_over_batches(batches, error_sums))
+    leaf_numbers = vector_to_array(F.col("leaves"), "float32").alias("leaves")
+    blocks = as_blocks(located.select("is_validation", "label", leaf_numbers))
+    (train_rows, train), (validation_rows, validation) = map(mean_errors, sum_over_blocks(blocks, error_sums))
     return ValidationCurve(train_rows, validation_rows, train, validation)
 
 

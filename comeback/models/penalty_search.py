@@ -2,7 +2,7 @@
 
 Ten candidates on five folds are fifty fits. `CrossValidator` runs them apart, which reads the table some thousands
 of times. Here one Spark job sums the loss, gradient and curvature of all fifty at once, and each takes a Newton step
-from those sums, so the whole search needs about twenty passes.
+from those sums, so the whole search needs twenty or thirty passes.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.models.training_rows import sum_over_batches, training_partitions
+from comeback.models.training_rows import as_blocks, sum_over_blocks, training_partitions
 from comeback.operators.features import FeatureLayout
 from comeback.operators.splits import with_folds
 from comeback.session import cached
@@ -58,18 +58,18 @@ def search_penalties(
         "fold", F.col("is_returning_customer").alias("label"), F.array_prepend(inputs, 1.0).alias("inputs")
     )
     held_out = np.tile(np.arange(folds), len(c_values))
-    with cached(design) as rows:
+    with cached(as_blocks(design)) as blocks:
         # Most of the way from zero is the same for every fit, so a single one on all rows goes it first.
         origin = np.zeros(1 + len(layout.names))
-        (start,) = fit_together(rows, np.array([np.median(c_values)]), np.array([NO_FOLD]), origin, ROUGH_TOLERANCE)
-        weights = fit_together(rows, np.repeat(c_values, folds), held_out, start)
-        right, tested = _held_out_counts(rows, weights, held_out).reshape(2, len(c_values), folds)
+        (start,) = fit_together(blocks, np.array([np.median(c_values)]), np.array([NO_FOLD]), origin, ROUGH_TOLERANCE)
+        weights = fit_together(blocks, np.repeat(c_values, folds), held_out, start)
+        right, tested = _held_out_counts(blocks, weights, held_out).reshape(2, len(c_values), folds)
     used = tested[0] > 0
     return PenaltySearch(count, c_values, (right[:, used] / tested[:, used]).mean(axis=1).tolist())
 
 
 def fit_together(
-    rows: DataFrame, c_values: np.ndarray, held_out: np.ndarray, start: np.ndarray, tolerance: float = TOLERANCE
+    blocks: DataFrame, c_values: np.ndarray, held_out: np.ndarray, start: np.ndarray, tolerance: float = TOLERANCE
 ) -> np.ndarray:
     """One line of weights, intercept first, for each pair of an inverse penalty and a fold to leave out."""
     penalty = np.outer(1 / c_values, np.arange(len(start)) > 0)
@@ -80,7 +80,7 @@ def fit_together(
 
     for _ in range(MAX_PASSES):
         trials = weights[unfinished] + steps[unfinished]
-        sums = zip(list(unfinished), trials, *_loss_sums(rows, trials, held_out[unfinished]))
+        sums = zip(list(unfinished), trials, *_loss_sums(blocks, trials, held_out[unfinished]))
         for fit, trial, loss, gradient, curvature in sums:
             objective = loss + penalty[fit] @ trial**2 / 2
             if not objective <= objectives[fit]:
@@ -102,7 +102,7 @@ def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale)[0] / scale
 
 
-def _loss_sums(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _loss_sums(blocks: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:
     """The log loss of each fit on its training rows, with the first and second derivatives."""
     width = weights.shape[1]
 
@@ -114,20 +114,20 @@ def _loss_sums(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tu
         loss, gradient = trains @ (softplus - label * margins), (trains * (chances - label)) @ inputs
         return np.concatenate([[loss], gradient, (spread.T @ spread).ravel()])
 
-    def batch_sums(batch):
+    def block_sums(block):
         fits = zip(held_out, weights)
-        return np.array([fit_sums(batch["inputs"], batch["label"], batch["fold"] != fold, each) for fold, each in fits])
+        return np.array([fit_sums(block["inputs"], block["label"], block["fold"] != fold, each) for fold, each in fits])
 
-    sums = sum_over_batches(rows, batch_sums)
+    sums = sum_over_blocks(blocks, block_sums)
     return sums[:, 0], sums[:, 1 : 1 + width], sums[:, 1 + width :].reshape(-1, width, width)
 
 
-def _held_out_counts(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+def _held_out_counts(blocks: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> np.ndarray:
     """For each fit, how many rows of its left-out fold it predicts right, and how many there are."""
 
-    def batch_counts(batch):
-        tested = batch["fold"][:, None] == held_out
-        right = (batch["inputs"] @ weights.T > 0) == batch["label"][:, None]
+    def block_counts(block):
+        tested = block["fold"][:, None] == held_out
+        right = (block["inputs"] @ weights.T > 0) == block["label"][:, None]
         return np.array([(tested & right).sum(axis=0), tested.sum(axis=0)])
 
-    return sum_over_batches(rows, batch_counts).round()
+    return sum_over_blocks(blocks, block_counts).round()

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 MIN_PARTITION_ROWS = 30_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# Small enough for the arithmetic on a block to stay in the processor's cache.
+BLOCK_ROWS = 2_048
+
 
 def training_partitions(spark: SparkSession, row_count: int) -> int:
     cores = spark.sparkContext.defaultParallelism
@@ -30,10 +33,24 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
     return rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")
 
 
-def sum_over_batches(rows: DataFrame, statistics: Callable[[Mapping[str, np.ndarray]], np.ndarray]) -> np.ndarray:
-    """Sum a matrix of fixed shape over all batches of `rows`, which must not be empty.
+def as_blocks(rows: DataFrame) -> DataFrame:
+    """Pack the rows into binary Arrow blocks, which later passes hand to NumPy without converting them again."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                block = pa.BufferOutputStream()
+                with pa.ipc.new_stream(block, batch.schema) as writer:
+                    writer.write_batch(batch.slice(start, BLOCK_ROWS))
+                yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(pack, "block binary")
+
+
+def sum_over_blocks(blocks: DataFrame, statistics: Callable[[Mapping[str, np.ndarray]], np.ndarray]) -> np.ndarray:
+    """Sum a matrix of fixed shape over all the blocks, of which there must be at least one.
 
-    `statistics` runs in the tasks. It gets a batch's columns by name, an array column as a matrix with a line per row.
+    `statistics` runs in the tasks. It gets a block's columns by name, an array column as a matrix with a line per row.
     """
 
     def as_numpy(column: pa.Array) -> np.ndarray:
@@ -42,14 +59,13 @@ def sum_over_batches(rows: DataFrame, statistics: Callable[[Mapping[str, np.ndar
         return column.to_numpy(zero_copy_only=False)
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(
-            statistics({name: as_numpy(batch[name]) for name in batch.schema.names}) for batch in batches if len(batch)
-        )
+        unpacked = (pa.ipc.open_stream(block.as_buffer()).read_next_batch() for batch in batches for block in batch[0])
+        total = sum(statistics({name: as_numpy(rows[name]) for name in rows.schema.names}) for rows in unpacked)
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"line": np.arange(len(total)), "sums": list(total.astype(float))})
 
     lines = (
-        rows.mapInArrow(partition_sum, "line long, sums array<double>")
+        blocks.mapInArrow(partition_sum, "line long, sums array<double>")
         .groupBy("line")
         .agg(Summarizer.sum(array_to_vector(F.col("sums"))).alias("sums"))
         .collect()

@@ -15,6 +15,9 @@ from comeback.functions.columns import computed_once
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 64
 
+# 32 MiB of bits: with ten million keys, 4% of the other rows slip through.
+KEY_FILTER_BITS = 2**28
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few given rows as a DataFrame. Going through Arrow starts no Python worker and tells Spark their size."""
@@ -30,6 +33,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of `keys` in all its columns, and a few that do not. `rows` is not shuffled.
+
+    The keys are hashed into a set of bits, whose size is capped however many they are, and only that is broadcast.
+    """
+    slot = F.pmod(F.xxhash64(*keys.columns), KEY_FILTER_BITS)
+    word, bit = F.shiftright(slot, 6), F.pmod(slot, 64).cast("int")
+    words = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word")
+    bits = words.agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+
+
 def join_per_group(rows: DataFrame, groups: DataFrame, on: Sequence[str], row_bytes: int) -> DataFrame:
     """Give each row the columns of its group, without sending a whole group to one task.
 

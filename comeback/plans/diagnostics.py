@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.concurrency import concurrently
 from comeback.models.boosting import fit_boosted, split_counts
+from comeback.models.fitted import FittedModel
 from comeback.models.logistic import coefficients, fit_logistic
 from comeback.models.penalty_search import search_penalties
 from comeback.models.selection import fit_model
@@ -51,7 +52,8 @@ def feature_importance(spark: SparkSession, data_dir: str, work_dir: str | None
     models = concurrently(spark, [partial(fit_model, features, each) for each in (CLASSIFIER_RUN, REGRESSOR_RUN)])
     importances = [
         (model.settings.model_name, feature, splits, model.predictor.getNumTrees)
-        for model in filter(None, models)
+        for model in models
+        if isinstance(model, FittedModel)
         for feature, splits in split_counts(model).most_common()
     ]
     return literal_frame(spark, importances, "model_name string, feature string, importance long, tree_count int")

@@ -9,14 +9,14 @@ or deleted, so a half-written folder is simply never read. A table has one write
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comeback.errors import StorageError
-from comeback.operators.frames import null_safe_join
+from comeback.operators.frames import null_safe_join, probably_among
 from comeback.session import cached
 from comeback.sources import files
 
@@ -60,21 +60,21 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of its last completed write."""
-        versions = self._current_versions()
-        if not versions:
-            raise StorageError(f"There is no complete table in {self.path}")
-        rows = self._load([version for version in versions if version.kind in (SNAPSHOT, APPENDED)])
-        pending = [version for version in versions if version.kind in (CHANGES, FOLDED)]
-        if not pending:
-            return rows
-        changes = self._load(pending)
-        untouched = null_safe_join(rows, changes.select(*self._key), self._key, "left_anti")
-        latest = changes if len(pending) == 1 else self._latest_per_key(changes)
-        return untouched.unionByName(latest.where(~F.col("_is_removed")).drop("_is_removed"))
+        return self._merged(lambda rows: rows)
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The rows that match `keys`, which holds some or all of the key columns, and perhaps a few others.
+
+        The table is scanned, but only these rows are shuffled by the join that is meant to follow.
+        """
+        if not set(keys.columns) <= set(self._key):
+            raise ValueError(f"The table in {self.path} can only be searched by {self._key}")
+        return self._merged(lambda rows: probably_among(rows, keys))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with the given keys. While those are few enough to broadcast, the table is not shuffled."""
-        return null_safe_join(self.read(), keys.select(*self._key), self._key, "left_semi")
+        """Exactly the stored rows whose key is in `keys`."""
+        keys = keys.select(*self._key)
+        return null_safe_join(self.near(keys), keys, self._key, "left_semi")
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         self._write(rows, SNAPSHOT, tag)
@@ -103,20 +103,33 @@ class StoredTable:
             if not rows.isEmpty():
                 self.upsert(rows)
 
+    def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self._current_versions()
+        if not versions:
+            raise StorageError(f"There is no complete table in {self.path}")
+        rows = narrow(self._load([version for version in versions if version.kind in (SNAPSHOT, APPENDED)]))
+        pending = [version for version in versions if version.kind in (CHANGES, FOLDED)]
+        if not pending:
+            return rows
+        changes = self._latest_changes(pending, narrow)
+        untouched = null_safe_join(rows, changes.select(*self._key), self._key, "left_anti")
+        return untouched.unionByName(changes.where(~F.col("_is_removed")).drop("_is_removed"))
+
     def _compact(self) -> None:
         snapshot, *pending = self._current_versions()
         pending_bytes = sum(files.size_in_bytes(self._spark, version.path) for version in pending)
         if pending_bytes >= SNAPSHOT_REWRITE_SHARE * files.size_in_bytes(self._spark, snapshot.path):
             self._write(self.read(), SNAPSHOT, "")
         else:
-            self._write(self._latest_per_key(self._load(pending)), FOLDED, "")
+            self._write(self._latest_changes(pending, lambda rows: rows), FOLDED, "")
 
-    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
-        """Folder names sort by age, and a key has at most one row in each folder."""
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_file"))
+    def _latest_changes(self, pending: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The last change to each key. Folder names sort by age, and a key has at most one row in each folder."""
+        if len(pending) == 1:
+            return narrow(self._load(pending))
         return (
-            changes.withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_age", F.row_number().over(newest_first))
+            narrow(self._load(pending).withColumn("_file", F.col("_metadata.file_path")))
+            .withColumn("_age", F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_file"))))
             .where(F.col("_age") == 1)
             .drop("_file", "_age")
         )

@@ -1,17 +1,15 @@
-"""Streams that follow each customer: their failures, their lapses, and the prediction for them."""
+"""Streams that keep a running tally for each customer: their orders, failures and baseline prediction."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comeback.functions.time import add_hours, order_time
-from comeback.operators.cleaning import clean_orders, counted_rows
+from comeback.functions.time import order_time
+from comeback.operators.cleaning import clean_orders
 from comeback.operators.customers import repeat_rule
 from comeback.operators.incremental import with_stored_id
-from comeback.operators.targets import is_last_order, is_mature, latest_hour_number
-from comeback.rules import HORIZON_HOURS
+from comeback.schemas import ORDER_COLUMNS
 from comeback.session import work_folder
 from comeback.sources.inputs import read_table, stream_table
-from comeback.sources.ledger import OrderLedger
 from comeback.sources.stored_table import StoredTable
 from comeback.streaming.orders import distinct_orders
 from comeback.streaming.runner import first_deliveries, no_rows, process_available
@@ -22,12 +20,13 @@ CUSTOMER = ["customer_id"]
 def stream_baseline_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the order count and baseline prediction of each customer in the feed, counting on from the log."""
     folder = f"{work_folder(spark, work_dir)}/streamed_baseline"
-    log = read_table(spark, data_dir, "order_log")
+    history = StoredTable(spark, f"{folder}/history", ORDER_COLUMNS)
+    history.replace(clean_orders(read_table(spark, data_dir, "order_log")), "log")
     table = StoredTable(spark, f"{folder}/table", CUSTOMER)
-    table.replace(_add_up_orders(_as_tallies(clean_orders(log), F.lit(True), in_feed=False)), "history")
+    table.replace(_add_up_orders(_as_tallies(history.read(), F.lit(True), in_feed=False)), "log")
 
     def count_batch(batch: DataFrame, tag: str) -> None:
-        tallies = _as_tallies(with_stored_id(batch, log), F.col("stored_id").isNull(), in_feed=True)
+        tallies = _as_tallies(with_stored_id(batch, history.near(batch)), F.col("stored_id").isNull(), in_feed=True)
         stored = table.lookup(batch.select(CUSTOMER).distinct()).select(tallies.columns)
         table.upsert(_add_up_orders(tallies.unionByName(stored)), tag)
 
@@ -54,37 +53,6 @@ def stream_repeat_failures(spark: SparkSession, data_dir: str, work_dir: str | N
     )
 
 
-def stream_lapsed_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a row for each time a customer went 180 days without a successful order, reading the log as a stream.
-
-    The clock is the latest order of any customer. A late order cancels a lapse that it disproves.
-    """
-    folder = f"{work_folder(spark, work_dir)}/lapses"
-    visits = counted_rows(stream_table(spark, data_dir, "order_log")).select("customer_id", "order_date", "order_hour")
-    ledger = OrderLedger(f"{folder}/visits", no_rows(visits))
-    key = ["customer_id", "order_time"]
-    table = StoredTable(spark, f"{folder}/table", key)
-
-    def update_lapses(revised: DataFrame) -> None:
-        stored = ledger.read()
-        old_clock = latest_hour_number(stored)
-        new_clock = F.greatest(old_clock, latest_hour_number(revised))
-        newly_due = stored.where(is_last_order() & is_mature(new_clock) & ~is_mature(old_clock))
-        is_lapse = (F.col("is_returning_customer") == 0) & is_mature(new_clock)
-        was_lapse = (F.col("previous_label") == 0) & is_mature(old_clock)
-        changes = revised.where(is_lapse | was_lapse).unionByName(newly_due.join(revised, key, "left_anti"))
-        table.upsert(changes.select(*key, "time_to_next_order", is_lapse.alias("is_lapse")), remove=~F.col("is_lapse"))
-
-    process_available(visits, folder, lambda batch, _: ledger.receive(batch, update_lapses))
-    time = F.col("order_time")
-    return (table.read() if table.exists() else ledger.read()).select(
-        "customer_id",
-        time.alias("last_order_time"),
-        add_hours(time, F.lit(HORIZON_HOURS)).alias("lapsed_at"),
-        add_hours(time, F.col("time_to_next_order")).alias("came_back_at"),
-    )
-
-
 def _as_tallies(orders: DataFrame, is_new: Column, in_feed: bool) -> DataFrame:
     return orders.select(
         "customer_id",

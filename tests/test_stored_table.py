@@ -68,6 +68,8 @@ def test_a_reader_keeps_its_version(spark, table):
 def test_misuse_is_refused(spark, tmp_path, table):
     with pytest.raises(StorageError, match="no complete table"):
         table.read()
+    with pytest.raises(ValueError, match="only be searched"):
+        table.near(entries(spark, {}))
     with pytest.raises(ValueError, match="has a key"):
         table.append(entries(spark, {}))
     with pytest.raises(ValueError, match="has no key"):

@@ -15,7 +15,7 @@ from comeback.plans.training import score_customers
 from comeback.settings import RunSettings
 from comeback.sources.inputs import BATCH_BYTES_SETTING, read_table
 from comeback.streaming import final_tables_sql
-from comeback.streaming.customers import stream_lapsed_customers
+from comeback.streaming.lapses import stream_lapsed_customers
 from comeback.streaming.orders import stream_clean_orders
 from comeback.streaming.runner import STATE_STORE_SETTING
 from comeback.streaming.scoring import stream_model_scores
@@ -30,7 +30,7 @@ STREAMS = {
     "stream_daily_orders": ("order_feed", 1),
     "stream_baseline_predictions": ("order_feed", 1),
     "stream_repeat_failures": ("order_feed", 1),
-    "stream_lapsed_customers": ("order_log", 2),
+    "stream_lapsed_customers": ("order_log", 3),
     "stream_run_metrics": ("run_predictions", 1),
 }
 
