@@ -4,27 +4,110 @@ A model with inverse penalty `c` minimizes `c` times the summed log loss plus ha
 The intercept is not penalized.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from comeback.models.fitted import FittedModel, fit_estimator
-from comeback.models.penalty_search import search_penalties
+from comeback.errors import NoTrainingRowsError
+from comeback.models.fitted import FittedModel
+from comeback.models.shared_passes import fit_all_rows, fit_together, held_out_counts
+from comeback.models.training_rows import as_blocks, training_partitions
+from comeback.operators.features import FeatureLayout
+from comeback.operators.splits import with_folds
+from comeback.operators.weights import class_counts
+from comeback.session import cached
 from comeback.settings import RunSettings
 
-MAX_ITERATIONS = 1_000
+LABEL = "is_returning_customer"
+
+# Inverse penalties, evenly spaced on a log scale.
+C_VALUES = tuple(np.logspace(-4, 4, 10).tolist())
+FOLDS = 5
+
+
+@dataclass(frozen=True)
+class PenaltySearch:
+    """The mean held-out accuracy of each inverse penalty; None if there were no rows."""
+
+    training_rows: int
+    c_values: Sequence[float]
+    accuracies: Sequence[float | None]
+
+    @property
+    def best_c_value(self) -> float:
+        """The most accurate candidate; of equals, the first."""
+        accuracies = [accuracy or 0.0 for accuracy in self.accuracies]
+        return self.c_values[accuracies.index(max(accuracies))]
+
+
+def search_penalties(
+    features: DataFrame, settings: RunSettings, c_values: Sequence[float] = C_VALUES, folds: int = FOLDS
+) -> PenaltySearch:
+    """Rate each inverse penalty by its accuracy over folds that are stratified by label."""
+    if features.isEmpty():
+        return PenaltySearch(0, c_values, [None] * len(c_values))
+    with cached(_blocks(with_folds(features, folds, LABEL, settings.random_state), settings)) as blocks:
+        search, _ = _cross_validate(blocks, _zero_weights(features), c_values, folds)
+    return search
 
 
 def fit_logistic(features: DataFrame, settings: RunSettings, c_value: float | None = None) -> FittedModel:
     """Fit all rows, unweighted, with the given inverse penalty or else the one that cross-validates best."""
-    if c_value is None:
-        c_value = search_penalties(features, settings).best_c_value
-    # MLlib averages the loss over the rows, so its penalty is smaller by that factor.
-    penalty = 1 / (c_value * max(features.count(), 1))
-    estimator = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS)
-    return fit_estimator(features, estimator, settings)
+    negatives, positives, _ = class_counts(features, LABEL).first()
+    if not negatives and not positives:
+        raise NoTrainingRowsError("There are no orders to train on")
+    weights = _zero_weights(features)
+    if not negatives or not positives:
+        weights[0] = np.inf if positives else -np.inf
+    elif c_value is None:
+        with cached(_blocks(with_folds(features, FOLDS, LABEL, settings.random_state), settings)) as blocks:
+            search, nearby = _cross_validate(blocks, weights, C_VALUES, FOLDS)
+            weights = fit_all_rows(blocks, search.best_c_value, nearby)
+    else:
+        with cached(_blocks(features.withColumn("fold", F.lit(0)), settings)) as blocks:
+            weights = fit_all_rows(blocks, c_value, weights)
+    return FittedModel(_as_mllib_model(weights), FeatureLayout.of(features), settings)
 
 
 def coefficients(model: FittedModel) -> dict[str, float]:
     """Each feature's effect on the log odds of returning, in the feature's own units, and the intercept."""
     effects = zip(model.layout.names, model.predictor.coefficients.toArray().tolist(), strict=True)
     return {"intercept": model.predictor.intercept, **dict(effects)}
+
+
+def _cross_validate(
+    blocks: DataFrame, start: np.ndarray, c_values: Sequence[float], folds: int
+) -> tuple[PenaltySearch, np.ndarray]:
+    """The search, and the best candidate's weights averaged over its folds."""
+    # Most of the way is the same for every fit, so a single one on all rows goes it first.
+    start = fit_all_rows(blocks, np.median(c_values), start)
+    held_out = np.tile(np.arange(folds), len(c_values))
+    weights = fit_together(blocks, np.repeat(c_values, folds), held_out, start)
+    right, tested = held_out_counts(blocks, weights, held_out).reshape(2, len(c_values), folds)
+    used = tested[0] > 0
+    search = PenaltySearch(int(tested[0].sum()), c_values, (right[:, used] / tested[:, used]).mean(axis=1).tolist())
+    return search, weights.reshape(len(c_values), folds, -1)[c_values.index(search.best_c_value)].mean(axis=0)
+
+
+def _zero_weights(features: DataFrame) -> np.ndarray:
+    return np.zeros(1 + len(FeatureLayout.of(features).names))
+
+
+def _blocks(folded: DataFrame, settings: RunSettings) -> DataFrame:
+    inputs = F.array_prepend(FeatureLayout.of(folded).as_array(settings.inf_time_to_next_order), 1.0)
+    rows = folded.coalesce(training_partitions(folded.sparkSession, folded.count()))
+    return as_blocks(rows.select("fold", F.col(LABEL).alias("label"), inputs.alias("inputs")))
+
+
+def _as_mllib_model(weights: np.ndarray) -> LogisticRegressionModel:
+    """MLlib then scores, saves and loads the model. Only its JVM side can build one from given weights."""
+    intercept, *effects = weights.tolist()
+    java_class = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    return LogisticRegressionModel(
+        LogisticRegressionModel._new_java_obj(java_class, "logistic", Vectors.dense(effects), intercept)
+    )

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.concurrency import concurrently
 from comeback.models.boosting import fit_boosted, split_counts
 from comeback.models.fitted import FittedModel
-from comeback.models.logistic import coefficients, fit_logistic
-from comeback.models.penalty_search import search_penalties
+from comeback.models.logistic import coefficients, fit_logistic, search_penalties
 from comeback.models.selection import fit_model
 from comeback.operators.frames import literal_frame
 from comeback.plans.training import CLASSIFIER_RUN, LOGISTIC_RUN, REGRESSOR_RUN

@@ -38,6 +38,8 @@ class RunSettings:
     def __post_init__(self) -> None:
         if self.model_name not in MODEL_NAMES:
             raise SettingsError(f"model_name must be one of {MODEL_NAMES}, not {self.model_name!r}")
+        if abs(self.inf_time_to_next_order) >= 2**63:
+            raise SettingsError("inf_time_to_next_order must fit 64 bits")
         if self.model_name not in BOOSTED_MODELS:
             return
         if self.split_data not in SPLIT_METHODS:

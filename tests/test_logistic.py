@@ -7,16 +7,15 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from comeback.models.fitted import feature_vector
-from comeback.models.logistic import fit_logistic
-from comeback.models.penalty_search import PenaltySearch, search_penalties
+from comeback.models.fitted import FittedModel, feature_vector
+from comeback.models.logistic import PenaltySearch, coefficients, fit_logistic, search_penalties
 from comeback.operators.features import FeatureLayout, feature_table
 from comeback.operators.splits import with_folds
 from comeback.plans.diagnostics import logistic_coefficients
 from comeback.plans.preparation_sql import FEATURE_MATRIX
 from comeback.plans.training import LOGISTIC_RUN
 from tests.builders import order, order_frame, write_tables
-from tests.comparison import run_sql
+from tests.comparison import rows_of, run_sql
 
 ONE_TIME_CUSTOMERS = [order(number, f"c{number}", "2016-01-01", hour=number) for number in range(3)]
 
@@ -46,6 +45,22 @@ def test_coefficients_minimize_the_penalized_loss(spark, request, tables):
     assert not found[~inputs.any(axis=0)].any()
 
 
+def test_the_optimum_is_reached_when_a_shared_accounts_rank_is_enormous(small_features):
+    rank, label = F.col("customer_order_rank"), F.col("is_returning_customer")
+    grown = F.when((rank > 60) & (label == 1), rank * 5_000_000).otherwise(rank)
+    features = small_features.withColumn("customer_order_rank", grown)
+    rows = features.select(F.array_prepend(FeatureLayout.of(features).as_array(), 1.0), label).collect()
+    inputs, labels = (np.array(column) for column in zip(*rows))
+    found = np.array(list(coefficients(fit_logistic(features, LOGISTIC_RUN, c_value=1.0)).values()))
+    assert objective(found, inputs, labels) <= 1.001 * objective(minimize(inputs, labels), inputs, labels)
+
+
+def test_a_saved_model_scores_the_same(spark, small_features, tmp_path):
+    model = fit_logistic(small_features, LOGISTIC_RUN, c_value=1.0)
+    model.save(spark, str(tmp_path))
+    assert rows_of(FittedModel.load(spark, str(tmp_path)).score(small_features)) == rows_of(model.score(small_features))
+
+
 def test_the_search_agrees_with_mllib(small_features):
     c_values, count = [0.01, 100.0], small_features.count()
     rows = with_folds(small_features, 2, "is_returning_customer").select(

@@ -34,6 +34,7 @@ def test_the_example_file_holds_the_defaults():
         text(count_failed_orders="false"),
         text(early_stopping_rounds=True),
         text(random_state=4.5),
+        text(inf_time_to_next_order=2**63),
         text(validation_data_size="0.2"),
         text(validation_data_size=float("nan"), model_name="baseline"),
         text(validation_data_size=1.0),
