@@ -10,6 +10,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comeback.operators.frames import for_summarizing
+
 # A fit runs hundreds of short jobs, so a task needs enough rows to outweigh its start, yet few enough to stay cached.
 MIN_PARTITION_ROWS = 30_000
 MAX_PARTITION_ROWS = 1_000_000
@@ -65,7 +67,8 @@ def sum_over_blocks(blocks: DataFrame, statistics: Callable[[Mapping[str, np.nda
             yield pa.record_batch({"line": np.arange(len(total)), "sums": list(total.astype(float))})
 
     lines = (
-        blocks.mapInArrow(partition_sum, "line long, sums array<double>")
+        for_summarizing(blocks)
+        .mapInArrow(partition_sum, "line long, sums array<double>")
         .groupBy("line")
         .agg(Summarizer.sum(array_to_vector(F.col("sums"))).alias("sums"))
         .collect()

@@ -14,6 +14,7 @@ from comeback.functions.columns import computed_once
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 64
+MAX_SUMMARY_TASKS = 10_000
 
 # 32 MiB of bits: with ten million keys, 4% of the other rows slip through.
 KEY_FILTER_BITS = 2**28
@@ -26,6 +27,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def for_summarizing(rows: DataFrame) -> DataFrame:
+    """All the rows in a bounded number of tasks, for an aggregate in which one task merges every task's summary."""
+    return rows.coalesce(MAX_SUMMARY_TASKS)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The result holds the left side's copy of the join columns."""
     renamed = {name: f"_right_{name}" for name in on}

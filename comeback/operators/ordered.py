@@ -18,6 +18,7 @@ from comeback.functions.columns import named
 from comeback.operators.frames import with_bin_number
 from comeback.session import checkpointed
 
+PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 MIN_SLICE_ROWS_SETTING = "spark.comeback.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
@@ -65,7 +66,7 @@ class OrderedGroups:
         self._slice = [*group, "_slice"]
         self._order = list(order)
         self._key = F.struct(*[column.alias(f"key_{index}") for index, column in enumerate(order)])
-        self._partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._partitions = max(int(like.sparkSession.conf.get(setting) or 1) for setting in PARTITION_SETTINGS)
         self._cuts, self._most_cuts = self._choose_cuts(like)
 
     def scan(self, rows: DataFrame, scan: Scan, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -109,8 +110,8 @@ class OrderedGroups:
     def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The sort keys at which each large group is cut, and the length of the longest such list.
 
-        The number of slices, and so the size of the sample and of everything that is broadcast, follows
-        `spark.sql.shuffle.partitions` and not the number of rows.
+        The number of slices, and so the size of the sample and of everything that is broadcast, follows the number of
+        shuffle partitions and not the number of rows.
         """
         total = rows.count()
         fewest_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))

@@ -1,4 +1,7 @@
-"""Exact summaries of a table's columns, each as a small table ready to be charted."""
+"""Exact summaries of a table's columns, each as a small table ready to be charted.
+
+What is broadcast here has one row per profiled column.
+"""
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, product

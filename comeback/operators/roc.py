@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import as_rows, named
-from comeback.operators.frames import join_per_group, with_bin_number
+from comeback.operators.frames import for_summarizing, join_per_group, with_bin_number
 from comeback.operators.ordered import OrderedGroups, Scan
 from comeback.operators.sketches import PERCENTILE_ACCURACY
 from comeback.session import checkpointed, staged
@@ -118,7 +118,7 @@ def bounded_roc_area(pairs: DataFrame, by: Sequence[str], bins: int = AREA_BINS)
     shares = [step / bins for step in range(1, bins)]
     percentiles = F.percentile_approx(F.when(F.col("label") == 1, score), shares, PERCENTILE_ACCURACY)
     scores = staged(pairs)
-    edges = checkpointed(scores.groupBy(*by).agg(F.array_distinct(percentiles).alias("edges")))
+    edges = checkpointed(for_summarizing(scores).groupBy(*by).agg(F.array_distinct(percentiles).alias("edges")))
     binned = with_bin_number(join_per_group(scores, edges, by, row_bytes=8 * bins), "bin", score, F.col("edges"), bins)
     on_edge = F.get("edges", F.col("bin") - 1).eqNullSafe(score)
     from_the_top = Window.partitionBy(*by).orderBy(F.desc("bin"), "on_edge")

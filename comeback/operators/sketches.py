@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import as_rows, stacked
 from comeback.functions.time import from_hour_number, order_hour_number
+from comeback.operators.frames import for_summarizing
 from comeback.operators.profiling import value_counts
 from comeback.operators.quantiles import ranked_values
 from comeback.rules import HORIZON_DAYS, VALIDATION_SHARE
@@ -27,7 +28,7 @@ def distinct_sketch(column: str) -> Column:
 def estimate_percentiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles and the exact number of values of each column, from one pass."""
     shares = [percent / 100 for percent in percents]
-    sketched = rows.agg(
+    sketched = for_summarizing(rows).agg(
         *[F.count(name).alias(f"{name}_count") for name in columns],
         *[F.percentile_approx(F.col(name).cast("double"), shares, PERCENTILE_ACCURACY).alias(name) for name in columns],
     )
@@ -118,7 +119,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 
     One pass keeps a bounded list of candidates per column; a second counts only those.
     """
-    candidates = rows.freqItems(list(columns), share / 2).first()
+    candidates = for_summarizing(rows).freqItems(list(columns), share / 2).first()
     listed = {
         name: F.when(F.col(name).isin(values), F.col(name).cast("string")) for name, values in zip(columns, candidates)
     }

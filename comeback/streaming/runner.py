@@ -1,9 +1,11 @@
 """Runs a stream over everything that has arrived, exactly once, and stops."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from comeback.operators.frames import literal_frame
 from comeback.session import cached
@@ -12,6 +14,8 @@ from comeback.sources.stored_table import StoredTable
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty static table with the stream's columns."""
@@ -51,16 +55,7 @@ def process_available(stream: DataFrame, folder: str, apply_batch: Callable[[Dat
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
     )
-    # Without a watermark the state only grows, so it belongs on disk unless the session has chosen a store itself.
-    conf = stream.sparkSession.conf
-    has_own_store = conf.get(STATE_STORE_SETTING, None) is not None
-    try:
-        if not has_own_store:
-            conf.set(STATE_STORE_SETTING, ROCKS_DB)
-        query = writer.start()
-    finally:
-        if not has_own_store:
-            conf.unset(STATE_STORE_SETTING)
+    query = _start_with_state_on_disk(writer, stream.sparkSession)
     try:
         query.awaitTermination()
     finally:
@@ -72,3 +67,15 @@ def maintain(aggregate: DataFrame, folder: str, key: list[str]) -> DataFrame:
     table = StoredTable(aggregate.sparkSession, f"{folder}/table", key)
     process_available(aggregate, folder, table.upsert)
     return table.read() if table.exists() else no_rows(aggregate)
+
+
+def _start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Without a watermark the state only grows, so it goes to RocksDB unless the session has chosen a store itself."""
+    with _starting:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            return writer.start()
+        spark.conf.set(STATE_STORE_SETTING, ROCKS_DB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)

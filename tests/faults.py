@@ -1,11 +1,13 @@
-"""Stops a job in the middle of a write, as a lost machine would."""
+"""Imitates lost machines: a job that stops in the middle of a write, and executors that vanish with their data."""
 
 import itertools
+import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from comeback.sources import files
 
@@ -33,3 +35,26 @@ def stop_at_write(number: int) -> Iterator[None]:
 
     with mock.patch.object(files, "marked_writer", writer):
         yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession, times: int = 3, every_seconds: float = 1.0) -> Iterator[None]:
+    """While the block runs, repeatedly discard all that an executor holds: cached partitions and shuffle output."""
+    finished, context = threading.Event(), spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def discard() -> None:
+        for _ in range(times):
+            if finished.wait(every_seconds):
+                return
+            for rdd_id in context.getPersistentRDDs().keySet().toArray():
+                environment.blockManager().master().removeRdd(rdd_id, False)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(discard)
+        try:
+            yield
+        finally:
+            finished.set()
+            losses.result()
