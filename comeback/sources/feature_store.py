@@ -1,4 +1,4 @@
-"""Keeps feature tables, so that each is built once for the same input and settings."""
+"""Keeps feature tables, so that each is built once for the same input, settings and library version."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,11 +6,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback import __version__
 from comeback.operators.features import feature_table
 from comeback.rules import START_DATE
 from comeback.session import work_folder
-from comeback.sources import files
-from comeback.sources.inputs import read_table, table_path
+from comeback.sources.inputs import read_with_fingerprint
 from comeback.sources.stored_table import StoredTable
 
 
@@ -24,8 +24,7 @@ class FeatureStore:
 
     @classmethod
     def for_order_log(cls, spark: SparkSession, data_dir: str, work_dir: str) -> Self:
-        log = read_table(spark, data_dir, "order_log")
-        return cls(f"{work_dir}/features", log, files.fingerprint(spark, table_path(data_dir, "order_log")))
+        return cls(f"{work_dir}/features", *read_with_fingerprint(spark, data_dir, "order_log"))
 
     def holds(self, count_failed_orders: bool = False, start_date: date = START_DATE) -> bool:
         return self._table(count_failed_orders, start_date).exists()
@@ -39,7 +38,7 @@ class FeatureStore:
 
     def _table(self, count_failed_orders: bool, start_date: date) -> StoredTable:
         mode = "with_failed" if count_failed_orders else "without_failed"
-        return StoredTable(self.log.sparkSession, f"{self.folder}/{mode}/{start_date}-{self.log_id}")
+        return StoredTable(self.log.sparkSession, f"{self.folder}/{mode}/{start_date}-{self.log_id}-v{__version__}")
 
 
 def training_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

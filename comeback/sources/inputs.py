@@ -30,11 +30,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def read_with_fingerprint(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str]:
+    """The table, and a text that changes when its files do.
+
+    The fingerprint is taken first, so that a file arriving in between cannot make older rows pass for current ones.
+    """
+    fingerprint = files.fingerprint(spark, table_path(data_dir, table))
+    return read_table(spark, data_dir, table), fingerprint
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table's files as a stream, in micro-batches of bounded size."""
     if not files.exists(spark, table_path(data_dir, table)):
         raise StorageError(f"Could not read the table {table}: {table_path(data_dir, table)} does not exist")
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    reader = (
+        spark.readStream.schema(TABLES[table])
+        .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+        # By default, Spark skips a new file whose timestamp is over a week older than the newest it has seen.
+        .option("maxFileAge", "36500d")
+    )
     # A plain path has to be a folder; written as a pattern, it may also be a single file.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))

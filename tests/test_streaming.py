@@ -1,5 +1,6 @@
 """Streams end with the same table as one batch, whatever the arrival order, batch size or stops."""
 
+import os
 import random
 from datetime import datetime
 
@@ -93,6 +94,16 @@ def test_a_lapse_appears_as_time_passes_and_a_late_order_cancels_it(spark, tmp_p
     assert lapses_after(order(4, "a", "2016-03-01", 0)) == []
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", order_feed=[delivered(order(1, "a", "2016-01-01"))])
+    stream_clean_orders(spark, data_dir, str(tmp_path / "work"))
+    known = set(tmp_path.glob("data/*/*"))
+    write_tables(tmp_path / "data", order_feed=[delivered(order(2, "b", "2016-01-01"))])
+    (restored,) = set(tmp_path.glob("data/*/*")) - known
+    os.utime(restored, (1e9, 1e9))
+    assert stream_clean_orders(spark, data_dir, str(tmp_path / "work")).count() == 2
+
+
 def test_a_negative_zero_is_a_copy_of_zero(spark, tmp_path):
     for order_id, amount in enumerate((0.0, -0.0)):
         write_tables(tmp_path, order_feed=[delivered(order(order_id, "a", "2016-01-01", amount_paid=amount))])
