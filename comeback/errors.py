@@ -15,3 +15,7 @@ class SettingsError(ComebackError, ValueError):
 
 class NoTrainingRowsError(ComebackError):
     """A model was asked for, but there are no orders to fit it to."""
+
+
+class ConvergenceError(ComebackError):
+    """An iterative fit used all its passes without reaching its optimum."""

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.errors import StorageError
+from comeback.sources import files
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -46,12 +47,32 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Staging:
+    """Owns a new folder of intermediate tables inside the shared one.
+
+    The folder is removed at the end of the `with` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = files.OwnFolder(spark, shared_folder(spark), "comeback-staged")
+
+    def __enter__(self) -> "Staging":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once. As Parquet they outlive any executor, and later passes read only their columns."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def staged(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, for a large result: as Parquet it is compact, and later passes read only their columns."""
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/comeback-staged-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Stage a table that a job's result still reads. It is removed when the application ends."""
+    return Staging(rows.sparkSession).stage(rows)
 
 
 @contextmanager
