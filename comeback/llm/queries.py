@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.llm import tables
+from comeback.llm.chat import audit_conversations, format_conversations
 from comeback.llm.decontamination import find_contamination
+from comeback.llm.extraction import extract_articles
 from comeback.llm.frames import with_ids
+from comeback.llm.line_dedup import drop_template_lines
 from comeback.llm.mixing import mix_sources, tempered_shares
+from comeback.llm.near_dedup import find_near_duplicates
 from comeback.llm.quality_classifier import fit_quality_model
 from comeback.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from comeback.llm.substring_dedup import remove_repeats
+from comeback.llm.token_counts import apply_edits, count_tokens
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +58,45 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, tempered_shares(docs))
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    cleaned = drop_template_lines(tables.read_texts(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped_lines", "text")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones in passages of 50 bytes or more, and a digest of the rest."""
+    cut = remove_repeats(tables.read_texts(spark, data_dir).select("doc_id", "text"))
+    spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return find_near_duplicates(tables.read_texts(spark, data_dir))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    return extract_articles(tables.read(spark, data_dir, "pages"))
+
+
+def chat_formatting(conversations: DataFrame) -> DataFrame:
+    """Format the conversations, and digest what can be read back from the ids and masks."""
+    return audit_conversations(format_conversations(conversations))
+
+
+def token_counts(docs: DataFrame) -> DataFrame:
+    """The tokens of each document before and after its `edits`, and how much had to be encoded again."""
+    counted = count_tokens(docs).withColumns({"n_chars": F.length("text").cast("long"), "before": F.col("n_tokens")})
+    return apply_edits(counted).select(
+        "doc_id",
+        F.coalesce("n_chars", F.lit(0)).alias("n_chars"),
+        F.col("before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_after_edits"),
+        "n_chars_reencoded",
+    )
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -1,7 +1,7 @@
 """Whole batches of texts as NumPy arrays, so that tasks split and hash words without a Python loop over them."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,9 +10,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 # Batches are worked through in chunks of about this size, which bounds temporary arrays and keeps them in cache.
 CHUNK_BYTES = 2**19
+SLICE_ROWS = 256
 
 # The odd multipliers of SplitMix64.
 GOLDEN, SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -111,6 +114,25 @@ def over_texts(function: Callable[[Texts], pa.Array], returns: str, text: Column
     return in_chunks(text.cast("string").cast("binary"))
 
 
+def over_rows(function: Callable[..., object], returns: str, *columns: Column) -> Column:
+    """A column of type `returns`, for work that must see each row as Python objects. Few are alive at a time."""
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    @F.arrow_udf(returns)
+    def in_slices(arguments: pa.Array) -> pa.Array:
+        slices = (arguments[start : start + SLICE_ROWS] for start in range(0, max(len(arguments), 1), SLICE_ROWS))
+        return pa.concat_arrays([pa.array([function(*row.values()) for row in part.to_pylist()], kind) for part in slices])
+
+    return in_slices(F.struct(*[value.alias(f"argument_{number}") for number, value in enumerate(columns)]))
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of a task's batches as dictionaries, converted a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield from batch[start : start + SLICE_ROWS].to_pylist()
+
+
 def eight_bytes_at(data: bytes) -> np.ndarray:
     """For every position, the eight bytes that start there as one little-endian number; zeros follow the end."""
     return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
