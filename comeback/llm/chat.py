@@ -127,7 +127,7 @@ class ChatTemplate:
             for turn in turns
             for segment in (self._header(turn["role"]), self._encode(turn["text"]), [self.reserved[END_OF_TURN]])
         ]
-        starts = np.cumulative_sum([len(segment) for segment in segments], include_initial=True)
+        starts = np.cumsum([0, *map(len, segments)])
         learned = 3 * np.flatnonzero([turn["role"] == LEARNED_ROLE for turn in turns]) + 1
         steps = np.zeros(starts[-1] + 1, np.int8)
         steps[starts[learned]] += 1
@@ -138,7 +138,9 @@ class ChatTemplate:
     def read(self, ids: list[int], mask: list[int]) -> dict:
         vocabulary, roles = self._encoding.n_vocab, {marker: role for role, marker in ROLE_MARKERS.items()}
         marks = [position for position, token in enumerate(ids) if token >= vocabulary]
-        pieces = [(CONTROLS[ids[at] - vocabulary], self._decode(ids[at + 1 : end])) for at, end in pairwise([*marks, None])]
+        pieces = [
+            (CONTROLS[ids[at] - vocabulary], self._decode(ids[at + 1 : end])) for at, end in pairwise([*marks, None])
+        ]
         turns = [
             {"role": roles.get(control) or unescape(pieces[number - 1][1]), "text": unescape(text)}
             for number, (control, text) in enumerate(pieces)

@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
     while not _only_stars(forest):
         above = forest.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("grandparent"))
         lifted = salted_join(forest, above, ["parent"], ["child"], "left")
-        forest = staging.stage(_stars_per_task(lifted.select("child", F.coalesce("grandparent", "parent").alias("parent"))))
+        parent = F.coalesce("grandparent", "parent").alias("parent")
+        forest = staging.stage(_stars_per_task(lifted.select("child", parent)))
     return forest
 
 

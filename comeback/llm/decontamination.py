@@ -154,7 +154,8 @@ def _scan_in_parts(docs: DataFrame, items: DataFrame, parts: int, window_words:
     with Staging(docs.sparkSession) as staging:
         further = None
         for part in range(1, parts):
-            found = staging.stage(with_fields(keyed, scan(part)).where(F.size("spans") > 0).select(*keys, "item_ids", "spans"))
+            hits = with_fields(keyed, scan(part)).where(F.size("spans") > 0)
+            found = staging.stage(hits.select(*keys, "item_ids", "spans"))
             further = found if further is None else further.union(found)
         further = staged(
             further.groupBy(*keys).agg(

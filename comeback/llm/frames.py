@@ -29,6 +29,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*map(column, others), fields)
 
 
+def boxed(rows: DataFrame) -> Column:
+    """All columns as the struct `row`, with which no working column can clash. `select("row.*")` unpacks it."""
+    return F.struct(*map(column, rows.columns)).alias("row")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -22,7 +22,8 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside body center dialog div footer form header main menu nav section td".split())
-OTHER_BLOCKS = "address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table th tr ul"
+OTHER_BLOCKS = """address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table
+    th tr ul"""
 BLOCKS = HEADINGS | CONTAINERS | frozenset(OTHER_BLOCKS.split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import computed_once
-from comeback.llm.frames import column, let, salted_join, with_group_values
+from comeback.llm.frames import boxed, let, salted_join, with_group_values
 from comeback.operators.frames import null_safe_join, probably_among
 from comeback.session import Staging, staged
 
@@ -53,11 +53,8 @@ def template_lines(
         matched = salted_join(lines.select(*origin, "form", "line"), templates, ["form"], origin, "left").select(
             *origin, F.coalesce("template", "line").alias("template")
         )
-        return staged(
-            with_group_values(
-                staging.stage(matched), ["template"], origin, recurs, n_documents=documents, first_doc_id=F.min("doc_id")
-            )
-        )
+        totals = {"n_documents": documents, "first_doc_id": F.min("doc_id")}
+        return staged(with_group_values(staging.stage(matched), ["template"], origin, recurs, **totals))
 
 
 def drop_template_lines(docs: DataFrame, keep_first: bool = False, **parsing: int) -> DataFrame:
@@ -75,8 +72,7 @@ def drop_template_lines(docs: DataFrame, keep_first: bool = False, **parsing: in
         found = found.where(F.col("doc_id").isNull() | (F.col("doc_id") != F.col("first_doc_id")))
     drops = found.groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("drops"))
 
-    docs = docs.drop("n_lines", "n_dropped_lines")
-    keyed = docs.select("doc_id", _text_key(), F.struct(*map(column, docs.columns)).alias("row"))
+    keyed = docs.select("doc_id", _text_key(), boxed(docs.drop("n_lines", "n_dropped_lines")))
     text, dropped = F.col("row.text"), F.col("drops")
 
     def remaining(lines: Column) -> Column:
@@ -84,10 +80,12 @@ def drop_template_lines(docs: DataFrame, keep_first: bool = False, **parsing: in
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     cleaned = F.when(dropped.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
-    return null_safe_join(keyed, drops, ["doc_id", "text_key"], "left").select(
-        *[(cleaned if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns],
-        F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped_lines"),
+    sizes = {"n_lines": F.array_size(F.split(text, "\n")), "n_dropped_lines": F.array_size(dropped)}
+    return (
+        null_safe_join(keyed, drops, ["doc_id", "text_key"], "left")
+        .withColumns({name: F.coalesce(size, F.lit(0)).cast("long") for name, size in sizes.items()})
+        .withColumn("row", F.col("row").withField("text", cleaned))
+        .select("row.*", *sizes)
     )
 
 

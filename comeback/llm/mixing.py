@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import named
-from comeback.llm.frames import column, let, shuffle_partitions
+from comeback.llm.frames import boxed, column, let, shuffle_partitions
 from comeback.session import checkpointed
 
 BLOCK_DOCUMENTS = 8
@@ -61,7 +61,7 @@ def mix_sources(
     sources = _sources(docs, shares)
     period, documents = (total or 0 for total in sources.agg(F.sum("share"), F.sum("documents")).first())
     if period > MAX_PERIOD:
-        raise ValueError(f"The shares add up to {period}; use coarser ones, or fewer sources, for at most {MAX_PERIOD}.")
+        raise ValueError(f"The shares add up to {period}, over {MAX_PERIOD}; use coarser ones, or fewer sources.")
     period = max(period, 1)
     if blocks is None:
         blocks = -(-documents // block_documents)
@@ -83,12 +83,13 @@ def mix_sources(
         "deadline": _deadline(block, share, period),
     }
     ranked = _ranked_within_source(docs.drop(*placement), seed)
+    appearances = F.when(rank < F.col("quota"), F.sequence(rank, F.col("quota") - 1, size))
     placed = (
         ranked.join(F.broadcast(plan), "key", "left")
-        .withColumn("number", F.explode_outer(F.when(rank < F.col("quota"), F.sequence(rank, F.col("quota") - 1, size))))
+        .withColumn("number", F.explode_outer(appearances))
         .withColumn("block", _quotient(number, F.lit(block_documents)))
     )
-    return placed.select("row.*", *named(placement))
+    return placed.select("row", *named(placement)).select("row.*", *placement)
 
 
 def _key() -> Column:
@@ -113,7 +114,7 @@ def _ranked_within_source(docs: DataFrame, seed: int) -> DataFrame:
         F.shiftright(lot, 64 - slice_bits).alias("slice"),
         lot.alias("lot"),
         F.xxhash64(*hashable).alias("tie_break"),
-        F.struct(*map(column, docs.columns)).alias("row"),
+        boxed(docs),
     )
     earlier = F.sum("count").over(Window.partitionBy("key").orderBy("slice")) - F.col("count")
     offsets = sliced.groupBy("key", "slice").count().select("key", "slice", earlier.alias("earlier"))

@@ -199,6 +199,5 @@ def _descend_on_shard(
                 weights[features] += shards * (dual - duals[example]) * values
                 duals[example] = dual
     change = (weights - start) / shards
-    return pa.table(
-        {"shard": pa.array([number], pa.int32()), "loss": [loss], "duals": [duals.tobytes()], "change": [change.tobytes()]}
-    )
+    step = {"shard": np.int32(number), "loss": float(loss), "duals": duals.tobytes(), "change": change.tobytes()}
+    return pa.Table.from_pylist([step])

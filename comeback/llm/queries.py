@@ -20,7 +20,7 @@ from comeback.llm.token_counts import apply_edits, count_tokens
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A third is held out of training, so that the scores can be judged."""
     docs = tables.read_texts(spark, data_dir)
-    labels = tables.read(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    labels = tables.read(spark, data_dir, "labels").where(~_held_out()).selectExpr("doc_id", "quality AS label")
     scored = fit_quality_model(docs, labels).score(docs)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 

@@ -84,7 +84,8 @@ def merge_runs(rows: np.ndarray, lcps: np.ndarray, bounds: np.ndarray) -> tuple[
         known = run_lcps[winners]
         for level in range(1, leaves.bit_length()):
             node = trees + (path >> level)
-            winners, known, losers[node], loser_lcps[node] = referee.play(winners, known, losers[node], loser_lcps[node])
+            outcome = referee.play(winners, known, losers[node], loser_lcps[node])
+            winners, known, losers[node], loser_lcps[node] = outcome
 
     seams = firsts[(firsts > 0) & (firsts < count)]
     merged_lcps[seams], _ = referee.compare(order[seams - 1], order[seams], np.zeros_like(seams))
@@ -128,7 +129,7 @@ def _from_column(firsts: np.ndarray, width: int) -> np.ndarray:
 
 
 def _key_ranges(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where each range starts in each run, and where the last ends. Row numbers break ties, so equal keys can be cut."""
+    """Where each range starts in each run, and where the last ends. Row numbers break ties between equal keys."""
     keys = as_keys(rows)
     sample = np.random.default_rng(0).choice(len(keys), min(len(keys), TREES * SAMPLES_PER_TREE), replace=False)
     sample.sort()

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.frames import column, let, with_fields
+from comeback.llm.frames import boxed, let, with_fields
 from comeback.llm.sorted_runs import as_keys, merge_runs
 from comeback.llm.suffixes import AFTER, BEFORE, DOC_ID, Suffixes, Windows, has_earlier_twin
 from comeback.llm.texts import Texts, merged_ranges, starts_run
@@ -59,10 +59,8 @@ def remove_repeats(
     spans = staged(_repeated_spans(texts, Windows(window_bytes), run_suffixes, max_fan))
 
     per_text = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
-    keyed = docs.select(doc_id.bitwiseXOR(tag).alias("key"), F.struct(*map(column, docs.columns)).alias("row"))
-    joined = keyed.join(per_text, "key", "left")
-    rest = [F.col("row")[name].alias(name) for name in docs.drop("spans").columns]
-    with_spans = joined.select(*rest, _joined(F.coalesce("found", F.array())).alias("spans"))
+    joined = docs.select(doc_id.bitwiseXOR(tag).alias("key"), boxed(docs.drop("spans"))).join(per_text, "key", "left")
+    with_spans = joined.withColumn("spans", _joined(F.coalesce("found", F.array()))).select("row.*", "spans")
     return with_fields(with_spans, let(data, lambda text: let(F.col("spans"), partial(_cut, text))))
 
 
@@ -140,7 +138,7 @@ class MergeSort:
 
         waiting = []
         for batch in filter(len, batches):
-            origins = np.column_stack([batch["doc_id"], batch["tag"], batch["position"], np.zeros(len(batch), np.int64)])
+            origins = np.column_stack([batch["doc_id"], batch["tag"], batch["position"], np.zeros(len(batch), int)])
             for texts in Texts.chunks(batch["data"]):
                 waiting.append(self._relieved(self.windows.anchored(texts, origins[: len(texts)])))
                 origins = origins[len(texts) :]
@@ -199,7 +197,7 @@ def _compact(spans: np.ndarray) -> np.ndarray:
 
 
 def _joined(spans: Column) -> Column:
-    """Join the spans that overlap or touch. With starts and ends sorted apart, a gap is an end before the next start."""
+    """Join spans that overlap or touch. With starts and ends sorted apart, a gap is an end before the next start."""
 
     def join(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True)))

@@ -121,7 +121,8 @@ def over_rows(function: Callable[..., object], returns: str, *columns: Column) -
     @F.arrow_udf(returns)
     def in_slices(arguments: pa.Array) -> pa.Array:
         slices = (arguments[start : start + SLICE_ROWS] for start in range(0, max(len(arguments), 1), SLICE_ROWS))
-        return pa.concat_arrays([pa.array([function(*row.values()) for row in part.to_pylist()], kind) for part in slices])
+        results = ([function(*row.values()) for row in part.to_pylist()] for part in slices)
+        return pa.concat_arrays([pa.array(values, kind) for values in results])
 
     return in_slices(F.struct(*[value.alias(f"argument_{number}") for number, value in enumerate(columns)]))
 

@@ -24,7 +24,7 @@ def load_encoding(ranks_path: str | None = None) -> tiktoken.Encoding:
     """Read `ranks_path`, or else the default file in the folder TOKENIZER_DIR. Executors need not see the file."""
     if ranks_path is None:
         if "TOKENIZER_DIR" not in os.environ:
-            raise SettingsError(f"Name a file of token ranks, or set TOKENIZER_DIR to a folder with {DEFAULT_RANKS_FILE}.")
+            raise SettingsError(f"Name a file of ranks, or set TOKENIZER_DIR to a folder with {DEFAULT_RANKS_FILE}.")
         ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE)
     entries = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
