@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comeback.llm import tables
 from comeback.llm.decontamination import find_contamination
-from comeback.llm.frames import column, without_ids
+from comeback.llm.frames import boxed, column, without_ids
 from comeback.llm.line_dedup import drop_template_lines
 from comeback.llm.mixing import mix_sources, tempered_shares
 from comeback.llm.near_dedup import find_near_duplicates
@@ -28,12 +28,12 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The first document with a template keeps it. Otherwise a text with many near copies would vanish altogether.
     """
-    cleaned = drop_template_lines(_boxed(docs, without="text"), keep_first=True)
-    is_whole = F.col("n_dropped_lines") == 0
-    values = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in values:
-        values["n_chars"] = F.when(is_whole, values["n_chars"]).otherwise(F.length("text"))
-    return cleaned.where(is_whole | F.col("text").rlike(r"\S")).select(*[values[name].alias(name) for name in values])
+    cleaned = drop_template_lines(docs.select("doc_id", "text", boxed(docs.drop("text"))), keep_first=True)
+    is_whole, row = F.col("n_dropped_lines") == 0, F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text")))
+    remaining = cleaned.where(is_whole | F.col("text").rlike(r"\S")).select(row.alias("row"))
+    return remaining.select("row.*").select(*map(column, docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return staged(mix(spark, docs, sf_dir))
 
 
-def _boxed(docs: DataFrame, without: str | None = None) -> DataFrame:
+def _boxed(docs: DataFrame) -> DataFrame:
     """doc_id and text, with the row beside them as one value that no operator's new columns can clash with."""
-    row = F.struct(*[column(name) for name in docs.columns if name != without])
-    return docs.select("doc_id", "text", row.alias("row"))
+    return docs.select("doc_id", "text", boxed(docs))
