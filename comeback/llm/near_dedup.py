@@ -5,13 +5,14 @@ Pairs are never listed, since a group of copies may hold a third of the corpus.
 1. Documents with equal sets are linked at once, and one of them stands for the rest.
 2. Each document is compared with the smallest ids in its buckets. This joins most of any group at linear cost.
 3. A bucket whose members are still in different components is compared exhaustively, except inside its largest
-   component. It is cut into tiles of bounded size, and a tile returns only the links that join components.
+   component. It is cut into tiles of bounded size, which are sifted on sketches alone. Only documents that are left
+   in some pair have their text sent, and a tile returns only the links that join components.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby
+from itertools import batched, compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from comeback.llm import sketches
 from comeback.llm.components import EDGES, connected_components
@@ -32,7 +34,10 @@ MIN_SIMILARITY_PERCENT = 75
 # A tile is two blocks. A document weighs its shingles plus a constant, so a block has at most about 2,000 documents.
 BLOCK_WEIGHT = 500_000
 DOCUMENT_WEIGHT = 250
-LINKS_PER_BATCH = 10_000
+ROWS_PER_BATCH = 10_000
+
+TILE = ("group", "low", "high")
+TILE_ROW = (*TILE, "block", "doc_id", "component")
 
 
 def find_near_duplicates(
@@ -51,7 +56,7 @@ def find_near_duplicates(
     A null or blank text has an empty set and is linked with nothing. So is a row without doc_id, which is kept and has
     no component. Rows that share a doc_id share its component. An empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     similarity = min_similarity_percent / 100
     linker = TileLinker(
         shingle_words,
@@ -67,15 +72,17 @@ def find_near_duplicates(
         sketch = over_texts(linker.sketch, "bands binary, sketch binary", F.col("text"))
         payloads = staging.stage(with_fields(with_ids(texts, members.select("doc_id").distinct()).distinct(), sketch))
 
-        def links_within(groups: DataFrame, are_buckets: bool) -> DataFrame:
-            tile = ["group", "low", "high"]
-            loaded = _tiles(groups, block_weight).join(payloads.withColumn("text", F.col("text").cast("binary")), "doc_id")
-            link = partial(linker.link_tiles, are_buckets=are_buckets)
-            return loaded.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(link, EDGES)
+        def per_tile(tiles: DataFrame, load: DataFrame, work: Callable, returns: str | StructType) -> DataFrame:
+            loaded = tiles.join(load, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
+            return loaded.mapInArrow(partial(_over_tiles, work), returns)
+
+        stars = _tiles(_stars(members, linker.min_shared_bands), block_weight)
+        star_links = per_tile(stars, payloads, partial(linker.links, is_bucket=False), EDGES)
+        forest = connected_components(_links_of_equal_sets(linkable).union(star_links), staging)
 
-        first_links = _links_of_equal_sets(linkable).union(links_within(_stars(members, linker.min_shared_bands), False))
-        forest = connected_components(first_links, staging)
-        further_links = staging.stage(links_within(staging.stage(_unsettled_buckets(members, forest)), True))
+        tiles = _tiles(staging.stage(_unsettled_buckets(members, forest)), block_weight)
+        sifted = per_tile(tiles, payloads.drop("text"), linker.sift, tiles.schema.toNullable())
+        further_links = staging.stage(per_tile(sifted, payloads, partial(linker.links, is_bucket=True), EDGES))
         if further_links.count():
             forest = connected_components(forest.union(further_links), staging)
 
@@ -86,7 +93,8 @@ def find_near_duplicates(
 
 def _links_of_equal_sets(described: DataFrame) -> DataFrame:
     sets = described.select(F.col("doc_id").alias("child"), "set_key")
-    copies = with_group_values(sets, ["set_key"], ["child"], F.col("size") > 1, size=F.count("*"), parent=F.min("child"))
+    is_shared = F.col("size") > 1
+    copies = with_group_values(sets, ["set_key"], ["child"], is_shared, size=F.count("*"), parent=F.min("child"))
     return copies.select("child", "parent")
 
 
@@ -148,10 +156,15 @@ def _tiles(groups: DataFrame, block_weight: int) -> DataFrame:
         .withColumn("block", F.when(is_probe, F.pmod(lot, probes)).otherwise(probes + F.pmod(lot, others)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_probe, probes + others).otherwise(probes) - 1)))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-        .select("group", "low", "high", "block", "doc_id", "component")
+        .select(*TILE_ROW)
     )
 
 
+def _over_tiles(work: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    results = (result for _, rows in groupby(rows_of(batches), itemgetter(*TILE)) for result in work(list(rows)))
+    return map(pa.RecordBatch.from_pylist, batched(results, ROWS_PER_BATCH))
+
+
 @dataclass(frozen=True)
 class TileLinker:
     """The work inside tasks: sketching texts, and finding the links in a tile."""
@@ -172,33 +185,38 @@ class TileLinker:
     def sketch(self, texts: Texts) -> pa.StructArray:
         samples = sketches.minhash_samples(sketches.shingle_sets(texts, self.shingle_words))
         return structs(
-            bands=pa.array(map(np.ndarray.tobytes, sketches.band_keys(samples)), pa.binary()),
+            bands=pa.array(map(np.ndarray.tobytes, sketches.band_keys(samples).astype(np.uint32)), pa.binary()),
             sketch=pa.array(map(np.ndarray.tobytes, sketches.odd_sketches(samples)), pa.binary()),
         )
 
-    def link_tiles(self, batches: Iterator[pa.RecordBatch], are_buckets: bool) -> Iterator[pa.RecordBatch]:
-        links = []
-        for (group, low, high), rows in groupby(rows_of(batches), itemgetter("group", "low", "high")):
-            links += self._links(list(rows), low, high, group if are_buckets else None)
-            if len(links) >= LINKS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(links)
-                links = []
-        if links:
-            yield pa.RecordBatch.from_pylist(links)
-
-    def _links(self, rows: list[dict], low: int, high: int, bucket: int | None) -> Iterator[dict]:
-        """Links between the blocks `low` and `high`. Of all the buckets that a pair shares, the first checks it."""
-        if len(rows) < 2:
-            return
-        blocks, components = (np.array([row[name] for row in rows]) for name in ("block", "component"))
-        bands = np.frombuffer(b"".join(row["bands"] for row in rows), np.int64).reshape(len(rows), -1)
-        parities = np.frombuffer(b"".join(row["sketch"] for row in rows), np.uint64).reshape(len(rows), -1)
+    def sift(self, rows: list[dict]) -> list[dict]:
+        """The rows of a bucket's tile that are in some pair which the sketches let through."""
+        is_needed = np.zeros(len(rows), bool)
+        for one, others in self._candidates(rows, np.array([row["component"] for row in rows]), is_bucket=True):
+            is_needed[one] = is_needed[others] = True
+        return [{name: row[name] for name in TILE_ROW} for row in compress(rows, is_needed)]
+
+    def links(self, rows: list[dict], is_bucket: bool) -> Iterator[dict]:
+        """The confirmed links of a tile that join two of its components."""
 
         @cache
         def set_of(number: int) -> np.ndarray:
             text = rows[number]["text"]
             return sketches.shingle_sets(Texts(text, np.array([0, len(text)])), self.shingle_words)[0]
 
+        components = np.array([row["component"] for row in rows])
+        for one, others in self._candidates(rows, components, is_bucket):
+            for other in others:
+                if components[other] != components[one] and self._are_similar(set_of(one), set_of(other)):
+                    components[components == components[other]] = components[one]
+                    yield {"child": rows[other]["doc_id"], "parent": rows[one]["doc_id"]}
+
+    def _candidates(self, rows: list[dict], components: np.ndarray, is_bucket: bool) -> Iterator[tuple]:
+        """Each row of the low block with its candidates in the high one. A pair belongs to its first shared bucket."""
+        group, low, high = itemgetter(*TILE)(rows[0])
+        blocks = np.array([row["block"] for row in rows])
+        bands = np.frombuffer(b"".join(row["bands"] for row in rows), np.uint32).reshape(len(rows), -1)
+        parities = np.frombuffer(b"".join(row["sketch"] for row in rows), np.uint64).reshape(len(rows), -1)
         partners = np.flatnonzero(blocks == high)
         for one in np.flatnonzero(blocks == low):
             others = partners[partners > one] if low == high else partners
@@ -206,12 +224,10 @@ class TileLinker:
             others = others[sketches.differing_bits(parities[one], parities[others]) <= self.max_differing_bits]
             shared = bands[others] == bands[one]
             is_candidate = shared.sum(axis=1) >= self.min_shared_bands
-            if bucket is not None:
-                is_candidate &= bands[one, shared.argmax(axis=1)] == bucket
-            for other in others[is_candidate]:
-                if components[other] != components[one] and self._are_similar(set_of(one), set_of(other)):
-                    components[components == components[other]] = components[one]
-                    yield {"child": rows[other]["doc_id"], "parent": rows[one]["doc_id"]}
+            if is_bucket:
+                is_candidate &= bands[one, shared.argmax(axis=1)] == group % 2**32
+            if is_candidate.any():
+                yield one, others[is_candidate]
 
     def _are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         common = len(np.intersect1d(one, other, assume_unique=True))
