@@ -82,6 +82,10 @@ class Evidence:
     def own_prose(self) -> float:
         return 0.0 if self.block.element.block.tag in HEADINGS else self.prose * self.novelty
 
+    @property
+    def is_own_heading(self) -> bool:
+        return self.block.element.block.tag in HEADINGS and not self.is_repeated
+
 
 def extract_host(pages: list[Page], repeat_tokens: int) -> list[tuple[str, int]]:
     """For each page, its article and the number of repeated blocks that were left out of it."""
@@ -157,7 +161,8 @@ def _article(page: Page, evidence: list[Evidence]) -> list[Evidence]:
     if most of the element is repeated, for then the article itself has been copied.
     """
     root = _article_element(page, evidence)
-    inside = [each for each in evidence[root.first : root.end] if not each.is_furniture]
+    follows_title = root.first > 0 and evidence[root.first - 1].is_own_heading
+    inside = [each for each in evidence[root.first - follows_title : root.end] if not each.is_furniture]
     half = sum(each.prose for each in inside) / 2
     is_copied = sum(each.prose for each in inside if each.is_repeated) > half
     is_copied_everywhere = sum(each.prose for each in inside if each.is_template) > half
@@ -191,13 +196,20 @@ def _article_element(page: Page, evidence: list[Evidence]) -> Element:
     def holds_article(element: Element) -> bool:
         return own_prose(element) >= ARTICLE_SHARE * before[-1]
 
-    if declared := [element for element in page.elements if element.is_article and holds_article(element)]:
-        return max(declared, key=own_prose)
+    titles = {
+        number: each
+        for number, each in enumerate(evidence)
+        if each.block.element.block.tag == "h1" and each.prose and not each.is_template
+    }
+    title = max(titles, key=lambda number: titles[number].novelty, default=-1)
+
+    declared = [element for element in page.elements if element.is_article]
+    titled = [element for element in declared if element.first <= title < element.end]
+    if candidates := titled or list(filter(holds_article, declared)):
+        return max(candidates, key=own_prose)
 
-    titles = [each for each in evidence if each.block.element.block.tag == "h1" and each.prose and not each.is_template]
     if titles:
-        title = max(titles, key=lambda each: each.novelty)
-        around = next(filter(holds_article, title.block.element.containers()))
+        around = next(filter(holds_article, titles[title].block.element.containers()))
         if around.tag not in ("", "body"):
             return around
 

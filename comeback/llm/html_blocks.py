@@ -16,6 +16,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Classes such as "has-sidebar" and "category-social" say what an element holds or is about, not what it is.
+DESCRIBING_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
@@ -25,6 +27,7 @@ CONTAINERS = frozenset("article aside body center dialog div footer form header
 OTHER_BLOCKS = """address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table
     th tr ul"""
 BLOCKS = HEADINGS | CONTAINERS | frozenset(OTHER_BLOCKS.split())
+WRAPPERS = frozenset("article div form section table td".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form iframe menu nav select svg".split())
@@ -108,7 +111,8 @@ class Page:
             if element.is_furniture and element.first < element.end and not marked[element.first]:
                 inside = self.blocks[element.first : element.end]
                 has_title = any(block.element.block.tag == "h1" for block in inside)
-                if not (has_title and element.tag in ("div", "form") and 2 * sum(len(b.text) for b in inside) > total):
+                has_most = 2 * sum(len(block.text) for block in inside) > total
+                if not (has_title and has_most and element.tag in WRAPPERS):
                     marked[element.first : element.end] = [True] * len(inside)
         return marked
 
@@ -176,7 +180,7 @@ def _describe(tag: str, attribute_text: str, parent: Element) -> Element:
         element.is_furniture |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
         if tag in BLOCKS:
             classes = attributes.get("class", "").split()
-            names = " ".join([*classes, attributes.get("id", ""), attributes.get("role", "")])
+            names = DESCRIBING_CLASS.sub("", " ".join([*classes, attributes.get("id", ""), attributes.get("role", "")]))
             words = {word.lower() for word in NAME_PART.findall(names)} if tag not in HEADINGS else set()
             element.label = ".".join([tag, *classes])
             element.in_content |= not words.isdisjoint(CONTENT_NAMES)

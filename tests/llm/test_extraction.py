@@ -33,6 +33,9 @@ LAYOUTS = {
         <div class="d"><div><p>{comment}</p></div></div></div>""",
     "table": """<table><tr><td>{notice} {advert} {notice} {advert}
         <td><h2>{title}</h2>{first}{rest}<td>{comment}</table>""",
+    "unnamed comments": """<article class="tag-social"><h1>{title}</h1>{first}{rest}</article>
+        <article><p>{comment} {comment}<p>{comment} {comment}</article>""",
+    "title apart": "<div><p>{notice}</div><div><h2>{title}</h2><div>{first}{rest}</div></div>",
     "flat": "<p>{notice}</p><h1>{title}</h1>{first}{rest}<p>{advert}</p>",
 }
 
