@@ -5,6 +5,7 @@ trusted documents and one for the whole corpus (Xie et al., 2023). A text's scor
 the two, per n-gram. Everything here is a built-in Spark function, and no text is shuffled.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,10 +25,12 @@ MIN_WORDS = 10
 REPEAT_WINDOW_WORDS = 5
 MAX_REPEAT_PERCENT = 20
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
-# For n-grams, a run of ASCII punctuation is a token of its own.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+# For n-grams, a run of ASCII punctuation is a token of its own. The characters are listed one by one, because Java
+# then tests them with one lookup, and not range by range.
+PUNCTUATION = "".join(f"\\{mark}" for mark in string.punctuation)
+TOKEN = f"[^{string.whitespace}{PUNCTUATION}]+|[{PUNCTUATION}]+"
 
 
 def fit_log_ratios(
@@ -66,7 +69,7 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[int], min_log_rati
     so repeated rows get equal results, and an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD.removesuffix("+")))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def measures(words: Column) -> Column:
         counts = {
@@ -126,22 +129,36 @@ def _repeated_words(words: Column) -> Column:
         firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
         return F.transform(firsts, lambda first, at: F.xxhash64(first, *[hashes[at + k] for k in range(1, width)]))
 
-    def starts_of_repeats(ranked: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (F.get(ranked, at - 1).window == entry.window) | (F.get(ranked, at + 1).window == entry.window)
-
-        return F.sort_array(F.filter(ranked, has_twin).start)
-
     def covered(starts: Column) -> Column:
         return _sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))))
 
     def count(all_windows: Column) -> Column:
-        numbered = F.transform(all_windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        repeats = let(let(F.sort_array(numbered), starts_of_repeats), covered)
+        position_bits = F.pow(2, F.length(F.bin(F.size(all_windows)))).cast("long") - 1
+        repeats = let(let(position_bits, lambda mask: _starts_of_repeats(all_windows, mask)), covered)
         return F.when(F.size(F.array_distinct(all_windows)) < F.size(all_windows), repeats).otherwise(0)
 
     return let(let(F.transform(words, lambda word: F.xxhash64(word)), windows), count)
 
 
+def _starts_of_repeats(windows: Column, position_bits: Column) -> Column:
+    """The sorted positions of the windows that have a twin, some of them twice.
+
+    Plain numbers sort many times faster than structs, so each position takes the place of its hash's lowest bits.
+    """
+
+    def with_position(window: Column, position: Column) -> Column:
+        return F.coalesce(window.bitwiseOR(position_bits) - position_bits + position, F.lit(0))
+
+    def twins(ranked: Column) -> Column:
+        def start(rank: Column) -> Column:
+            return ranked[rank].bitwiseAND(position_bits)
+
+        ranks = F.sequence(F.lit(1), F.size(ranked) - 1)
+        repeats = F.filter(ranks, lambda rank: windows[start(rank - 1)] == windows[start(rank)])
+        return F.sort_array(F.flatten(F.transform(repeats, lambda rank: F.array(start(rank - 1), start(rank)))))
+
+    return let(F.sort_array(F.transform(windows, with_position)), twins)
+
+
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
