@@ -6,11 +6,16 @@ with those that came before. Here a token's frequency at its position in the lea
 on no order, and a leaf of any size is only ever aggregated, never gathered.
 """
 
+import re
+from itertools import pairwise
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.columns import computed_once
 from comeback.llm.frames import boxed, let, salted_join, with_group_values
+from comeback.llm.texts import Texts, over_texts
 from comeback.operators.frames import null_safe_join, probably_among
 from comeback.session import Staging, staged
 
@@ -19,7 +24,7 @@ LEADING_TOKENS = 2
 MIN_CONSTANT_PERCENT = 70
 
 WILDCARD = "<*>"
-TOKEN = r"[^\x20\x09-\x0D]+"
+TOKEN = r"\S+"
 # Numbers, dates, addresses and links are variable wherever they stand.
 ALWAYS_VARIABLE = r"[0-9@]|://"
 
@@ -39,14 +44,10 @@ def template_lines(
     recurs, documents = F.col("n_documents") >= min_documents, F.count_distinct("text_key")
     with Staging(docs.sparkSession) as staging:
         # A template cannot be commoner than its leaf, so most lines need go no further than this count.
-        parsed = _parse(docs, leading_tokens)
-        leaves = parsed.groupBy("leaf").agg(documents.alias("n_documents")).where(recurs).select("leaf")
-        lines = staging.stage(
-            probably_among(parsed, staging.stage(leaves))
-            .withColumn("masked", F.array_join(_masked(F.col("tokens")), " "))
-            .withColumns({"line": F.array_join("tokens", " "), "form": F.unhex(F.md5("masked"))})
-            .drop("tokens")
-        )
+        parsed = docs.select("doc_id", _text_key(), "text", _leaf_of_each_line(leading_tokens).alias("leaves"))
+        visits = parsed.select("text_key", F.explode_outer("leaves").alias("leaf")).dropna()
+        leaves = visits.groupBy("leaf").agg(documents.alias("n_documents")).where(recurs).select("leaf")
+        lines = staging.stage(_lines_in(parsed, staging.stage(leaves)))
         forms = lines.groupBy("leaf", "form", "masked").agg(documents.alias("weight"))
         templates = _generalise(forms, min_documents, min_constant_percent)
         origin = ["doc_id", "text_key", "line_no"]
@@ -93,21 +94,33 @@ def _text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
-def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike(ALWAYS_VARIABLE), WILDCARD).otherwise(token))
+def _leaf_of_each_line(leading_tokens: int) -> Column:
+    """For each line of `text`, a hash of its path through the tree; null if it has no token."""
+    is_variable, wildcard = re.compile(ALWAYS_VARIABLE.encode()).search, WILDCARD.encode()
 
+    def leaf(line: bytes) -> int | None:
+        tokens = line.split()
+        path = [wildcard if is_variable(token) else token for token in tokens[:leading_tokens]]
+        return xxhash.xxh3_64_intdigest(b" ".join(path), seed=len(tokens)) >> 1 if tokens else None
 
-def _parse(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """Each line with its tokens and its leaf: a hash of its path through the tree."""
-    lines = docs.select("doc_id", _text_key(), "text").select(
-        "doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    tokens = F.col("tokens")
+    def leaves(texts: Texts) -> pa.Array:
+        per_text = [list(map(leaf, texts.data[start:end].split(b"\n"))) for start, end in pairwise(texts.offsets)]
+        return pa.array(per_text, pa.list_(pa.int64()))
+
+    return over_texts(leaves, "array<long>", F.col("text"))
+
+
+def _lines_in(parsed: DataFrame, leaves: DataFrame) -> DataFrame:
+    """At least the lines in these leaves: with single spaces, `masked`, and with the hash of that as their `form`."""
+    entries = F.posexplode_outer(F.arrays_zip(F.split("text", "\n").alias("line"), F.col("leaves").alias("leaf")))
+    lines = parsed.select("doc_id", "text_key", entries).selectExpr("doc_id", "text_key", "pos AS line_no", "col.*")
+    line = F.col("line")
+    masked = F.transform(F.split(line, " "), lambda word: F.when(word.rlike(ALWAYS_VARIABLE), WILDCARD).otherwise(word))
     return (
-        lines.withColumn("tokens", computed_once(F.regexp_extract_all("line", F.lit(TOKEN), 0)))
-        .where(F.size(tokens) > 0)
-        .withColumn("leaf", computed_once(F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, leading_tokens)))))
-        .drop("line")
+        probably_among(lines.where(F.col("leaf").isNotNull()), leaves)
+        .withColumn("line", F.array_join(F.regexp_extract_all(line, F.lit(TOKEN), 0), " "))
+        .withColumn("masked", F.when(line.rlike(ALWAYS_VARIABLE), F.array_join(masked, " ")).otherwise(line))
+        .withColumn("form", F.unhex(F.md5("masked")))
     )
 
 
