@@ -97,7 +97,8 @@ class Referee:
 
     def __init__(self, rows: np.ndarray):
         self._width = rows.shape[1]
-        self._bytes = np.concatenate([rows.ravel(), np.zeros(self._width + 1, np.uint8)])
+        self._bytes = np.concatenate([rows.ravel(), np.zeros(self._width + 8, np.uint8)])
+        self._eights = np.ndarray(rows.size + 1, "<u8", self._bytes, strides=(1,))
         self._tails = sliding_window_view(self._bytes, self._width + 1)
 
     def play(self, one: np.ndarray, one_lcp: np.ndarray, other: np.ndarray, other_lcp: np.ndarray) -> tuple:
@@ -116,9 +117,13 @@ class Referee:
     def compare(self, one: np.ndarray, other: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The LCP of each pair, and whether the first is not the greater, reading no byte before `known`."""
         one_at, other_at = one * self._width + known, other * self._width + known
-        differs = self._tails[one_at] != self._tails[other_at]
-        differs[:, -1] = True
-        further = differs.argmax(axis=1)
+        # Most pairs differ within eight bytes, and the trailing zeros of their XOR tell where.
+        difference = self._eights[one_at] ^ self._eights[other_at]
+        further = (np.bitwise_count((difference - 1) & ~difference) >> 3).astype(np.int64)
+        if len(alike := np.flatnonzero(further == 8)):
+            differs = self._tails[one_at[alike]] != self._tails[other_at[alike]]
+            differs[:, -1] = True
+            further[alike] = differs.argmax(axis=1)
         are_equal = known + further >= self._width
         is_less = self._bytes[one_at + further] < self._bytes[other_at + further]
         return np.minimum(known + further, self._width), are_equal | is_less

@@ -21,7 +21,7 @@ from comeback.llm.frames import boxed, let, with_fields
 from comeback.llm.sorted_runs import as_keys, merge_runs
 from comeback.llm.suffixes import AFTER, BEFORE, DOC_ID, Suffixes, Windows, has_earlier_twin
 from comeback.llm.texts import Texts, merged_ranges, starts_run
-from comeback.session import staged
+from comeback.session import Staging, session_setting, staged
 
 WINDOW_BYTES = 50
 
@@ -33,6 +33,8 @@ SLICE_BYTES = 2**17
 # The share of the slices from which the sizes of the buckets are foreseen.
 SAMPLED_SHARE = 1 / 32
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 RUNS = "prefix long, stripe long, run binary, spans binary"
 SPANS = "key long, start long, end long"
 
@@ -56,7 +58,9 @@ def remove_repeats(
     ids_repeat = docs.groupBy("doc_id").count().where(F.col("count") > 1).count() > 0
     tag = F.xxhash64(data) if ids_repeat else F.lit(0).cast("long")
     texts = docs.select(doc_id, tag.alias("tag"), data.alias("data")).where(F.col("doc_id").isNotNull())
-    spans = staged(_repeated_spans(texts, Windows(window_bytes), run_suffixes, max_fan))
+    # The exchanged runs are the bulk of the disk in use, and must go before the texts are shuffled to their spans.
+    with session_setting(docs.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        spans = staged(_repeated_spans(texts, Windows(window_bytes), run_suffixes, max_fan))
 
     per_text = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
     joined = docs.select(doc_id.bitwiseXOR(tag).alias("key"), boxed(docs.drop("spans"))).join(per_text, "key", "left")
@@ -67,9 +71,6 @@ def remove_repeats(
 def _repeated_spans(texts: DataFrame, windows: Windows, run_suffixes: int, max_fan: int) -> DataFrame:
     """Spans of repeated windows, which may overlap, by the XOR of doc_id and tag."""
     size = F.length("data")
-    suffixes = (texts.agg(F.sum(size)).first()[0] or 0) / windows.bytes_per_suffix
-    sort = MergeSort.planned(windows, run_suffixes, ceil(suffixes / run_suffixes), max_fan)
-
     # Slices overlap so that each window lies in exactly one.
     starts = F.explode(F.sequence(F.lit(0), size - windows.size, F.lit(SLICE_BYTES)))
     slices = (
@@ -77,17 +78,25 @@ def _repeated_spans(texts: DataFrame, windows: Windows, run_suffixes: int, max_f
         .withColumn("position", starts)
         .withColumn("data", F.substring("data", F.col("position") + 1, SLICE_BYTES + windows.size - 1))
     )
-    loads = slices.sample(SAMPLED_SHARE, seed=0).mapInArrow(sort.count_buckets, "bucket long, count long")
-    # At most half of the buckets can hold twice the average.
-    crowded = loads.groupBy("bucket").sum("count").where(F.col("sum(count)") > 2 * run_suffixes * SAMPLED_SHARE)
-    sort = replace(sort, crowded=np.sort(crowded.toArrow()["bucket"].to_numpy()))
-
+    sort = _plan(slices, windows, run_suffixes, max_fan)
     runs = slices.mapInArrow(sort.first_runs, RUNS)
     for level in range(2, sort.levels + 1):
         runs = runs.groupBy("prefix", "stripe").applyInArrow(sort.merger_for(level), RUNS)
     return runs.groupBy("prefix").applyInArrow(lambda bucket: sort.report(bucket), SPANS)
 
 
+def _plan(slices: DataFrame, windows: Windows, run_suffixes: int, max_fan: int) -> "MergeSort":
+    """Choose the buckets from a sample. It decides only how evenly the work is spread, never a result."""
+    with Staging(slices.sparkSession) as staging:
+        sample = staging.stage(slices.sample(SAMPLED_SHARE, seed=0))
+        size = (sample.agg(F.sum(F.length("data"))).first()[0] or 0) / SAMPLED_SHARE
+        sort = MergeSort.planned(windows, run_suffixes, ceil(size / windows.bytes_per_suffix / run_suffixes), max_fan)
+        loads = sample.mapInArrow(sort.count_buckets, "bucket long, count long").groupBy("bucket").sum("count")
+        # At most half of the buckets can hold twice the average.
+        crowded = loads.where(F.col("sum(count)") > 2 * run_suffixes * SAMPLED_SHARE)
+        return replace(sort, crowded=np.sort(crowded.toArrow()["bucket"].to_numpy()))
+
+
 @dataclass(frozen=True)
 class MergeSort:
     """The work inside tasks. A bucket's number has `levels` digits to the base `fan`; each level deals by one more.

@@ -69,7 +69,8 @@ class Windows:
 
     @property
     def bytes_per_suffix(self) -> float:
-        return (self.lead + 2) / 2
+        """About how many bytes of text lie between anchors."""
+        return self.lead / 2 + 3
 
     def anchored(self, texts: Texts, origins: np.ndarray) -> Suffixes:
         """The suffixes of texts of at least a window each. `origins` has the place of each text's first byte."""
@@ -118,7 +119,7 @@ class Windows:
         coded = front_code(run.rows, lcps, self._used(run.rows[:, AFTER], run.rows[:, BEFORE]))
         planes = np.vstack([lcps.astype(np.uint8), run.rows[:, AFTER:].T, run.places.astype("<i8").view(np.uint8).T])
         sections = [*np.split(np.ascontiguousarray(planes), [1, 4]), coded]
-        compressor = zstandard.ZstdCompressor(level=3).compressobj(sum(section.size for section in sections))
+        compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(section.size for section in sections))
         blocks = [compressor.compress(each) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for each in sections]
         return b"".join([len(run).to_bytes(4), *blocks, compressor.flush()])
 
@@ -169,17 +170,20 @@ class Windows:
         return suffixes.take(found).spans(most[found], self.size - least[found])
 
     def _anchors(self, data: bytes) -> np.ndarray:
-        """For each window, the position of its anchor: a sliding minimum, by doubling. Ties go to the left."""
+        """For each window, the position of its anchor. Ties go to the left.
+
+        Positions whose middle four bytes hash lower than the other eight fours come first. These cannot lie close
+        together, so fewer anchors serve all windows (Edgar, 2021).
+        """
         count, eights = len(data) - ANCHOR_BYTES + 1, eight_bytes_at(data).copy()
+        fours = eights.astype(np.uint32) * GOLDEN.astype(np.uint32)
+        comes_later = _sliding_minimum(fours, ANCHOR_BYTES - 3)[:count] != fours[ANCHOR_BYTES // 2 - 2 :][:count]
         keys = eights[:count] * GOLDEN
         keys += eights[ANCHOR_BYTES - 8 :][:count] * SCRAMBLE
+        keys >>= 1
+        keys |= comes_later.astype(np.uint64) << 63
         keys.view("<u4")[::2] = np.arange(count, dtype=np.uint32)
-        covered = 1
-        while covered <= self.lead:
-            step = min(covered, self.lead + 1 - covered)
-            keys = np.minimum(keys[:-step], keys[step:])
-            covered += step
-        return keys.astype(np.int32)
+        return _sliding_minimum(keys, self.lead + 1).astype(np.int32)
 
     def _has_window(self, rows: np.ndarray, leads: np.ndarray) -> np.ndarray:
         return (leads <= rows[..., BEFORE]) & (self.size - leads <= rows[..., AFTER])
@@ -199,6 +203,15 @@ def has_earlier_twin(doc_ids: np.ndarray, starts_group: np.ndarray) -> np.ndarra
     return doc_ids > np.minimum.reduceat(doc_ids, np.flatnonzero(starts_group))[np.cumsum(starts_group) - 1]
 
 
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def _longest_with_neighbour(lcps: np.ndarray) -> np.ndarray:
     return np.maximum(lcps, np.append(lcps[1:], 0))
 
