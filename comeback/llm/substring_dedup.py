@@ -6,6 +6,8 @@ reads the repeats off both (Bingmann, Sanders and Schimek, 2020). Bytes are comp
 exact. A run is cut into at most `MAX_FAN` pieces; a larger corpus is merged in several levels (Kurpicz et al., 2024).
 """
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -35,6 +37,9 @@ SAMPLED_SHARE = 1 / 32
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Options of glibc's `mallopt`.
+M_TRIM_THRESHOLD, M_MMAP_THRESHOLD = -1, -3
+
 RUNS = "prefix long, stripe long, run binary, spans binary"
 SPANS = "key long, start long, end long"
 
@@ -145,6 +150,7 @@ class MergeSort:
             waiting.clear()
             return joined.take(np.argsort(as_keys(joined.rows)))
 
+        _keep_freed_memory()
         waiting = []
         for batch in filter(len, batches):
             origins = np.column_stack([batch["doc_id"], batch["tag"], batch["position"], np.zeros(len(batch), int)])
@@ -184,11 +190,20 @@ class MergeSort:
         )
 
     def _merge(self, runs: pa.Table) -> tuple[Suffixes, np.ndarray]:
+        _keep_freed_memory()
         suffixes, lcps, bounds = self.windows.unpack(runs["run"].to_pylist())
         order, merged_lcps = merge_runs(suffixes.rows, lcps, bounds)
         return suffixes.take(order), merged_lcps
 
 
+def _keep_freed_memory() -> None:
+    """Let this worker reuse one run's arrays for the next, and not hand them to the system and fault them in again."""
+    if platform.libc_ver()[0] == "glibc":
+        mallopt = ctypes.CDLL(None).mallopt
+        mallopt(M_TRIM_THRESHOLD, 256 * 2**20)
+        mallopt(M_MMAP_THRESHOLD, 32 * 2**20)
+
+
 def _without_copies(run: Suffixes) -> tuple[Suffixes, np.ndarray]:
     """Settle equal suffixes before they are sent: the earliest document's stay, and the others become spans."""
     is_copy = has_earlier_twin(run.places[:, DOC_ID], starts_run(as_keys(run.rows)))
