@@ -1,3 +1,3 @@
 """Repeat-purchase analytics on Spark: who will order again within 180 days?"""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from comeback.plans import (
+    alternatives,
     analysis,
     diagnostics,
     estimates,
@@ -19,7 +20,7 @@ from comeback.plans import (
 from comeback.streaming import customers, lapses, monitoring, orders, scoring
 
 DATA_MODULES = (ingestion, exploration, estimates, preparation, maintenance)
-MODEL_MODULES = (training, diagnostics, evaluation, analysis)
+MODEL_MODULES = (training, alternatives, diagnostics, evaluation, analysis)
 STREAM_MODULES = (orders, customers, lapses, monitoring, scoring)
 
 Job = Callable[..., DataFrame]

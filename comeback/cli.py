@@ -80,7 +80,8 @@ def _run(options: argparse.Namespace) -> None:
         experiment = Experiment.for_tables(spark, options.data, options.work_dir)
     else:
         experiment = experiment_on_exports(spark, *options.exports, options.work_dir)
-    experiment.compare({options.settings.stem: settings}).drop("run_key").show(truncate=False, vertical=True)
+    results = experiment.compare({options.settings.stem: settings})
+    results.drop("model_key", "run_key").show(truncate=False, vertical=True)
 
 
 def _score(options: argparse.Namespace) -> None:

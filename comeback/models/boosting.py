@@ -10,6 +10,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,26 +19,36 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comeback.concurrency import concurrently
 from comeback.errors import NoTrainingRowsError
-from comeback.models.fitted import FittedModel, feature_vector, training_target
+from comeback.models.bins import MAX_BINS, Bins
+from comeback.models.fitted import FittedModel, training_target
 from comeback.models.training_rows import as_blocks, in_fixed_order, sum_over_blocks
 from comeback.operators.features import FeatureLayout
+from comeback.operators.frames import literal_frame
 from comeback.operators.splits import split_rows
-from comeback.operators.weights import balancing_weight
+from comeback.operators.weights import Prices, class_counts
 from comeback.session import cached, shared_folder
 from comeback.settings import BOOSTED_CLASSIFIER, RunSettings
+from comeback.sources import files
 
 logger = logging.getLogger(__name__)
 
+LABEL = "is_returning_customer"
+
 MAX_ROUNDS = 100
 MAX_DEPTH = 6
 LEARNING_RATE = 0.3
+# Among a handful of rows many splits gain the same, and rounding would pick one.
+MIN_LEAF_ROWS = 15
 
 # The trees grown at the first attempt, as a multiple of the patience. This affects only the time taken. MLlib gives
 # the first tree full weight, which brings a regressor close to its best at once.
 FIRST_ATTEMPT_CLASSIFIER = 2.5
 FIRST_ATTEMPT_REGRESSOR = 1.25
 
+SPLIT_SCHEMA = "model_name string, feature string, importance long, tree_count int"
+
 Ensemble = GBTClassificationModel | GBTRegressionModel
 
 
@@ -70,25 +81,76 @@ class BoostedFit:
     curve: ValidationCurve
     best_round: int
     last_round: int
-
-
-def fit_boosted(features: DataFrame, settings: RunSettings, max_rounds: int = MAX_ROUNDS) -> BoostedFit:
-    """Fit the classifier to the return label, or the regressor to the hours until the next order."""
+    patience: int
+    trained_on_validation: bool
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return self.model.score(rows)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model, and beside it its curve and split counts, so that showing them needs no second fit."""
+        tables = {"curve": self.curve_table(spark), "split_counts": self.split_table(spark)}
+        writes = [partial(rows.coalesce(1).write.parquet, f"{path}/{name}") for name, rows in tables.items()]
+        with files.storage_errors(f"save the model to {path}"):
+            concurrently(spark, [partial(self.model.save, spark, path), *writes])
+
+    def curve_table(self, spark: SparkSession) -> DataFrame:
+        curve = self.curve
+        errors = zip(range(1, self.last_round + 1), curve.train_errors, curve.validation_errors)
+        points = [
+            (number, curve.train_rows, curve.validation_rows, train, validation, number == self.best_round)
+            for number, train, validation in errors
+        ]
+        return literal_frame(spark, points, curve_schema(self.model.settings))
+
+    def split_table(self, spark: SparkSession) -> DataFrame:
+        counts, name = split_counts(self.model).most_common(), self.model.settings.model_name
+        return literal_frame(spark, [(name, *count, self.best_round) for count in counts], SPLIT_SCHEMA)
+
+
+def curve_schema(settings: RunSettings) -> str:
+    measure = "error" if settings.model_name == BOOSTED_CLASSIFIER else "rmse"
+    errors = f"train_{measure} double, validation_{measure} double"
+    return f"round_no int, train_rows long, validation_rows long, {errors}, is_best boolean"
+
+
+def fit_boosted(
+    features: DataFrame, settings: RunSettings, max_rounds: int = MAX_ROUNDS, prices: Prices | None = None
+) -> BoostedFit:
+    """Fit the classifier to the return label, or the regressor to the hours until the next order.
+
+    `prices` take the place of the classifier's class balancing. Null features stay apart from all real values.
+    """
     spark, layout = features.sparkSession, FeatureLayout.of(features)
-    if features.isEmpty():
-        raise NoTrainingRowsError("There are no orders to train on")
     is_classifier = settings.model_name == BOOSTED_CLASSIFIER
-    estimator = (GBTClassifier if is_classifier else GBTRegressor)(
-        weightCol="weight", maxDepth=MAX_DEPTH, stepSize=LEARNING_RATE, seed=settings.random_state % 2**62
+    split_arguments = settings.split_data, settings.validation_data_size, settings.random_state
+    classes, split, bins = concurrently(
+        spark,
+        [
+            class_counts(features, LABEL).first,
+            partial(split_rows, features, *split_arguments, LABEL if is_classifier else None),
+            partial(Bins.learn, features, layout.numeric_names),
+        ],
+    )
+    count = classes.negatives + classes.positives
+    if not count:
+        raise NoTrainingRowsError("There are no orders to train on")
+    weights = prices or (1, classes.positive_weight if is_classifier and settings.balance_classes else 1)
+    examples = bins.with_vector(in_fixed_order(split, count), layout.names).select(
+        "is_validation",
+        training_target(is_classifier, settings).alias("label"),
+        F.when(F.col(LABEL) == 0, float(weights[0])).otherwise(float(weights[1])).alias("weight"),
+        "features",
     )
+    estimator = boosting_estimator(is_classifier, count, settings.random_state)
     patience = max(1, min(settings.early_stopping_rounds, max_rounds))
     rounds = 1 + math.ceil(patience * (FIRST_ATTEMPT_CLASSIFIER if is_classifier else FIRST_ATTEMPT_REGRESSOR))
 
     # MLlib cuts the lineage of its running predictions every ten trees, provided that it has a folder for them.
     shared_folder(spark)
-    with cached(_training_rows(features, layout, settings)) as rows:
+    with cached(examples) as rows:
         train = rows.where(~F.col("is_validation"))
-        if train.count() == 0:
+        if trained_on_validation := train.count() == 0:
             logger.warning("The validation share leaves no orders to train on; training on all of them.")
             train = rows
         while True:
@@ -97,11 +159,27 @@ def fit_boosted(features: DataFrame, settings: RunSettings, max_rounds: int = MA
             best_round = curve.best_round(patience)
             last_round = min(best_round + patience, max_rounds)
             if last_round <= rounds:
-                model = FittedModel(first_trees(spark, ensemble, best_round), layout, settings)
-                return BoostedFit(model, curve, best_round, last_round)
+                model = FittedModel(first_trees(spark, ensemble, best_round), layout, settings, bins)
+                return BoostedFit(model, curve, best_round, last_round, patience, trained_on_validation)
             rounds *= 2
 
 
+def boosting_estimator(is_classifier: bool, row_count: int, seed: int) -> GBTClassifier | GBTRegressor:
+    """MLlib's estimator for binned features, at the library's learning rate.
+
+    MLlib's gradient of the squared error is twice the residual, so the regressor gets half the step. And MLlib looks
+    for the values of a feature in `maxBins` squared rows, which is set to cover them all, up to its limit of 2^31.
+    """
+    return (GBTClassifier if is_classifier else GBTRegressor)(
+        weightCol="weight",
+        maxDepth=MAX_DEPTH,
+        minInstancesPerNode=MIN_LEAF_ROWS,
+        stepSize=LEARNING_RATE if is_classifier else LEARNING_RATE / 2,
+        maxBins=max(MAX_BINS, min(math.isqrt(row_count) + 1, math.isqrt(2**31 - 1))),
+        seed=seed % 2**62,
+    )
+
+
 def validation_curve(ensemble: Ensemble, rows: DataFrame) -> ValidationCurve:
     """Measure the training and validation error after every tree, in one pass over the rows."""
     is_classifier = isinstance(ensemble, GBTClassificationModel)
@@ -150,16 +228,3 @@ def _leaf_contributions(ensemble: Ensemble) -> np.ndarray:
         values = [float(value) for value in re.findall(r"Predict: (\S+)", tree)]
         contributions[number, : len(values)] = values
     return contributions * np.array(ensemble.treeWeights)[:, None]
-
-
-def _training_rows(features: DataFrame, layout: FeatureLayout, settings: RunSettings) -> DataFrame:
-    label, is_classifier = "is_returning_customer", settings.model_name == BOOSTED_CLASSIFIER
-    weight = balancing_weight(features, label) if is_classifier and settings.balance_classes else F.lit(1.0)
-    stratify = label if is_classifier else None
-    rows = split_rows(features, settings.split_data, settings.validation_data_size, settings.random_state, stratify)
-    return in_fixed_order(rows).select(
-        "is_validation",
-        training_target(is_classifier, settings).alias("label"),
-        weight.alias("weight"),
-        feature_vector(layout, settings).alias("features"),
-    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from comeback.errors import NoTrainingRowsError, StorageError
 from comeback.functions.columns import flag
+from comeback.models.bins import Bins
 from comeback.models.training_rows import training_partitions
 from comeback.operators.encoding import Vocabulary
 from comeback.operators.features import FeatureLayout
@@ -20,7 +21,7 @@ from comeback.settings import RunSettings
 from comeback.sources import files
 
 DECISION_THRESHOLD = 0.5
-DESCRIPTION_SCHEMA = "settings string, features array<string>, category_values string"
+DESCRIPTION_SCHEMA = "settings string, features array<string>, category_values string, bin_edges string"
 
 
 def feature_vector(layout: FeatureLayout, settings: RunSettings) -> Column:
@@ -34,13 +35,18 @@ def training_target(is_classifier: bool, settings: RunSettings) -> Column:
     return filled_gap("time_to_next_order", float(settings.inf_time_to_next_order))
 
 
+def with_prediction(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("prediction", flag(F.col("score") > DECISION_THRESHOLD))
+
+
 @dataclass(frozen=True)
 class FittedModel:
-    """An MLlib model, the settings it was trained with, and the features and category values it expects."""
+    """An MLlib model, the settings it was trained with, and the features, category values and bins it expects."""
 
     predictor: Transformer
     layout: FeatureLayout
     settings: RunSettings
+    bins: Bins | None = None
 
     @property
     def is_classifier(self) -> bool:
@@ -48,18 +54,19 @@ class FittedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add a classifier's `score` and `prediction`, or a regressor's `predicted_hours`, to feature rows."""
-        vectors = rows.withColumn("features", feature_vector(self.layout, self.settings))
+        if self.bins:
+            vectors = self.bins.with_vector(rows, self.layout.names)
+        else:
+            vectors = rows.withColumn("features", feature_vector(self.layout, self.settings))
         scored = self.predictor.transform(vectors)
         if not self.is_classifier:
             return scored.select(*rows.columns, F.col("prediction").alias("predicted_hours"))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score")).withColumn(
-            "prediction", flag(F.col("score") > DECISION_THRESHOLD)
-        )
+        return with_prediction(scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score")))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder. The description goes last, and so marks the folder as complete."""
-        description = (self.settings.to_json(), self.layout.names, json.dumps(self.layout.vocabulary.values))
-        row = literal_frame(spark, [description], DESCRIPTION_SCHEMA)
+        encodings = json.dumps(self.layout.vocabulary.values), self.bins and json.dumps(self.bins.edges)
+        row = literal_frame(spark, [(self.settings.to_json(), self.layout.names, *encodings)], DESCRIPTION_SCHEMA)
         with files.storage_errors(f"save the model to {path}"):
             PipelineModel([self.predictor]).save(f"{path}/predictor")
             files.marked_writer(row).json(f"{path}/description")
@@ -79,7 +86,7 @@ class FittedModel:
         layout = FeatureLayout(Vocabulary(json.loads(description.category_values)), settings.count_failed_orders)
         if layout.names != description.features:
             raise StorageError(f"The model in {path} expects other features than this version builds")
-        return cls(predictor, layout, settings)
+        return cls(predictor, layout, settings, description.bin_edges and Bins(json.loads(description.bin_edges)))
 
 
 def fit_estimator(features: DataFrame, estimator: Estimator, settings: RunSettings) -> FittedModel:
@@ -87,7 +94,7 @@ def fit_estimator(features: DataFrame, estimator: Estimator, settings: RunSettin
     count, layout = features.count(), FeatureLayout.of(features)
     if count == 0:
         raise NoTrainingRowsError("There are no orders to train on")
-    rows = features.coalesce(training_partitions(features.sparkSession, count)).select(
+    rows = features.coalesce(training_partitions(count)).select(
         training_target(estimator.hasParam("probabilityCol"), settings).alias("label"),
         feature_vector(layout, settings).alias("features"),
     )

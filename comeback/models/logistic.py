@@ -100,7 +100,7 @@ def _zero_weights(features: DataFrame) -> np.ndarray:
 
 def _blocks(folded: DataFrame, settings: RunSettings) -> DataFrame:
     inputs = F.array_prepend(FeatureLayout.of(folded).as_array(settings.inf_time_to_next_order), 1.0)
-    rows = folded.coalesce(training_partitions(folded.sparkSession, folded.count()))
+    rows = folded.coalesce(training_partitions(folded.count()))
     return as_blocks(rows.select("fold", F.col(LABEL).alias("label"), inputs.alias("inputs")))
 
 

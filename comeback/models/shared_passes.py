@@ -8,20 +8,23 @@ the hundreds of millions, it stops well short of the optimum.
 The rows come as blocks with the columns `fold`, `label` and `inputs`, whose first entry is 1 for the intercept.
 """
 
-import logging
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from comeback.errors import ConvergenceError
 from comeback.models.training_rows import sum_over_blocks
 
-logger = logging.getLogger(__name__)
-
 NO_FOLD = -1
 MAX_PASSES = 200
 # A fit is done when a further step promises less than this share of its objective. The share has to be tiny: while
 # rows with enormous values hold the steps back, each promises only about one over those values.
 TOLERANCE = 1e-12
+# The sums of one job stay within this many numbers, 64 MB; with very many features the fits take turns.
+MAX_SUMS_PER_JOB = 8_000_000
 
 
 def fit_together(blocks: DataFrame, c_values: np.ndarray, held_out: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -30,25 +33,27 @@ def fit_together(blocks: DataFrame, c_values: np.ndarray, held_out: np.ndarray,
     weights = np.tile(start, (len(c_values), 1))
     steps = np.zeros_like(weights)
     objectives = np.full(len(c_values), np.inf)
+    promises = np.full(len(c_values), np.inf)
     unfinished = list(range(len(c_values)))
 
     for _ in range(MAX_PASSES):
         trials = weights[unfinished] + steps[unfinished]
-        sums = zip(list(unfinished), trials, *_loss_sums(blocks, trials, held_out[unfinished]))
-        for fit, trial, loss, gradient, curvature in sums:
+        sums = zip(list(unfinished), trials, _loss_sums(blocks, trials, held_out[unfinished]))
+        for fit, trial, (loss, gradient, curvature) in sums:
             objective = loss + penalty[fit] @ trial**2 / 2
-            if not objective <= objectives[fit] * (1 + TOLERANCE):
+            if objective <= objectives[fit] * (1 + TOLERANCE):
+                slope = gradient + penalty[fit] * trial
+                weights[fit], objectives[fit] = trial, objective
+                steps[fit] = -_solve(curvature + np.diag(penalty[fit]), slope)
+                promises[fit] = -slope @ steps[fit]
+            else:
                 steps[fit] /= 2
-                continue
-            slope = gradient + penalty[fit] * trial
-            weights[fit], objectives[fit] = trial, objective
-            steps[fit] = -_solve(curvature + np.diag(penalty[fit]), slope)
-            if -slope @ steps[fit] <= TOLERANCE * max(objective, 1.0):
+                promises[fit] /= 2
+            if promises[fit] <= TOLERANCE * max(objectives[fit], 1.0):
                 unfinished.remove(fit)
         if not unfinished:
             return weights
-    logger.warning("%d logistic fits had not converged after %d passes.", len(unfinished), MAX_PASSES)
-    return weights
+    raise ConvergenceError(f"{len(unfinished)} logistic fits had not converged after {MAX_PASSES} passes")
 
 
 def fit_all_rows(blocks: DataFrame, c_value: float, start: np.ndarray) -> np.ndarray:
@@ -76,9 +81,10 @@ def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     return np.linalg.solve(matrix / np.outer(scale, scale) + 1e-14 * np.eye(len(scale)), vector / scale) / scale
 
 
-def _loss_sums(blocks: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:
+def _loss_sums(blocks: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> Iterator[tuple]:
     """The log loss of each fit on its training rows, with the first and second derivatives."""
     width = weights.shape[1]
+    triangle = np.tri(width, dtype=bool)
 
     def fit_sums(inputs, label, trains, fit_weights):
         margins = inputs @ fit_weights
@@ -86,11 +92,13 @@ def _loss_sums(blocks: DataFrame, weights: np.ndarray, held_out: np.ndarray) ->
         chances = np.exp(margins - softplus)
         spread = inputs * np.sqrt(trains * chances * (1 - chances))[:, None]
         loss, gradient = trains @ (softplus - label * margins), (trains * (chances - label)) @ inputs
-        return np.concatenate([[loss], gradient, (spread.T @ spread).ravel()])
+        return np.concatenate([[loss], gradient, (spread.T @ spread)[triangle]])
 
-    def block_sums(block):
-        fits = zip(held_out, weights)
+    def block_sums(fits, block):
         return np.array([fit_sums(block["inputs"], block["label"], block["fold"] != fold, each) for fold, each in fits])
 
-    sums = sum_over_blocks(blocks, block_sums)
-    return sums[:, 0], sums[:, 1 : 1 + width], sums[:, 1 + width :].reshape(-1, width, width)
+    for fits in batched(zip(held_out, weights), max(1, MAX_SUMS_PER_JOB // int(triangle.sum()))):
+        for sums in sum_over_blocks(blocks, partial(block_sums, fits)):
+            curvature = np.empty((width, width))
+            curvature[triangle] = curvature.T[triangle] = sums[1 + width :]
+            yield sums[0], sums[1 : 1 + width], curvature

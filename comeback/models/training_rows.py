@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.operators.frames import for_summarizing
@@ -15,24 +15,21 @@ from comeback.operators.frames import for_summarizing
 # A fit runs hundreds of short jobs, so a task needs enough rows to outweigh its start, yet few enough to stay cached.
 MIN_PARTITION_ROWS = 30_000
 MAX_PARTITION_ROWS = 1_000_000
+MAX_SMALL_PARTITIONS = 256
 
 # Small enough for the arithmetic on a block to stay in the processor's cache.
 BLOCK_ROWS = 2_048
 
 
-def training_partitions(spark: SparkSession, row_count: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(row_count / MAX_PARTITION_ROWS), min(cores, row_count // MIN_PARTITION_ROWS))
+def training_partitions(row_count: int) -> int:
+    """Depends on the rows alone, so that a fit adds up the same numbers on any cluster."""
+    power_of_two = 2 ** (row_count // (2 * MIN_PARTITION_ROWS)).bit_length()
+    return max(math.ceil(row_count / MAX_PARTITION_ROWS), min(power_of_two, MAX_SMALL_PARTITIONS))
 
 
-def in_fixed_order(rows: DataFrame) -> DataFrame:
-    """Spread stored rows evenly, in an order that depends on nothing but their order_id.
-
-    MLlib's trees sample rows by position. A fixed order makes a fit repeatable, also when lost partitions are
-    recomputed.
-    """
-    partitions = training_partitions(rows.sparkSession, rows.count())
-    return rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")
+def in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
+    """Spread rows evenly, in an order that depends on nothing but their order_id, also when they are recomputed."""
+    return rows.repartition(training_partitions(row_count), "order_id").sortWithinPartitions("order_id")
 
 
 def as_blocks(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from comeback.functions.columns import flag, stacked
 from comeback.operators.frames import literal_frame
 from comeback.schemas import CODE_COLUMNS
 
-MAX_INDICATORS = 2_000
+# Every indicator is a column, so a vocabulary beyond this size is refused and not cut short.
+MAX_INDICATORS_SETTING = "spark.comeback.maxIndicators"
+DEFAULT_MAX_INDICATORS = 2_000
 
 
 @dataclass(frozen=True)
@@ -23,9 +25,10 @@ class Vocabulary:
     @classmethod
     def learn(cls, orders: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> Self:
         """Collect the distinct non-null values, refusing columns that have too many to encode."""
-        levels = _codes(orders, columns).select("column_name", "category_value").distinct().take(MAX_INDICATORS + 1)
-        if len(levels) > MAX_INDICATORS:
-            raise ValueError(f"{', '.join(columns)} hold over {MAX_INDICATORS} values, too many for one column each")
+        most = int(orders.sparkSession.conf.get(MAX_INDICATORS_SETTING, str(DEFAULT_MAX_INDICATORS)))
+        levels = _codes(orders, columns).select("column_name", "category_value").distinct().take(most + 1)
+        if len(levels) > most:
+            raise ValueError(f"{', '.join(columns)} hold over {most} values, too many for {MAX_INDICATORS_SETTING}")
         return cls({column: sorted(value for name, value in levels if name == column) for column in columns})
 
     @classmethod

@@ -39,16 +39,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def probably_among(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
     """The rows that match a row of `keys` in all its columns, and a few that do not. `rows` is not shuffled.
 
     The keys are hashed into a set of bits, whose size is capped however many they are, and only that is broadcast.
+    With `invert`, exactly the other rows are returned.
     """
     slot = F.pmod(F.xxhash64(*keys.columns), KEY_FILTER_BITS)
     word, bit = F.shiftright(slot, 6), F.pmod(slot, 64).cast("int")
     words = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word")
     bits = words.agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
-    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(F.broadcast(bits), is_set, "left_anti" if invert else "left_semi")
 
 
 def join_per_group(rows: DataFrame, groups: DataFrame, on: Sequence[str], row_bytes: int) -> DataFrame:

@@ -4,13 +4,13 @@ What is broadcast here has one row per profiled column.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.columns import as_rows, stacked
-from comeback.operators.frames import literal_frame
+from comeback.functions.columns import as_rows, named, stacked
+from comeback.operators.frames import for_summarizing, literal_frame
 from comeback.operators.quantiles import quantile, ranked_values
 
 NUMERIC_COLUMNS = (
@@ -108,32 +108,21 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant on those rows.
     """
-    pairs = list(combinations_with_replacement(sorted(columns), 2))
-    values = rows.select(
-        as_rows(
-            {"pair": F.lit(number), "a": F.col(first).cast("double"), "b": F.col(second).cast("double")}
-            for number, (first, second) in enumerate(pairs)
-        )
-    )
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    measured = (
-        values.dropna()
-        .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.when(both_vary, coefficient).alias("correlation"))
-    )
-    matrix = literal_frame(
-        rows.sparkSession,
-        [(*names, pairs.index(tuple(sorted(names)))) for names in product(columns, repeat=2)],
-        "column_a string, column_b string, pair int",
-    )
-    on_diagonal = (F.col("column_a") == F.col("column_b")) & F.col("correlation").isNotNull()
-    return (
-        matrix.join(measured, "pair", "left")
-        .withColumn("correlation", F.when(on_diagonal, 1.0).otherwise(F.col("correlation")))
-        .fillna({"pair_count": 0})
-        .drop("pair")
-    )
+
+    def varies(value: Column, other: Column) -> Column:
+        paired = F.when(other.isNotNull(), value)
+        return F.min(paired) < F.max(paired)
+
+    def line(first: str, second: str) -> Column:
+        # Both orders of a pair use the same aggregates, which Spark computes once.
+        a, b = (F.col(name).cast("double") for name in sorted((first, second)))
+        ratio = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
+        coefficient = F.when(varies(a, b) & varies(b, a), F.lit(1.0) if first == second else ratio)
+        values = {"column_a": F.lit(first), "column_b": F.lit(second), "pair_count": F.regr_count(a, b)}
+        return F.struct(*named(values | {"correlation": coefficient}))
+
+    lines = F.array(*[line(*pair) for pair in product(columns, repeat=2)])
+    return for_summarizing(rows).agg(lines.alias("lines")).select(F.inline("lines"))
 
 
 def moments_by_subset(rows: DataFrame, subsets: Mapping[str, Column], columns: Sequence[str]) -> DataFrame:

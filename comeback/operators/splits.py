@@ -67,6 +67,11 @@ def with_folds(rows: DataFrame, folds: int, stratify: str, seed: int = SEED) ->
     return rows.withColumn("fold", part)
 
 
+def is_drawn(rows: DataFrame, stratify: str, quotas: Mapping[int, int], seed: int = SEED) -> Column:
+    """An expression that holds for exactly `quotas[value]` random rows of each value of `stratify`."""
+    return _part_number(rows, _lot(seed), stratify, lambda sizes: {value: [quotas[value]] for value in sizes}) == 0
+
+
 def _exact(share: float) -> Fraction:
     """The share as it was written, so that 0.07 of 100 rows is 7 and not a hair more."""
     if not 0 < share < 1:

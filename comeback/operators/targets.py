@@ -83,8 +83,13 @@ def scan_customers(orders: DataFrame, inputs: Mapping[str, Column], scan: Scan,
 
 
 def rank_by_position(sequenced: DataFrame) -> DataFrame:
-    """Replace the source's rank, which skips failed orders, with the position among all attempts."""
-    return sequenced.withColumn("customer_order_rank", F.col("position").cast("int")).drop("position")
+    """Replace the source's rank, which skips failed orders, with the 64-bit position among all attempts."""
+    return sequenced.withColumn("customer_order_rank", F.col("position")).drop("position")
+
+
+def with_int_rank(rows: DataFrame) -> DataFrame:
+    """The rank in the log's own 32-bit type, for results that show it. One that does not fit raises an error."""
+    return rows.withColumn("customer_order_rank", F.col("customer_order_rank").cast("int"))
 
 
 def order_targets(orders: DataFrame, count_failed_orders: bool, horizon_hours: int = HORIZON_HOURS) -> DataFrame:

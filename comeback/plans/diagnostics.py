@@ -1,18 +1,20 @@
 """Jobs that show how a model came about: its penalty, coefficients, validation curve and most used features."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.concurrency import concurrently
-from comeback.models.boosting import fit_boosted, split_counts
-from comeback.models.fitted import FittedModel
+from comeback.models.boosting import SPLIT_SCHEMA, BoostedFit, curve_schema
+from comeback.models.experiment import recorded_model_dir
 from comeback.models.logistic import coefficients, fit_logistic, search_penalties
 from comeback.models.selection import fit_model
 from comeback.operators.frames import literal_frame
 from comeback.plans.training import CLASSIFIER_RUN, LOGISTIC_RUN, REGRESSOR_RUN
+from comeback.session import work_folder
 from comeback.settings import RunSettings
-from comeback.sources.feature_store import training_features
+from comeback.sources.feature_store import FeatureStore, training_features
 
 
 def logistic_penalty_search(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -37,40 +39,37 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def classifier_validation_curve(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The boosted classifier's share of mistakes after each tree, until early stopping ends the fit."""
-    return _validation_curve(training_features(spark, data_dir, work_dir), CLASSIFIER_RUN, "error")
+    return _reports(spark, data_dir, work_dir, CLASSIFIER_RUN)[0].curve
 
 
 def regressor_validation_curve(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The boosted regressor's error in hours after each tree, until early stopping ends the fit."""
-    return _validation_curve(training_features(spark, data_dir, work_dir), REGRESSOR_RUN, "rmse")
+    return _reports(spark, data_dir, work_dir, REGRESSOR_RUN)[0].curve
 
 
 def feature_importance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How often the boosted classifier and the boosted regressor split on each feature."""
-    features = training_features(spark, data_dir, work_dir)
-    models = concurrently(spark, [partial(fit_model, features, each) for each in (CLASSIFIER_RUN, REGRESSOR_RUN)])
-    importances = [
-        (model.settings.model_name, feature, splits, model.predictor.getNumTrees)
-        for model in models
-        if isinstance(model, FittedModel)
-        for feature, splits in split_counts(model).most_common()
-    ]
-    return literal_frame(spark, importances, "model_name string, feature string, importance long, tree_count int")
-
-
-def _validation_curve(features: DataFrame, settings: RunSettings, measure: str) -> DataFrame:
-    points = []
-    if not features.isEmpty():
-        fit = fit_boosted(features, settings)
-        curve = fit.curve
-        errors = zip(range(1, fit.last_round + 1), curve.train_errors, curve.validation_errors)
-        points = [
-            (number, curve.train_rows, curve.validation_rows, train, validation, number == fit.best_round)
-            for number, train, validation in errors
-        ]
-    return literal_frame(
-        features.sparkSession,
-        points,
-        "round_no int, train_rows long, validation_rows long, "
-        f"train_{measure} double, validation_{measure} double, is_best boolean",
-    )
+    classifier, regressor = _reports(spark, data_dir, work_dir, CLASSIFIER_RUN, REGRESSOR_RUN)
+    return classifier.split_counts.union(regressor.split_counts)
+
+
+class FitReport(NamedTuple):
+    curve: DataFrame
+    split_counts: DataFrame
+
+
+def _reports(spark: SparkSession, data_dir: str, work_dir: str | None, *runs: RunSettings) -> list[FitReport]:
+    """What the recorded run with each of the settings stored of its fit. Only if there is none is a model fitted."""
+    folder = work_folder(spark, work_dir)
+    store = FeatureStore.for_order_log(spark, data_dir, folder)
+    features = store.features()
+
+    def report(settings: RunSettings) -> FitReport:
+        if saved := recorded_model_dir(spark, folder, store.log_id, settings):
+            return FitReport(*[spark.read.parquet(f"{saved}/{table}") for table in FitReport._fields])
+        fit = fit_model(features, settings)
+        if isinstance(fit, BoostedFit):
+            return FitReport(fit.curve_table(spark), fit.split_table(spark))
+        return FitReport(literal_frame(spark, [], curve_schema(settings)), literal_frame(spark, [], SPLIT_SCHEMA))
+
+    return concurrently(spark, [partial(report, settings) for settings in runs])

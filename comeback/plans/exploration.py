@@ -13,9 +13,9 @@ from comeback.operators.cleaning import cleaning_counts
 from comeback.operators.customers import coverage_counts, customers_with_repeat_failures, histories_with_repeat_failures
 from comeback.operators.features import ID_COLUMNS
 from comeback.operators.profiling import CATEGORY_COLUMNS, NUMERIC_COLUMNS
-from comeback.operators.targets import TARGET_COLUMNS, order_targets
+from comeback.operators.targets import TARGET_COLUMNS, order_targets, with_int_rank
 from comeback.schemas import CODE_COLUMNS, ORDER_COLUMNS
-from comeback.session import staged, work_folder
+from comeback.session import Staging, staged, work_folder
 from comeback.sources.inputs import read_table
 from comeback.sources.stored_table import StoredTable
 
@@ -27,32 +27,33 @@ def exploration_report(spark: SparkSession, data_dir: str, work_dir: str | None
 
     The log is sequenced once for all of them.
     """
-    log = read_table(spark, data_dir, "order_log")
-    attempts = staged(_attempts(log).select(*NUMERIC_COLUMNS, *SMALL_CATEGORIES))
-    numbers = _number_counts(attempts)
-    profiles = {
-        "column_check": profiling.null_counts(log.select(*ORDER_COLUMNS)),
-        "numeric_summary": profiling.summarize(numbers, NUMERIC_COLUMNS),
-        "numeric_histograms": profiling.histograms(numbers),
-        "numeric_correlations": profiling.correlations(attempts, NUMERIC_COLUMNS),
-        "category_cardinalities": profiling.distinct_counts(log, CATEGORY_COLUMNS),
-        "category_value_counts": _category_counts(attempts),
-        "calendar_counts": _calendar_counts(log),
-    }
-    folder = f"{work_folder(spark, work_dir)}/profile"
-    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in profiles}
-    concurrently(spark, [partial(tables[name].replace, profile) for name, profile in profiles.items()])
+    log, folder = read_table(spark, data_dir, "order_log"), f"{work_folder(spark, work_dir)}/profile"
+    with Staging(spark) as staging:
+        attempts = staging.stage(_attempts(log).select(*NUMERIC_COLUMNS, *SMALL_CATEGORIES))
+        numbers = staging.stage(_number_counts(attempts))
+        profiles = {
+            "column_check": profiling.null_counts(log.select(*ORDER_COLUMNS)),
+            "numeric_summary": profiling.summarize(numbers, NUMERIC_COLUMNS),
+            "numeric_histograms": profiling.histograms(numbers),
+            "numeric_correlations": profiling.correlations(attempts, NUMERIC_COLUMNS),
+            "category_cardinalities": profiling.distinct_counts(log, CATEGORY_COLUMNS),
+            "category_value_counts": _category_counts(attempts),
+            "calendar_counts": _calendar_counts(log),
+        }
+        tables = {name: StoredTable(spark, f"{folder}/{name}") for name in profiles}
+        concurrently(spark, [partial(tables[name].replace, profile) for name, profile in profiles.items()])
     return tables["column_check"].read()
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of the numeric columns."""
-    return profiling.summarize(_number_counts(_attempts(read_table(spark, data_dir, "order_log"))), NUMERIC_COLUMNS)
+    numbers = staged(_number_counts(_attempts(read_table(spark, data_dir, "order_log"))))
+    return profiling.summarize(numbers, NUMERIC_COLUMNS)
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hundred equal-width bins for each numeric column."""
-    return profiling.histograms(_number_counts(_attempts(read_table(spark, data_dir, "order_log"))))
+    return profiling.histograms(staged(_number_counts(_attempts(read_table(spark, data_dir, "order_log")))))
 
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole labelled history of each customer with repeated failures, for review."""
-    return histories_with_repeat_failures(read_table(spark, data_dir, "order_log")).select(
+    return with_int_rank(histories_with_repeat_failures(read_table(spark, data_dir, "order_log"))).select(
         *ID_COLUMNS, "is_failed", "payment_id", "amount_paid", "customer_order_rank", *TARGET_COLUMNS
     )
 
@@ -108,7 +109,7 @@ def _attempts(log: DataFrame) -> DataFrame:
 
 def _number_counts(attempts: DataFrame) -> DataFrame:
     numbers = {name: F.col(name).cast("double") for name in NUMERIC_COLUMNS}
-    return staged(profiling.value_counts(attempts, numbers))
+    return profiling.value_counts(attempts, numbers)
 
 
 def _category_counts(attempts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comeback.operators.cleaning import clean_orders, from_start_date
 from comeback.operators.encoding import Vocabulary, vocabulary_usage
 from comeback.operators.features import ID_COLUMNS, OUTCOME_COLUMNS, FeatureLayout, feature_table, scoring_rows
+from comeback.operators.history import history_before_each_order
 from comeback.operators.splits import split_at_random, split_by_time
 from comeback.operators.targets import (
     TARGET_COLUMNS,
@@ -18,13 +19,14 @@ from comeback.operators.targets import (
     is_last_order,
     order_targets,
     targets_in_both_modes,
+    with_int_rank,
 )
-from comeback.operators.weights import balancing_weight, class_counts
+from comeback.operators.weights import balancing_weight, class_counts, with_balancing_copies
 from comeback.rules import START_DATE
 from comeback.schemas import CODE_COLUMNS
 from comeback.session import staged, work_folder
 from comeback.sources import files
-from comeback.sources.feature_store import FeatureStore
+from comeback.sources.feature_store import FeatureStore, training_features
 from comeback.sources.inputs import read_table
 from comeback.sources.reports import read_csv, write_csv
 from comeback.sources.stored_table import StoredTable
@@ -50,7 +52,7 @@ def clean_order_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def order_targets_with_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the log with its rank, gaps and return label, counting failed orders as orders."""
-    return order_targets(read_table(spark, data_dir, "order_log"), True).select(*ORDER_TARGET_COLUMNS)
+    return with_int_rank(order_targets(read_table(spark, data_dir, "order_log"), True)).select(*ORDER_TARGET_COLUMNS)
 
 
 def order_targets_without_failed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,11 @@ def dual_mode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets_in_both_modes(read_table(spark, data_dir, "order_log"))
 
 
+def customer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean order with what was known of its customer until then: frequency, spending, failures and habits."""
+    return history_before_each_order(staged(clean_orders(read_table(spark, data_dir, "order_log"))))
+
+
 def feature_table_without_failed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the feature table of successful orders; the returned rows show its indicators as one string."""
     return _stored_features(spark, data_dir, work_dir, count_failed_orders=False)
@@ -167,13 +174,26 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.withColumn("weight", balancing_weight(orders, "label"))
 
 
+def resampled_training_sets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store an undersampled and an oversampled balanced training set, and tell how often each order is in them."""
+    folder, label = work_folder(spark, work_dir), "is_returning_customer"
+    split = split_by_time(training_features(spark, data_dir, folder))
+    orders = with_balancing_copies(split, label)
+    for kind in ("undersampled", "oversampled"):
+        copies = F.explode(F.array_repeat(F.lit(0), F.col(f"{kind}_copies").cast("int")))
+        StoredTable(spark, f"{folder}/training_sets/{kind}").replace(orders.select("*", copies).select(split.columns))
+    return orders.select(
+        "order_id", F.col(label).alias("label"), "is_validation", "undersampled_copies", "oversampled_copies"
+    )
+
+
 def _stored_features(spark: SparkSession, data_dir: str, work_dir: str | None, count_failed_orders: bool) -> DataFrame:
     store = FeatureStore.for_order_log(spark, data_dir, work_folder(spark, work_dir))
     return _compact(store.features(count_failed_orders))
 
 
 def _compact(features: DataFrame) -> DataFrame:
-    return features.select(*ID_COLUMNS, *FeatureLayout.of(features).compact_columns(), *OUTCOME_COLUMNS)
+    return with_int_rank(features).select(*ID_COLUMNS, *FeatureLayout.of(features).compact_columns(), *OUTCOME_COLUMNS)
 
 
 def _training_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -138,3 +138,24 @@ SELECT order_id, is_returning_customer AS label,
     CASE WHEN is_returning_customer = 1 THEN (SELECT positive_weight FROM ({CLASS_BALANCE})) ELSE 1 END AS weight
 FROM {KEPT_SEQUENCE}
 """
+
+_PLACED_ORDERS = f"""(
+    SELECT *, epoch(order_time)::BIGINT // 3600 AS hour_no FROM {CLEAN_SEQUENCE}
+)"""
+
+CUSTOMER_HISTORY_FEATURES = f"""
+SELECT this.order_id, this.customer_id,
+    this.place - 1 - count(past.order_id) AS earlier_failures,
+    count(past.order_id) AS earlier_orders,
+    count(*) FILTER (this.hour_no - past.hour_no <= 4320) AS recent_orders,
+    count(*) FILTER (past.voucher_amount > 0) AS voucher_orders,
+    count(*) FILTER (past.payment_id = this.payment_id) AS same_payment_orders,
+    count(*) FILTER (past.platform_id = this.platform_id) AS same_platform_orders,
+    count(DISTINCT past.restaurant_id) AS distinct_restaurants,
+    avg(past.amount_paid) AS mean_order_value,
+    max(this.hour_no - past.hour_no) AS hours_since_first
+FROM {_PLACED_ORDERS} this
+LEFT JOIN {_PLACED_ORDERS} past
+    ON past.customer_id = this.customer_id AND past.place < this.place AND past.is_failed = 0
+GROUP BY this.order_id, this.customer_id, this.place
+"""

@@ -37,8 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """`work_dir` if one is given, else a new folder inside the shared one."""
-    return work_dir.rstrip("/") if work_dir else f"{shared_folder(spark)}/comeback-{uuid.uuid4().hex}"
+    """`work_dir` if one is given, else a new folder in the warehouse, where results are safe when scratch expires.
+
+    A session in a single process is taken for a trial, and gets a temporary folder.
+    """
+    if work_dir:
+        return work_dir.rstrip("/")
+    if _is_single_process(spark):
+        return tempfile.mkdtemp(prefix="comeback-results-")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/comeback-{uuid.uuid4().hex}"
+
+
+def _is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

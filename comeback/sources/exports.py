@@ -4,6 +4,7 @@ Spark's CSV reader forgives padding, quotes, `NaN` and short lines, and would tu
 read as lines, and every field is checked against its declared type before it is cast.
 """
 
+import re
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from comeback import schemas
 from comeback.errors import StorageError
 from comeback.functions.columns import computed_once
+from comeback.operators.frames import literal_frame
 from comeback.session import cached
 from comeback.sources import files
 from comeback.sources.stored_table import StoredTable
@@ -30,6 +32,8 @@ TYPE_PATTERNS = {
 TYPE_RANGES = {"double": (-sys.float_info.max, sys.float_info.max)}
 WRONG_FIELD_COUNT = "wrong_field_count"
 
+HIDDEN_FROM_SPARK = re.compile(r"(^|/)[_.]|\._COPYING_$")
+
 
 @dataclass(frozen=True)
 class ExportFormat:
@@ -81,7 +85,7 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, export_dir: str, names: Sequence[str]) -> DataFrame:
-    """The `line_text` and `file_name` of the named exports.
+    """The `line_text` of the named files, and the `file_name` of the export that each belongs to.
 
     Gzip cannot be split, so a very large export may come as a folder of that name holding its parts.
     """
@@ -93,26 +97,51 @@ def read_lines(spark: SparkSession, export_dir: str, names: Sequence[str]) -> Da
 
 
 def ingest(spark: SparkSession, export_format: ExportFormat, export_dir: str, table_dir: str) -> StoredTable:
-    """Append the exports in `export_dir` that are not stored yet to `<table_dir>/valid`, and return that table.
+    """Append the files in `export_dir` that are not stored yet to `<table_dir>/valid`, and return that table.
 
-    Invalid lines go to `<table_dir>/quarantine` with their file name and fault.
+    Invalid lines go to `<table_dir>/quarantine` with their file name and fault. `<table_dir>/manifest` lists the files
+    of each load, down to the parts of a folder. It is written first, so a stopped load is finished with the same files.
     """
-    names = files.list_names(spark, export_dir)
-    if not names:
-        raise StorageError(f"There are no exports in {export_dir}")
-    valid, quarantine = (StoredTable(spark, f"{table_dir}/{part}") for part in ("valid", "quarantine"))
-    new_names = sorted(set(names) - _file_names(valid))
-    if new_names:
+    valid, quarantine, manifest = (
+        StoredTable(spark, f"{table_dir}/{part}") for part in ("valid", "quarantine", "manifest")
+    )
+
+    def load(number: int, entries: DataFrame) -> None:
+        paths, tag = [row.path for row in entries.collect()], f"load_{number}"
+        if not paths:
+            return
         # A file is unpacked by one task, however large; rebalancing spreads the far costlier checks over all of them.
-        with cached(export_format.parse(read_lines(spark, export_dir, new_names).hint("rebalance"))) as parsed:
+        checked = export_format.parse(read_lines(spark, export_dir, paths).hint("rebalance"))
+        with cached(checked.withColumn("line_text", F.when(F.col("fault").isNotNull(), F.col("line_text")))) as parsed:
             with files.storage_errors(f"read the exports in {export_dir}"):
                 parsed.count()
-            # The valid rows are written last, so after a stop between the two writes the quarantine is ahead.
-            not_set_aside = ~F.col("file_name").isin(sorted(_file_names(quarantine).intersection(new_names)))
-            quarantine.append(invalid_lines(parsed).where(not_set_aside).select("file_name", "line_text", "fault"))
-            valid.append(export_format.valid_rows(parsed))
+            manifest.append(entries.withColumn("load", F.lit(number)).coalesce(1), tag)
+            quarantine.append(invalid_lines(parsed).select("file_name", "line_text", "fault"), tag)
+            valid.append(export_format.valid_rows(parsed), tag)
+
+    new, last_load = _present_files(spark, export_dir), 0
+    if manifest.exists():
+        listed = manifest.read()
+        last_load = listed.agg(F.max("load")).first()[0]
+        if not valid.has(f"load_{last_load}"):
+            load(last_load, listed.where(F.col("load") == last_load))
+        new = _unlisted(new, listed)
+    load(last_load + 1, new)
     return valid
 
 
-def _file_names(table: StoredTable) -> set[str]:
-    return {row.file_name for row in table.read().select("file_name").distinct().collect()} if table.exists() else set()
+def _present_files(spark: SparkSession, export_dir: str) -> DataFrame:
+    sizes = files.list_files(spark, export_dir)
+    if not sizes:
+        raise StorageError(f"There are no exports in {export_dir}")
+    for path in sizes:
+        if HIDDEN_FROM_SPARK.search(path):
+            raise StorageError(f"Spark would skip {export_dir}/{path} for its name; rename it or move it away")
+    return literal_frame(spark, sizes.items(), "path string, size long")
+
+
+def _unlisted(present: DataFrame, listed: DataFrame) -> DataFrame:
+    compared = present.join(listed.select("path", F.col("size").alias("loaded_size")), "path", "left")
+    if changed := compared.where(F.col("size") != F.col("loaded_size")).first():
+        raise StorageError(f"The export {changed.path} has changed since it was loaded; send changes as a new file")
+    return compared.where(F.col("loaded_size").isNull()).drop("loaded_size")

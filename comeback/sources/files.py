@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 
 from comeback.errors import StorageError
 
+# What writers and file systems leave beside data: marks of completion, checksums and folder settings.
+MARKER_NAME = re.compile(r"_SUCCESS|_temporary|_(started|committed)_.*|\..*\.crc|\.DS_Store")
+
+SAMPLED_FILES = 32
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,6 +52,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of every file under a folder, by its path inside it. Markers are left out, but no other hidden name."""
+    file_system, location = _locate(spark, folder)
+
+    def walk(parent, prefix: str) -> Iterator[tuple[str, int]]:
+        for status in file_system.listStatus(parent):
+            name = status.getPath().getName()
+            if MARKER_NAME.fullmatch(name):
+                continue
+            if status.isDirectory():
+                yield from walk(status.getPath(), f"{prefix}{name}/")
+            else:
+                yield prefix + name, status.getLen()
+
+    return dict(walk(location, "")) if file_system.isDirectory(location) else {}
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lie between the root of the file system and the end of `path`."""
     file_system, location = _locate(spark, path)
@@ -77,6 +105,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def estimated_input_bytes(rows: DataFrame) -> int:
+    """About how large the files are that the rows are computed from, judging by a few of them."""
+    urls = sorted(rows.inputFiles())
+    sample = urls[:: len(urls) // SAMPLED_FILES + 1]
+    return len(urls) * sum(size_in_bytes(rows.sparkSession, unquote(url)) for url in sample) // max(len(sample), 1)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file under `path` is added, removed or rewritten. No file is opened."""
     with storage_errors(f"list {path}"):

@@ -1,9 +1,11 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet`, inside a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback import schemas
 from comeback.errors import StorageError
+from comeback.session import work_folder
 from comeback.sources import files
 
 TABLES = {
@@ -39,6 +41,22 @@ def read_with_fingerprint(spark: SparkSession, data_dir: str, table: str) -> tup
     return read_table(spark, data_dir, table), fingerprint
 
 
+def folder_for_input(spark: SparkSession, data_dir: str, table: str, work_dir: str | None, name: str) -> str:
+    """The folder for stored tables that start from the rows of `table`. Other rows get another folder.
+
+    The rows are read to tell only when the table's files have changed, so moving or compacting them loses no work.
+    """
+    folder = work_folder(spark, work_dir)
+    if not work_dir:
+        return f"{folder}/{name}"
+    rows, fingerprint = read_with_fingerprint(spark, data_dir, table)
+    note = f"{folder}/inputs/{table}-{fingerprint}"
+    if not files.list_names(spark, note):
+        row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28, 0)")
+        files.make_folder(spark, f"{note}/{int(rows.agg(F.sum(row_hash)).first()[0] or 0) % 2**64:016x}")
+    return f"{folder}/{name}-{files.list_names(spark, note)[0]}"
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table's files as a stream, in micro-batches of bounded size."""
     if not files.exists(spark, table_path(data_dir, table)):

@@ -6,11 +6,15 @@ or deleted, so a half-written folder is simply never read. A table has one write
     00000001-snapshot-initial/     the whole table
     00000002-changes-batch_0/      rows that replace, add or remove keys
     00000003-changes-batch_1/
+
+A large table with a key is laid out in buckets by a hash of its first key column, so that a search for some keys opens
+only their buckets: `00000001-snapshot-initial/bucket_of_1024=17/`.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +24,22 @@ from comeback.operators.frames import null_safe_join, probably_among
 from comeback.session import cached
 from comeback.sources import files
 
-SNAPSHOT, APPENDED, CHANGES, FOLDED = "snapshot", "appended", "changes", "folded"
-VERSION_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{APPENDED}|{CHANGES}|{FOLDED})-(.*)")
+# Many appended versions are later gathered into one, and many sets of changes are folded into one.
+SNAPSHOT, APPENDED, GATHERED, CHANGES, FOLDED = "snapshot", "appended", "gathered", "changes", "folded"
+VERSION_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{APPENDED}|{GATHERED}|{CHANGES}|{FOLDED})-(.*)")
 
-# After this many sets of changes they are folded into one, or into a new snapshot if they are a sizeable part of it.
+# After this many versions they are merged into one, or into a new snapshot if they are a sizeable part of it.
 MAX_PENDING_CHANGES = 16
 SNAPSHOT_REWRITE_SHARE = 0.25
+# Changes of up to this size are within what Spark broadcasts by itself.
+FEW_CHANGES_BYTES = 4 * 2**20
+
+BUCKET_BYTES_SETTING = "spark.comeback.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 * 2**20
+MAX_BUCKETS = 2**16
+BUCKET_NAME = re.compile(r"bucket_of_(\d+)=(-?\d+)")
+# A bucket without rows that every search reads, so that one which matches nothing still finds the columns.
+SCHEMA_BUCKET = -1
 
 
 @dataclass(frozen=True)
@@ -60,16 +74,28 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of its last completed write."""
-        return self._merged(lambda rows: rows)
+        return self._merged(self._load)
 
     def near(self, keys: DataFrame) -> DataFrame:
         """The rows that match `keys`, which holds some or all of the key columns, and perhaps a few others.
 
-        The table is scanned, but only these rows are shuffled by the join that is meant to follow.
+        If `keys` has the first key column, only the buckets of its values are read. Of those, only the returned rows
+        are shuffled by the join that is meant to follow.
         """
         if not set(keys.columns) <= set(self._key):
             raise ValueError(f"The table in {self.path} can only be searched by {self._key}")
-        return self._merged(lambda rows: probably_among(rows, keys))
+
+        @cache
+        def wanted_buckets(count: int) -> set[int]:
+            return {SCHEMA_BUCKET, *(row[0] for row in keys.select(self._bucket(count)).distinct().collect())}
+
+        def folders(version: Version) -> list[str]:
+            buckets = list(filter(None, map(BUCKET_NAME.fullmatch, files.list_names(self._spark, version.path))))
+            if not buckets or self._key[0] not in keys.columns:
+                return [version.path]
+            return [f"{version.path}/{each[0]}" for each in buckets if int(each[2]) in wanted_buckets(int(each[1]))]
+
+        return self._merged(lambda versions: probably_among(self._load(versions, folders), keys))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Exactly the stored rows whose key is in `keys`."""
@@ -83,6 +109,8 @@ class StoredTable:
         if self._key:
             raise ValueError(f"The table in {self.path} has a key; upsert its rows")
         self._write(rows, APPENDED, tag)
+        if len(self._current_versions()) > MAX_PENDING_CHANGES:
+            self._compact()
 
     def upsert(self, rows: DataFrame, tag: str = "", remove: Column | None = None) -> None:
         """Insert or replace `rows`, which hold each key once. Those that meet `remove` delete their key instead."""
@@ -103,32 +131,39 @@ class StoredTable:
             if not rows.isEmpty():
                 self.upsert(rows)
 
-    def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _merged(self, load: Callable[[Sequence[Version]], DataFrame]) -> DataFrame:
         versions = self._current_versions()
         if not versions:
             raise StorageError(f"There is no complete table in {self.path}")
-        rows = narrow(self._load([version for version in versions if version.kind in (SNAPSHOT, APPENDED)]))
         pending = [version for version in versions if version.kind in (CHANGES, FOLDED)]
+        rows = load([version for version in versions if version not in pending]).drop("_file")
         if not pending:
             return rows
-        changes = self._latest_changes(pending, narrow)
-        untouched = null_safe_join(rows, changes.select(*self._key), self._key, "left_anti")
+        changes = self._latest_changes(pending, load)
+        keys = changes.select(*self._key)
+        if self._size(pending) <= FEW_CHANGES_BYTES:
+            untouched = null_safe_join(rows, keys, self._key, "left_anti")
+        else:
+            # Only the rows that may have changed are shuffled to meet the changes.
+            suspects = null_safe_join(probably_among(rows, keys), keys, self._key, "left_anti")
+            untouched = probably_among(rows, keys, invert=True).union(suspects)
         return untouched.unionByName(changes.where(~F.col("_is_removed")).drop("_is_removed"))
 
     def _compact(self) -> None:
-        snapshot, *pending = self._current_versions()
-        pending_bytes = sum(files.size_in_bytes(self._spark, version.path) for version in pending)
-        if pending_bytes >= SNAPSHOT_REWRITE_SHARE * files.size_in_bytes(self._spark, snapshot.path):
+        first, *pending = self._current_versions()
+        if first.kind != SNAPSHOT or self._size(pending) >= SNAPSHOT_REWRITE_SHARE * self._size([first]):
             self._write(self.read(), SNAPSHOT, "")
+        elif self._key:
+            self._write(self._latest_changes(pending, self._load), FOLDED, "")
         else:
-            self._write(self._latest_changes(pending, lambda rows: rows), FOLDED, "")
+            self._write(self._load(pending).drop("_file"), GATHERED, "")
 
-    def _latest_changes(self, pending: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _latest_changes(self, pending: Sequence[Version], load: Callable[[Sequence[Version]], DataFrame]) -> DataFrame:
         """The last change to each key. Folder names sort by age, and a key has at most one row in each folder."""
         if len(pending) == 1:
-            return narrow(self._load(pending))
+            return load(pending).drop("_file")
         return (
-            narrow(self._load(pending).withColumn("_file", F.col("_metadata.file_path")))
+            load(pending)
             .withColumn("_age", F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_file"))))
             .where(F.col("_age") == 1)
             .drop("_file", "_age")
@@ -138,12 +173,37 @@ class StoredTable:
         if tag and self.has(tag):
             return
         number = 1 + max((version.number for version in self._versions()), default=0)
+        path = f"{self.path}/{number:08d}-{kind}-{tag}"
         with files.storage_errors(f"write the table {self.path}"):
-            files.marked_writer(rows).parquet(f"{self.path}/{number:08d}-{kind}-{tag}")
-
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
+            buckets = self._bucket_count(rows) if self._key and kind != CHANGES else 1
+            if buckets == 1:
+                files.marked_writer(rows).parquet(path)
+                return
+            name = f"bucket_of_{buckets}"
+            rows.limit(0).write.parquet(f"{path}/{name}={SCHEMA_BUCKET}")
+            # Rebalancing gives a bucket one file, yet splits that of a dominant key over many tasks.
+            dealt = rows.withColumn(name, self._bucket(buckets)).hint("rebalance", name)
+            files.marked_writer(dealt).mode("append").partitionBy(name).parquet(path)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit("bucket"), self._key[0]), count)
+
+    def _bucket_count(self, rows: DataFrame) -> int:
+        """A power of two, by the size of the files that the rows come from."""
+        bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return min(2 ** (files.estimated_input_bytes(rows) // bucket_bytes).bit_length(), MAX_BUCKETS)
+
+    def _size(self, versions: Sequence[Version]) -> int:
+        return sum(files.size_in_bytes(self._spark, version.path) for version in versions)
+
+    def _load(
+        self, versions: Sequence[Version], folders: Callable[[Version], list[str]] = lambda version: [version.path]
+    ) -> DataFrame:
+        """The rows in the chosen folders of the versions, each with the `_file` that it is from."""
+        paths = [folder for version in versions for folder in folders(version)]
         with files.storage_errors(f"read the table {self.path}"):
-            return self._spark.read.parquet(*[version.path for version in versions])
+            rows = self._spark.read.parquet(*paths, recursiveFileLookup=True)
+        return rows.withColumn("_file", F.col("_metadata.file_path"))
 
     def _versions(self) -> list[Version]:
         """All version folders, complete or not, oldest first."""
@@ -157,7 +217,7 @@ class StoredTable:
         """The complete versions that no later snapshot or fold has superseded, oldest first."""
         current: list[Version] = []
         for version in reversed(self._versions()):
-            is_folded_away = version.kind != SNAPSHOT and bool(current) and current[-1].kind == FOLDED
+            is_folded_away = version.kind != SNAPSHOT and bool(current) and current[-1].kind in (FOLDED, GATHERED)
             if not is_folded_away and self._is_complete(version):
                 current.append(version)
                 if version.kind == SNAPSHOT:

@@ -9,7 +9,7 @@ from comeback.operators.customers import repeat_rule
 from comeback.operators.incremental import with_stored_id
 from comeback.schemas import ORDER_COLUMNS
 from comeback.session import work_folder
-from comeback.sources.inputs import read_table, stream_table
+from comeback.sources.inputs import folder_for_input, read_table, stream_table
 from comeback.sources.stored_table import StoredTable
 from comeback.streaming.orders import distinct_orders
 from comeback.streaming.runner import first_deliveries, no_rows, process_available
@@ -19,7 +19,7 @@ CUSTOMER = ["customer_id"]
 
 def stream_baseline_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the order count and baseline prediction of each customer in the feed, counting on from the log."""
-    folder = f"{work_folder(spark, work_dir)}/streamed_baseline"
+    folder = folder_for_input(spark, data_dir, "order_log", work_dir, "streamed_baseline")
     history = StoredTable(spark, f"{folder}/history", ORDER_COLUMNS)
     history.replace(clean_orders(read_table(spark, data_dir, "order_log")), "log")
     table = StoredTable(spark, f"{folder}/table", CUSTOMER)
@@ -46,7 +46,7 @@ def stream_repeat_failures(spark: SparkSession, data_dir: str, work_dir: str | N
             tallies = _add_up_failures(tallies.unionByName(table.lookup(tallies)))
         table.upsert(tallies, tag)
 
-    process_available(first_deliveries(orders, ["order_id"]), folder, count_batch)
+    process_available(first_deliveries(orders), folder, count_batch)
     customers = table.read() if table.exists() else _failure_tallies(no_rows(orders))
     return customers.where(F.col("failed_count") > 1).select(
         "customer_id", "order_count", "failed_count", F.get("first_failures", 1).alias("flagged_at")

@@ -10,7 +10,7 @@ from comeback.operators.evaluation import confusion_counts
 from comeback.schemas import CODE_COLUMNS
 from comeback.session import work_folder
 from comeback.sources.inputs import read_table, stream_table
-from comeback.streaming.runner import first_deliveries, maintain
+from comeback.streaming.runner import first_deliveries, maintain_sums
 
 LATE_AFTER_HOURS = 24
 EXPECTED_COLUMNS = ("voucher_amount", "delivery_fee", *CODE_COLUMNS)
@@ -26,16 +26,16 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, work_dir: str | None
         (F.col("received_at") > add_hours(order_time(), F.lit(LATE_AFTER_HOURS))).alias("late"),
         F.greatest(*[F.col(name).isNull() for name in EXPECTED_COLUMNS]).alias("incomplete"),
     )
-    days = (
-        first_deliveries(orders, ["order_id"])
-        .groupBy("order_date")
-        .agg(
+
+    def per_day(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("order_date").agg(
             F.count("*").alias("order_count"),
             *[F.count_if(kind).alias(f"{kind}_count") for kind in ("failed", "late", "incomplete")],
             F.sum(F.when(F.col("failed"), 0.0).otherwise(F.col("amount_paid"))).alias("total_paid"),
         )
-    )
-    return maintain(days, f"{work_folder(spark, work_dir)}/daily_orders", ["order_date"])
+
+    folder = f"{work_folder(spark, work_dir)}/daily_orders"
+    return maintain_sums(first_deliveries(orders), per_day, folder, ["order_date"])
 
 
 def stream_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,8 @@ def stream_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None
         .where(F.col("prediction").isNotNull())
         .select("run_id", "customer_id", "prediction", hour_start(F.col("scored_at")).alias("hour_start"))
     )
-    labels = read_table(spark, data_dir, "return_labels")
-    pairs = with_labels(first_deliveries(predictions, ["run_id", "customer_id"]), labels)
-    hours = confusion_counts(pairs, key).withColumns({"accuracy": metrics.accuracy(), "f1_1": metrics.f1(1)})
-    return maintain(hours, f"{work_folder(spark, work_dir)}/run_metrics", key)
+    labels, folder = read_table(spark, data_dir, "return_labels"), f"{work_folder(spark, work_dir)}/run_metrics"
+    hours = maintain_sums(
+        first_deliveries(predictions), lambda batch: confusion_counts(with_labels(batch, labels), key), folder, key
+    )
+    return hours.withColumns({"accuracy": metrics.accuracy(), "f1_1": metrics.f1(1)})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comeback.operators.cleaning import from_start_date
 from comeback.operators.features import ID_COLUMNS
-from comeback.operators.targets import TARGET_COLUMNS, rank_by_position
+from comeback.operators.targets import TARGET_COLUMNS, rank_by_position, with_int_rank
 from comeback.schemas import AMOUNT_COLUMNS, ORDER_COLUMNS
 from comeback.session import work_folder
 from comeback.sources.inputs import stream_table
@@ -18,7 +18,7 @@ def distinct_orders(feed: DataFrame) -> DataFrame:
     """A stream with each order of a valid date once, however often and however late it is delivered."""
     # Stream state compares bytes, so -0.0 has to become 0.0 to equal it as it does in a batch job.
     amounts = {name: F.col(name) + 0.0 for name in AMOUNT_COLUMNS}
-    return first_deliveries(from_start_date(feed).select(*ORDER_COLUMNS).withColumns(amounts), ORDER_COLUMNS)
+    return first_deliveries(from_start_date(feed).select(*ORDER_COLUMNS).withColumns(amounts))
 
 
 def stream_clean_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -38,4 +38,4 @@ def stream_order_targets(spark: SparkSession, data_dir: str, work_dir: str | Non
     orders = from_start_date(stream_table(spark, data_dir, "order_feed")).drop("received_at")
     ledger = OrderLedger(f"{folder}/table", no_rows(orders), positions=True)
     process_available(orders, folder, lambda batch, _: ledger.receive(batch))
-    return rank_by_position(ledger.read()).select(*ID_COLUMNS, "customer_order_rank", *TARGET_COLUMNS)
+    return with_int_rank(rank_by_position(ledger.read())).select(*ID_COLUMNS, "customer_order_rank", *TARGET_COLUMNS)

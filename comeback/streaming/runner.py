@@ -1,14 +1,14 @@
 """Runs a stream over everything that has arrived, exactly once, and stops."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from comeback.operators.frames import literal_frame
-from comeback.session import cached
+from comeback.session import cached, session_setting
 from comeback.sources.stored_table import StoredTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -22,18 +22,15 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return literal_frame(stream.sparkSession, [], stream.schema.toDDL())
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stream with each key once, however late it is repeated. Rows with the same key must be equal.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """The stream with each distinct row once, however late it is repeated; for `process_available`.
 
-    Spark's streaming deduplication shuffles every repeat to the task that holds its key. So that a flood of one row
-    cannot swamp that task, each reading task first drops the repeats that it sees together.
+    Spark's streaming deduplication shuffles every repeat to the task that holds its key. An aggregate collapses a flood
+    of one row before the shuffle. A row is new if the first micro-batch to see it is also the latest.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
+    return seen.where(F.col("_first") == F.col("_latest")).drop("_first", "_latest")
 
 
 def process_available(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, str], None]) -> None:
@@ -62,20 +59,22 @@ def process_available(stream: DataFrame, folder: str, apply_batch: Callable[[Dat
         query.stop()
 
 
-def maintain(aggregate: DataFrame, folder: str, key: list[str]) -> DataFrame:
-    """Keep a stored table equal to a streaming aggregate by upserting the groups that each batch changes."""
-    table = StoredTable(aggregate.sparkSession, f"{folder}/table", key)
-    process_available(aggregate, folder, table.upsert)
-    return table.read() if table.exists() else no_rows(aggregate)
+def maintain_sums(stream: DataFrame, tally: Callable[[DataFrame], DataFrame], folder: str, key: list[str]) -> DataFrame:
+    """Keep a stored table equal to the `tally` of the whole stream, whose columns other than `key` must be sums."""
+    table = StoredTable(stream.sparkSession, f"{folder}/table", key)
+
+    def add_batch(batch: DataFrame, tag: str) -> None:
+        tallies = tally(batch)
+        if table.exists():
+            sums = [F.sum(name).alias(name) for name in tallies.drop(*key).columns]
+            tallies = tallies.unionByName(table.lookup(tallies)).groupBy(key).agg(*sums)
+        table.upsert(tallies, tag)
+
+    process_available(stream, folder, add_batch)
+    return table.read() if table.exists() else tally(no_rows(stream))
 
 
 def _start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
     """Without a watermark the state only grows, so it goes to RocksDB unless the session has chosen a store itself."""
-    with _starting:
-        if spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        spark.conf.set(STATE_STORE_SETTING, ROCKS_DB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(STATE_STORE_SETTING)
+    with _starting, session_setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKS_DB)):
+        return writer.start()

@@ -3,18 +3,21 @@
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from comeback.errors import NoTrainingRowsError, StorageError
-from comeback.models import boosting
-from comeback.models.boosting import ValidationCurve, fit_boosted, split_counts
+from comeback.models import boosting, training_rows
+from comeback.models.boosting import ValidationCurve, boosting_estimator, fit_boosted, split_counts
 from comeback.models.fitted import FittedModel
 from comeback.operators.features import feature_table
 from comeback.operators.splits import split_by_time
 from comeback.operators.targets import filled_gap
-from comeback.settings import BOOSTED_MODELS, RunSettings
+from comeback.session import staged
+from comeback.settings import BOOSTED_MODELS, BOOSTED_REGRESSOR, RunSettings
+from comeback.sources.inputs import read_table
 from tests.builders import order, order_frame
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 PATIENCE = 3
 
@@ -58,7 +61,7 @@ def test_split_counts_cover_every_inner_node(fit):
 def test_a_saved_model_scores_the_same(spark, fit, small_features, tmp_path):
     fit.model.save(spark, str(tmp_path))
     loaded = FittedModel.load(spark, str(tmp_path))
-    assert (loaded.layout, loaded.settings) == (fit.model.layout, fit.model.settings)
+    assert (loaded.layout, loaded.settings, loaded.bins) == (fit.model.layout, fit.model.settings, fit.model.bins)
     assert rows_of(loaded.score(small_features)) == rows_of(fit.model.score(small_features))
 
 
@@ -81,10 +84,53 @@ def test_growing_in_several_attempts_gives_the_same_model(small_features, monkey
 def test_a_single_order_is_enough(spark, model_name, split_data):
     features = feature_table(order_frame(spark, [order(1, "a", "2016-01-01", rank=None, voucher_amount=None)]))
     settings = RunSettings(model_name, split_data=split_data, early_stopping_rounds=0, random_state=-(10**30))
-    scored = fit_boosted(features, settings).model.score(features).first().asDict()
+    fit = fit_boosted(features, settings)
+    assert (fit.patience, fit.trained_on_validation) == (1, split_data == "normal")
+    scored = fit.score(features).first().asDict()
     assert math.isfinite(scored.get("score", scored.get("predicted_hours")))
 
 
+@pytest.fixture(scope="module")
+def medium_features(spark, medium_dir):
+    """More rows than MLlib would look at to find its thresholds."""
+    return staged(feature_table(read_table(spark, medium_dir, "order_log")))
+
+
+def outputs(features, model_name):
+    scored = fit_boosted(features, RunSettings(model_name), max_rounds=6).score(features)
+    return rows_of(scored.drop(*features.drop("order_id").columns))
+
+
+@pytest.mark.parametrize("model_name", BOOSTED_MODELS)
+def test_parallelism_changes_no_prediction(medium_features, configure, monkeypatch, model_name):
+    monkeypatch.setattr(training_rows, "MIN_PARTITION_ROWS", 5_000)
+    in_one_piece = outputs(medium_features.coalesce(1), model_name)
+    configure("spark.sql.shuffle.partitions", 3)
+    assert outputs(medium_features.repartition(5), model_name) == in_one_piece
+
+
+def test_the_regressor_does_not_even_depend_on_its_own_partitions(medium_features, monkeypatch):
+    in_one_piece = outputs(medium_features, BOOSTED_REGRESSOR)
+    monkeypatch.setattr(training_rows, "MIN_PARTITION_ROWS", 5_000)
+    assert_same_rows(outputs(medium_features, BOOSTED_REGRESSOR), in_one_piece)
+
+
+def test_each_further_tree_of_the_regressor_takes_three_tenths_of_the_residual(spark):
+    # A stump explains the first feature and leaves residuals of 5, which the second feature explains.
+    corners = [(Vectors.dense(one, two), 100.0 * one + 10.0 * two, 1.0) for one in (0, 1) for two in (0, 1)]
+    rows = spark.createDataFrame(corners * 10, ["features", "label", "weight"])
+    model = boosting_estimator(is_classifier=False, row_count=40, seed=1).setMaxDepth(1).setMaxIter(2).fit(rows)
+    assert [abs(row.label - row.prediction) for row in model.transform(rows).collect()] == pytest.approx([3.5] * 40)
+
+
+def test_a_missing_value_is_told_from_every_real_one(spark):
+    orders = [order(number, f"c{number}", "2016-01-01", voucher_amount=[None, 0.0][number % 2]) for number in range(40)]
+    is_missing = F.col("voucher_amount").isNull().cast("int")
+    features = feature_table(order_frame(spark, orders)).withColumn("is_returning_customer", is_missing)
+    scored = fit_boosted(features, RunSettings(), max_rounds=1).score(features)
+    assert all(row.prediction == row.is_returning_customer for row in scored.collect())
+
+
 def test_no_orders_are_not_enough(small_features):
     with pytest.raises(NoTrainingRowsError):
         fit_boosted(small_features.limit(0), RunSettings())

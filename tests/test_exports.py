@@ -76,9 +76,40 @@ def test_a_rerun_adds_only_new_exports(spark, tmp_path, load):
     assert len(quarantined(spark, tmp_path)) == 2
 
 
-def test_a_stop_between_the_two_writes_repeats_no_line(spark, tmp_path, load):
+def test_a_part_that_comes_late_is_loaded(tmp_path, load):
+    write_export(tmp_path / "in/large.csv.gz/part-0.gz", order_line(GOOD))
+    load()
+    write_export(tmp_path / "in/large.csv.gz/part-1.gz", order_line(SPARSE))
+    (tmp_path / "in/large.csv.gz/_SUCCESS").touch()
+    assert_same_rows(load(), values(GOOD, SPARSE))
+
+
+def test_an_export_with_only_a_header_is_loaded_once(tmp_path, load):
+    write_export(tmp_path / "in/1.csv.gz", ORDER_HEADER)
+    load()
+    written = set(tmp_path.rglob("*"))
+    assert (load(), set(tmp_path.rglob("*"))) == ([], written)
+
+
+@pytest.mark.parametrize("path", ["_late.csv.gz", "large.csv.gz/.part-1.gz"])
+def test_an_export_that_spark_would_skip_fails_clearly(tmp_path, load, path):
+    write_export(tmp_path / "in" / path, order_line(GOOD))
+    with pytest.raises(StorageError, match=f"{path}.*rename it"):
+        load()
+
+
+def test_an_export_that_was_rewritten_fails_clearly(tmp_path, load):
+    write_export(tmp_path / "in/1.csv.gz", order_line(GOOD))
+    load()
+    write_export(tmp_path / "in/1.csv.gz", order_line(GOOD), order_line(SPARSE))
+    with pytest.raises(StorageError, match="1.csv.gz has changed"):
+        load()
+
+
+@pytest.mark.parametrize("write", [1, 2, 3])
+def test_a_stop_at_any_write_repeats_no_line(spark, tmp_path, load, write):
     write_export(tmp_path / "in/1.csv.gz", order_line(GOOD), "junk")
-    with stop_at_write(2), pytest.raises(Stop):
+    with stop_at_write(write), pytest.raises(Stop):
         load()
     assert load() == values(GOOD)
     assert len(quarantined(spark, tmp_path)) == 1

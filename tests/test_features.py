@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from comeback.errors import StorageError
-from comeback.operators import encoding
-from comeback.operators.encoding import Vocabulary
+from comeback.operators.encoding import MAX_INDICATORS_SETTING, Vocabulary
 from comeback.operators.features import FeatureLayout, feature_table, scoring_rows
 from comeback.operators.frames import literal_frame
 from comeback.schemas import RETURN_LABELS
@@ -59,8 +58,8 @@ def test_scoring_rows_pair_the_last_order_with_the_given_label(spark, count_fail
     assert rows_of(rows.select("customer_id", "is_returning_customer", "order_id")) == expected
 
 
-def test_a_column_with_too_many_values_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 3)
+def test_a_column_with_too_many_values_is_refused(spark, configure):
+    configure(MAX_INDICATORS_SETTING, 3)
     with pytest.raises(ValueError, match="too many"):
         Vocabulary.learn(order_frame(spark, LOG))
 

@@ -7,6 +7,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
+from comeback.errors import ConvergenceError
+from comeback.models import shared_passes
 from comeback.models.fitted import FittedModel, feature_vector
 from comeback.models.logistic import PenaltySearch, coefficients, fit_logistic, search_penalties
 from comeback.operators.features import FeatureLayout, feature_table
@@ -61,7 +63,14 @@ def test_a_saved_model_scores_the_same(spark, small_features, tmp_path):
     assert rows_of(FittedModel.load(spark, str(tmp_path)).score(small_features)) == rows_of(model.score(small_features))
 
 
-def test_the_search_agrees_with_mllib(small_features):
+def test_a_fit_that_does_not_converge_fails(small_features, monkeypatch):
+    monkeypatch.setattr(shared_passes, "MAX_PASSES", 2)
+    with pytest.raises(ConvergenceError):
+        fit_logistic(small_features, LOGISTIC_RUN, c_value=1.0)
+
+
+def test_the_search_agrees_with_mllib_when_the_fits_take_turns(small_features, monkeypatch):
+    monkeypatch.setattr(shared_passes, "MAX_SUMS_PER_JOB", 2_500)
     c_values, count = [0.01, 100.0], small_features.count()
     rows = with_folds(small_features, 2, "is_returning_customer").select(
         "fold",

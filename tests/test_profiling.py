@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from comeback.operators import profiling
 from comeback.operators.frames import literal_frame
+from comeback.operators.targets import rank_by_position
 from comeback.plans import exploration_sql
 from comeback.plans.exploration import exploration_report
 from comeback.sources.stored_table import StoredTable
@@ -51,3 +52,10 @@ def test_the_report_stores_every_profile(spark, small_dir, tmp_path):
     for name in names:
         stored = StoredTable(spark, f"{tmp_path}/profile/{name}").read()
         assert_matches_sql(stored, getattr(exploration_sql, name.upper()), small_dir)
+
+
+def test_a_rank_beyond_32_bits_is_profiled(spark):
+    rank = "customer_order_rank"
+    ranked = rank_by_position(literal_frame(spark, [(1,), (2**31,)], "position long"))
+    summary = profiling.summarize(profiling.value_counts(ranked, {rank: F.col(rank).cast("double")}), [rank]).first()
+    assert summary[-1] == 2**31

@@ -1,12 +1,14 @@
 """Stored tables behave like a dictionary, whenever a job stops."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from comeback.errors import StorageError
 from comeback.operators.frames import literal_frame
+from comeback.session import Staging, staged
 from comeback.sources import stored_table
 from comeback.sources.stored_table import StoredTable
 from tests.comparison import assert_same_rows, rows_of
@@ -42,6 +44,37 @@ def test_an_upsert_writes_only_its_own_rows(spark, tmp_path, table):
     assert rows_of(table.lookup(entries(spark, {"7": 0, "8": 0, "absent": 0}))) == [("7", -7), ("8", 8)]
 
 
+def test_a_search_in_a_large_table_opens_few_of_its_files(spark, table, configure, monkeypatch):
+    configure(stored_table.BUCKET_BYTES_SETTING, 300)
+    monkeypatch.setattr(stored_table, "FEW_CHANGES_BYTES", 0)
+    expected = {str(number): number for number in range(1_000)}
+    table.replace(staged(entries(spark, expected).coalesce(1)))
+    table.upsert(entries(spark, {"7": -7, None: 0}).coalesce(1))
+    found = table.lookup(entries(spark, {"7": 0, "8": 0}))
+    assert rows_of(found) == [("7", -7), ("8", 8)]
+    assert len(found.inputFiles()) <= 4 < 30 < len(table.read().inputFiles())
+    assert table.lookup(entries(spark, {})).collect() == []
+    assert_same_rows(rows_of(table.read()), list((expected | {"7": -7, None: 0}).items()))
+
+
+@pytest.mark.parametrize("rewrite_share", [0, 10**6])
+def test_appended_versions_are_merged(spark, tmp_path, monkeypatch, rewrite_share):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(stored_table, "SNAPSHOT_REWRITE_SHARE", rewrite_share)
+    journal = StoredTable(spark, str(tmp_path))
+    for number in [*range(7), 0]:
+        journal.append(entries(spark, {"line": number}), f"batch_{number}")
+    assert rows_of(journal.read()) == [("line", number) for number in range(7)]
+    assert len({path.rpartition("/")[0] for path in journal.read().inputFiles()}) <= 2
+
+
+def test_staged_tables_go_with_their_owner(spark, tmp_path):
+    with mock.patch("comeback.session.shared_folder", return_value=str(tmp_path)), Staging(spark) as staging:
+        assert staging.stage(entries(spark, {"a": 1})).count() == 1
+        (tmp_path / "not staged").touch()
+    assert [path.name for path in tmp_path.iterdir()] == ["not staged"]
+
+
 def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, table):
     table.replace(entries(spark, {"a": 1}))
     with stop_at_write(1), pytest.raises(Stop):

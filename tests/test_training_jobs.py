@@ -11,11 +11,11 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from comeback.models.experiment import Experiment, evaluate_run
 from comeback.plans import diagnostics, training
 from comeback.plans.analysis_sql import BASELINE_PREDICTIONS
-from comeback.plans.common_sql import ACCURACY, LABELS, LAST_KEPT_ORDERS, f1
+from comeback.plans.common_sql import ACCURACY, KEPT_SEQUENCE, LABELS, LAST_KEPT_ORDERS, f1
 from comeback.plans.preparation_sql import CHRONOLOGICAL_SPLIT
 from comeback.settings import RunSettings
 from tests.builders import awkward_tables, write_tables
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.faults import Stop
 
 SCORED_CUSTOMERS = f"SELECT * FROM {LAST_KEPT_ORDERS} JOIN {LABELS} USING (customer_id)"
@@ -91,7 +91,24 @@ def test_a_saved_model_scores_every_customer_as_before(spark, small_dir):
     scores = training.score_saved_model(spark, small_dir)
     expected = f"SELECT customer_id, order_id FROM {LAST_KEPT_ORDERS}"
     assert_matches_sql(scores.select("customer_id", "order_id"), expected, small_dir)
-    assert all(row.score == pytest.approx(row.score_before_save, abs=1e-9) for row in scores.collect())
+    rows = scores.collect()
+    assert all(row.score == pytest.approx(row.score_before_save, abs=1e-9) for row in rows)
+    repeats = dict(run_sql(f"SELECT customer_id, place > 1 FROM {LAST_KEPT_ORDERS}", small_dir)[1])
+    once, more = (np.mean([row.score for row in rows if repeats[row.customer_id] == kind]) for kind in (False, True))
+    assert once < more
+
+
+def test_a_recorded_regressor_shows_its_curve_without_a_fit_and_beats_the_mean(
+    spark, medium_dir, work_dir, comparison, monkeypatch
+):
+    monkeypatch.delattr(diagnostics, "fit_model")
+    best = diagnostics.regressor_validation_curve(spark, medium_dir, str(work_dir)).where("is_best").first()
+    targets = f"""
+        SELECT is_validation, coalesce(time_to_next_order, 20000) FROM ({CHRONOLOGICAL_SPLIT})
+        JOIN {KEPT_SEQUENCE} USING (order_id)
+    """
+    is_validation, hours = map(np.array, zip(*run_sql(targets, medium_dir)[1]))
+    assert best.validation_rmse < np.sqrt(np.mean((hours[is_validation] - hours[~is_validation].mean()) ** 2))
 
 
 def test_the_regressor_curve_ends_twenty_trees_after_its_best(spark, small_dir):
@@ -112,8 +129,8 @@ def test_the_classifier_curve_validates_on_the_latest_fifth(spark, medium_dir, w
     assert curve.where("is_best").first().validation_error <= 0.35
 
 
-def test_both_boosted_models_split_on_the_customers_history(spark, small_dir):
-    rows = diagnostics.feature_importance(spark, small_dir).collect()
+def test_both_boosted_models_split_on_the_customers_history(spark, medium_dir, work_dir):
+    rows = diagnostics.feature_importance(spark, medium_dir, str(work_dir)).collect()
     users = {row.model_name for row in rows if row.feature in ("customer_order_rank", "time_since_last_order")}
     assert users == {"boosted_classifier", "boosted_regressor"}
     assert all(1 <= row.importance <= 63 * row.tree_count for row in rows)
@@ -136,6 +153,8 @@ def test_the_penalty_search_covers_ten_candidates(spark, small_dir):
     candidates = diagnostics.logistic_penalty_search(spark, small_dir).orderBy("candidate_no").collect()
     assert [row.c_value for row in candidates] == pytest.approx([10 ** (-4 + 8 * number / 9) for number in range(10)])
     assert [row for row in candidates if row.is_best] == [max(candidates, key=lambda row: row.mean_accuracy)]
+    ((positives,),) = run_sql(f"SELECT avg(is_returning_customer) FROM {KEPT_SEQUENCE}", small_dir)[1]
+    assert max(row.mean_accuracy for row in candidates) >= max(positives, 1 - positives) + 0.04
 
 
 def test_requests_are_checked_one_by_one_and_resume_after_a_stop(spark, tmp_path, monkeypatch):
