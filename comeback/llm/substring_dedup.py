@@ -84,10 +84,13 @@ def _repeated_spans(texts: DataFrame, windows: Windows, run_suffixes: int, max_f
         .withColumn("data", F.substring("data", F.col("position") + 1, SLICE_BYTES + windows.size - 1))
     )
     sort = _plan(slices, windows, run_suffixes, max_fan)
+    # Tasks follow the buckets and not the session's setting. With twice as many, few buckets have to share one.
+    tasks = 2 * sort.fan**sort.levels
     runs = slices.mapInArrow(sort.first_runs, RUNS)
     for level in range(2, sort.levels + 1):
-        runs = runs.groupBy("prefix", "stripe").applyInArrow(sort.merger_for(level), RUNS)
-    return runs.groupBy("prefix").applyInArrow(lambda bucket: sort.report(bucket), SPANS)
+        groups = runs.repartition(tasks, "prefix", "stripe").groupBy("prefix", "stripe")
+        runs = groups.applyInArrow(sort.merger_for(level), RUNS)
+    return runs.repartition(tasks, "prefix").groupBy("prefix").applyInArrow(lambda bucket: sort.report(bucket), SPANS)
 
 
 def _plan(slices: DataFrame, windows: Windows, run_suffixes: int, max_fan: int) -> "MergeSort":
