@@ -135,9 +135,9 @@ class ChatTemplate:
         ids = np.fromiter(chain.from_iterable(segments), np.int32, starts[-1])
         return {"input_ids": ids, "loss_mask": np.cumsum(steps[:-1], dtype=np.int8)}
 
-    def read(self, ids: list[int], mask: list[int]) -> dict:
+    def read(self, ids: np.ndarray, mask: np.ndarray) -> dict:
         vocabulary, roles = self._encoding.n_vocab, {marker: role for role, marker in ROLE_MARKERS.items()}
-        marks = [position for position, token in enumerate(ids) if token >= vocabulary]
+        marks = np.flatnonzero(ids >= vocabulary)
         pieces = [
             (CONTROLS[ids[at] - vocabulary], self._decode(ids[at + 1 : end])) for at, end in pairwise([*marks, None])
         ]
@@ -146,7 +146,7 @@ class ChatTemplate:
             for number, (control, text) in enumerate(pieces)
             if control in roles or control == END_OF_ROLE
         ]
-        learned = [token for token, counts in zip(ids, mask, strict=True) if counts and token < vocabulary]
+        learned = ids[(mask == 1) & (ids < vocabulary)]
         formatted = "".join(chain.from_iterable(pieces))
         return {"turns": turns, "loss_text": unescape(self._decode(learned)), "formatted": formatted}
 
@@ -158,8 +158,8 @@ class ChatTemplate:
     def _encode(self, text: str) -> list[int]:
         return encode(self._encoding, escape(text))
 
-    def _decode(self, ids: list[int]) -> str:
-        return self._encoding.decode(ids, errors="strict")
+    def _decode(self, ids: np.ndarray) -> str:
+        return self._encoding.decode(ids.tolist(), errors="strict")
 
 
 def _digests(conv_id: object, parts: Iterator[dict]) -> dict:

@@ -115,13 +115,17 @@ def over_texts(function: Callable[[Texts], pa.Array], returns: str, text: Column
 
 
 def over_rows(function: Callable[..., object], returns: str, *columns: Column) -> Column:
-    """A column of type `returns`, for work that must see each row as Python objects. Few are alive at a time."""
+    """A column of type `returns`, for work that must see one row at a time. Arrays of integers come as NumPy arrays."""
     kind = to_arrow_type(DataType.fromDDL(returns))
 
+    def unpacked(values: pa.Array) -> Iterable:
+        is_integers = pa.types.is_list(values.type) and pa.types.is_integer(values.type.value_type)
+        return values.to_numpy(zero_copy_only=False) if is_integers else values.to_pylist()
+
     @F.arrow_udf(returns)
     def in_slices(arguments: pa.Array) -> pa.Array:
         slices = (arguments[start : start + SLICE_ROWS] for start in range(0, max(len(arguments), 1), SLICE_ROWS))
-        results = ([function(*row.values()) for row in part.to_pylist()] for part in slices)
+        results = (list(map(function, *map(unpacked, part.flatten()))) for part in slices)
         return pa.concat_arrays([pa.array(values, kind) for values in results])
 
     return in_slices(F.struct(*[value.alias(f"argument_{number}") for number, value in enumerate(columns)]))
