@@ -39,8 +39,6 @@ LABEL = "is_returning_customer"
 MAX_ROUNDS = 100
 MAX_DEPTH = 6
 LEARNING_RATE = 0.3
-# Among a handful of rows many splits gain the same, and rounding would pick one.
-MIN_LEAF_ROWS = 15
 
 # The trees grown at the first attempt, as a multiple of the patience. This affects only the time taken. MLlib gives
 # the first tree full weight, which brings a regressor close to its best at once.
@@ -173,7 +171,6 @@ def boosting_estimator(is_classifier: bool, row_count: int, seed: int) -> GBTCla
     return (GBTClassifier if is_classifier else GBTRegressor)(
         weightCol="weight",
         maxDepth=MAX_DEPTH,
-        minInstancesPerNode=MIN_LEAF_ROWS,
         stepSize=LEARNING_RATE if is_classifier else LEARNING_RATE / 2,
         maxBins=max(MAX_BINS, min(math.isqrt(row_count) + 1, math.isqrt(2**31 - 1))),
         seed=seed % 2**62,

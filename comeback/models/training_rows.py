@@ -14,6 +14,7 @@ from comeback.operators.frames import for_summarizing
 
 # A fit runs hundreds of short jobs, so a task needs enough rows to outweigh its start, yet few enough to stay cached.
 MIN_PARTITION_ROWS = 30_000
+MIN_TREE_PARTITION_ROWS = 60_000
 MAX_PARTITION_ROWS = 1_000_000
 MAX_SMALL_PARTITIONS = 256
 
@@ -21,15 +22,16 @@ MAX_SMALL_PARTITIONS = 256
 BLOCK_ROWS = 2_048
 
 
-def training_partitions(row_count: int) -> int:
+def training_partitions(row_count: int, fewest_rows: int = MIN_PARTITION_ROWS) -> int:
     """Depends on the rows alone, so that a fit adds up the same numbers on any cluster."""
-    power_of_two = 2 ** (row_count // (2 * MIN_PARTITION_ROWS)).bit_length()
+    power_of_two = 2 ** (row_count // (2 * fewest_rows)).bit_length()
     return max(math.ceil(row_count / MAX_PARTITION_ROWS), min(power_of_two, MAX_SMALL_PARTITIONS))
 
 
 def in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
     """Spread rows evenly, in an order that depends on nothing but their order_id, also when they are recomputed."""
-    return rows.repartition(training_partitions(row_count), "order_id").sortWithinPartitions("order_id")
+    partitions = training_partitions(row_count, MIN_TREE_PARTITION_ROWS)
+    return rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")
 
 
 def as_blocks(rows: DataFrame) -> DataFrame:

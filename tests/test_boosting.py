@@ -103,7 +103,7 @@ def outputs(features, model_name):
 
 @pytest.mark.parametrize("model_name", BOOSTED_MODELS)
 def test_parallelism_changes_no_prediction(medium_features, configure, monkeypatch, model_name):
-    monkeypatch.setattr(training_rows, "MIN_PARTITION_ROWS", 5_000)
+    monkeypatch.setattr(training_rows, "MIN_TREE_PARTITION_ROWS", 5_000)
     in_one_piece = outputs(medium_features.coalesce(1), model_name)
     configure("spark.sql.shuffle.partitions", 3)
     assert outputs(medium_features.repartition(5), model_name) == in_one_piece
@@ -111,7 +111,7 @@ def test_parallelism_changes_no_prediction(medium_features, configure, monkeypat
 
 def test_the_regressor_does_not_even_depend_on_its_own_partitions(medium_features, monkeypatch):
     in_one_piece = outputs(medium_features, BOOSTED_REGRESSOR)
-    monkeypatch.setattr(training_rows, "MIN_PARTITION_ROWS", 5_000)
+    monkeypatch.setattr(training_rows, "MIN_TREE_PARTITION_ROWS", 5_000)
     assert_same_rows(outputs(medium_features, BOOSTED_REGRESSOR), in_one_piece)
 
 
