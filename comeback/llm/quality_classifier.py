@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ MAX_TRAINING_ROWS = 20_000
 INDICATORS_PER_SHARD = 4_000_000
 PASSES_PER_ROUND = 5
 MAX_ROUNDS = 200
+# Noisy labels leave a large loss, of which a small share is close enough.
+RELATIVE_GAP = 0.015
 
 # Tokens are runs of letters and digits, or of ASCII punctuation.
 TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[!-~]")
@@ -78,7 +81,7 @@ def fit_quality_model(
 
     At most `max_training_rows` labelled documents are used, chosen by a hash of their id. `cost` weighs the hinge loss
     against the size of the weights. The fit ends when the duality gap is at most `tolerance` per example and unit of
-    cost, and raises `ConvergenceError` if it never is.
+    cost, or `RELATIVE_GAP` of the objective, and raises `ConvergenceError` if it never is.
 
     Null ids, other labels, ids with both labels and labels without a document are ignored. A null text is an empty
     one, and repeated rows count once. Without any example, the model gives every text a score of 0.5.
@@ -148,12 +151,17 @@ def _unit_values(ratios: np.ndarray, features: np.ndarray, owners: np.ndarray) -
 
 
 def _descend(examples: DataFrame, ratios: np.ndarray, shards: int, cost: float, max_gap: float) -> np.ndarray:
-    """The weights, with the bias last. They and one dual variable per example are all that a round passes on."""
+    """The weights, with the bias last. They and one dual variable per example are all that a round passes on.
+
+    Shards that share common n-grams hold each other back, so each round starts ahead of the last result, with
+    Nesterov's momentum. The primal objective swings meanwhile, so the gap is measured from the best weights so far.
+    """
     context = examples.sparkSession.sparkContext
-    weights, duals = np.zeros(len(ratios) + 1), {}
+    best = start = weights = np.zeros(len(ratios) + 1)
+    lowest, start_duals, duals = np.inf, {}, {}
     with cached(examples.withColumn("shard", F.pmod(F.hash("doc_id"), shards)).repartition(shards, "shard")) as sharded:
-        for _ in range(MAX_ROUNDS):
-            state = context.broadcast((ratios, weights, duals))
+        for number in range(MAX_ROUNDS):
+            state = context.broadcast((ratios, start, start_duals))
             steps = (
                 sharded.groupBy("shard")
                 .applyInArrow(
@@ -163,11 +171,17 @@ def _descend(examples: DataFrame, ratios: np.ndarray, shards: int, cost: float,
                 .collect()
             )
             state.destroy()
-            gap = weights @ weights + cost * sum(step.loss for step in steps) - sum(map(np.sum, duals.values()))
-            if gap <= max_gap:
-                return weights
-            weights = weights + sum(np.frombuffer(step.change) for step in sorted(steps))
+            if (objective := start @ start / 2 + cost * sum(step.loss for step in steps)) < lowest:
+                best, lowest = start, objective
+            earlier, earlier_duals = weights, duals
+            weights = start + sum(np.frombuffer(step.change) for step in sorted(steps))
             duals = {step.shard: np.frombuffer(step.duals) for step in steps}
+            gap = lowest + weights @ weights / 2 - sum(map(np.sum, duals.values()))
+            if gap <= max(max_gap, RELATIVE_GAP * lowest):
+                return best
+            momentum = number / (number + 3)
+            start = weights + momentum * (weights - earlier)
+            start_duals = {shard: own + momentum * (own - earlier_duals.get(shard, 0)) for shard, own in duals.items()}
     raise ConvergenceError(f"The duality gap is still {gap:.3g} after {MAX_ROUNDS} rounds.")
 
 
@@ -190,7 +204,8 @@ def _descend_on_shard(
 
     loss = sum(max(0.0, 1 - start[features] @ values) for features, values, _ in vectors)
     weights, duals = start.copy(), all_duals.get(number, np.zeros(len(rows))).copy()
-    generator = np.random.default_rng(number)
+    # Each round visits the examples in other orders, and a retried task in the same ones.
+    generator = np.random.default_rng([number, xxhash.xxh3_64_intdigest(duals)])
     for _ in range(PASSES_PER_ROUND):
         for example in generator.permutation(len(vectors)):
             features, values, square = vectors[example]
