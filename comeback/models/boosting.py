@@ -42,7 +42,7 @@ LEARNING_RATE = 0.3
 
 # The trees grown at the first attempt, as a multiple of the patience. This affects only the time taken. MLlib gives
 # the first tree full weight, which brings a regressor close to its best at once.
-FIRST_ATTEMPT_CLASSIFIER = 2.5
+FIRST_ATTEMPT_CLASSIFIER = 1.75
 FIRST_ATTEMPT_REGRESSOR = 1.25
 
 SPLIT_SCHEMA = "model_name string, feature string, importance long, tree_count int"
