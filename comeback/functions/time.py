@@ -42,6 +42,10 @@ def from_hour_number(hours: Column) -> Column:
     return _epoch() + F.expr("INTERVAL 1 HOUR") * hours
 
 
+def day_of_hour_number(hours: Column) -> Column:
+    return F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+
+
 def hour_start(time: Column) -> Column:
     """The beginning of the clock hour."""
     return add_hours(time.cast("date").cast("timestamp_ntz"), F.hour(time))

@@ -16,8 +16,11 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 64
 MAX_SUMMARY_TASKS = 10_000
 
-# 32 MiB of bits: with ten million keys, 4% of the other rows slip through.
-KEY_FILTER_BITS = 2**28
+# A key sets one bit in each word of its block. Under 0.1% of other rows slip through a filter of up to 33 million keys.
+# There it stops growing, at 128 MiB of bits: 1% slip through with 100 million keys, and most with over 500 million.
+FILTER_WORDS = 4
+KEYS_PER_BLOCK, MOST_KEYS_PER_BLOCK = 8, 128
+MAX_FILTER_BLOCKS = 2**22
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -39,18 +42,38 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
-    """The rows that match a row of `keys` in all its columns, and a few that do not. `rows` is not shuffled.
+class KeyFilter:
+    """A blocked Bloom filter of the rows of `keys`, which sifts a table without shuffling it. Null matches null.
 
-    The keys are hashed into a set of bits, whose size is capped however many they are, and only that is broadcast.
-    With `invert`, exactly the other rows are returned.
+    The keys are counted to size it. Only its bits are broadcast, and if the keys are so many that the largest filter
+    would stop few rows, nothing is broadcast and every row passes.
     """
-    slot = F.pmod(F.xxhash64(*keys.columns), KEY_FILTER_BITS)
-    word, bit = F.shiftright(slot, 6), F.pmod(slot, 64).cast("int")
-    words = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word")
-    bits = words.agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
-    return rows.join(F.broadcast(bits), is_set, "left_anti" if invert else "left_semi")
+
+    def __init__(self, keys: DataFrame):
+        count = keys.count()
+        blocks = min(count // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+        self._is_saturated = count > blocks * MOST_KEYS_PER_BLOCK
+
+        hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+        block = F.pmod(F.shiftright(hashed, 6 * FILTER_WORDS), blocks)
+        bits = {f"_word_{word}": F.pmod(F.shiftright(hashed, 6 * word), 64).cast("int") for word in range(FILTER_WORDS)}
+        words = [F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in bits.items()]
+        are_set = [F.bit_get(word, bit) == 1 for word, bit in bits.items()]
+        self._blocks = F.broadcast(keys.groupBy(block.alias("_block")).agg(*words))
+        self._is_match = reduce(operator.and_, are_set, block == F.col("_block"))
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that match a key in all its columns, and a few that do not."""
+        return rows if self._is_saturated else rows.join(self._blocks, self._is_match, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that are not `passed`."""
+        return rows.limit(0) if self._is_saturated else rows.join(self._blocks, self._is_match, "left_anti")
+
+
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of `keys` in all its columns, and a few that do not. `rows` is not shuffled."""
+    return KeyFilter(keys).passed(rows)
 
 
 def join_per_group(rows: DataFrame, groups: DataFrame, on: Sequence[str], row_bytes: int) -> DataFrame:

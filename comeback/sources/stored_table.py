@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comeback.errors import StorageError
-from comeback.operators.frames import null_safe_join, probably_among
+from comeback.operators.frames import KeyFilter, null_safe_join
 from comeback.session import cached
 from comeback.sources import files
 
@@ -55,11 +55,14 @@ class StoredTable:
 
     A write may carry a `tag` that names its input. A write whose tag is already in the table is skipped, which is
     what makes a rerun or a replayed micro-batch harmless.
+
+    The rows of each file are `sorted_by` these columns, so that a filter on a range of the first skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: Sequence[str] = ()):
         self._spark = spark
         self._key = list(key)
+        self._sorted_by = list(sorted_by)
         self.path = path
 
     def exists(self) -> bool:
@@ -95,7 +98,8 @@ class StoredTable:
                 return [version.path]
             return [f"{version.path}/{each[0]}" for each in buckets if int(each[2]) in wanted_buckets(int(each[1]))]
 
-        return self._merged(lambda versions: probably_among(self._load(versions, folders), keys))
+        wanted = KeyFilter(keys)
+        return self._merged(lambda versions: wanted.passed(self._load(versions, folders)))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Exactly the stored rows whose key is in `keys`."""
@@ -145,8 +149,8 @@ class StoredTable:
             untouched = null_safe_join(rows, keys, self._key, "left_anti")
         else:
             # Only the rows that may have changed are shuffled to meet the changes.
-            suspects = null_safe_join(probably_among(rows, keys), keys, self._key, "left_anti")
-            untouched = probably_among(rows, keys, invert=True).union(suspects)
+            changed = KeyFilter(keys)
+            untouched = changed.stopped(rows).union(null_safe_join(changed.passed(rows), keys, self._key, "left_anti"))
         return untouched.unionByName(changes.where(~F.col("_is_removed")).drop("_is_removed"))
 
     def _compact(self) -> None:
@@ -177,13 +181,15 @@ class StoredTable:
         with files.storage_errors(f"write the table {self.path}"):
             buckets = self._bucket_count(rows) if self._key and kind != CHANGES else 1
             if buckets == 1:
-                files.marked_writer(rows).parquet(path)
+                in_order = rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
+                files.marked_writer(in_order).parquet(path)
                 return
             name = f"bucket_of_{buckets}"
             rows.limit(0).write.parquet(f"{path}/{name}={SCHEMA_BUCKET}")
             # Rebalancing gives a bucket one file, yet splits that of a dominant key over many tasks.
             dealt = rows.withColumn(name, self._bucket(buckets)).hint("rebalance", name)
-            files.marked_writer(dealt).mode("append").partitionBy(name).parquet(path)
+            in_order = dealt.sortWithinPartitions(name, *self._sorted_by)
+            files.marked_writer(in_order).mode("append").partitionBy(name).parquet(path)
 
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(F.lit("bucket"), self._key[0]), count)

@@ -28,7 +28,7 @@ def stream_lapsed_customers(spark: SparkSession, data_dir: str, work_dir: str |
     def update_lapses(revised: DataFrame) -> None:
         before = F.lit(clock.read().first().hour if clock.exists() else None).cast("long")
         now = F.greatest(before, latest_hour_number(revised))
-        newly_due = ledger.read().where(is_last_order() & is_mature(now) & ~is_mature(before))
+        newly_due = ledger.between(before - HORIZON_HOURS, now - HORIZON_HOURS).where(is_last_order())
         is_or_was_unanswered = (F.col("is_returning_customer") == 0) | (F.col("previous_label") == 0)
         changes = revised.where(is_mature(now) & is_or_was_unanswered).unionByName(
             newly_due.join(revised, ["customer_id", "order_time"], "left_anti")

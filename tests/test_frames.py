@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.operators import frames
-from comeback.operators.frames import join_per_group, literal_frame, probably_among, with_bin_number
+from comeback.operators.frames import KeyFilter, join_per_group, literal_frame, probably_among, with_bin_number
 from tests.comparison import rows_of
 
 
@@ -27,11 +27,21 @@ def test_groups_too_many_to_broadcast_are_joined_by_salt(spark, monkeypatch):
     assert len(broadcast) == 90
 
 
-@pytest.mark.parametrize(("bits", "most_rows"), [(frames.KEY_FILTER_BITS, 21), (128, 300)])
-def test_the_key_filter_keeps_every_match_and_few_others(spark, monkeypatch, bits, most_rows):
-    monkeypatch.setattr(frames, "KEY_FILTER_BITS", bits)
+def test_the_key_filter_matches_nulls_and_both_zeros(spark):
     wanted = [(None,), *[(float(number),) for number in range(20)]]
     rows = literal_frame(spark, [(None,), (-0.0,), *[(number,) for number in range(1, 1_000)]], "amount double")
     kept = rows_of(probably_among(rows, literal_frame(spark, wanted * 2, "amount double")))
     assert set(wanted) <= set(kept)
-    assert len(kept) <= most_rows
+    assert len(kept) <= 21
+
+
+# With 1,000 blocks, these keys crowd the filter as 100 million crowd the largest. With 100 they saturate it.
+@pytest.mark.parametrize(("max_blocks", "slipping_share"), [(frames.MAX_FILTER_BLOCKS, 0.001), (1_000, 0.015), (100, 1)])
+def test_the_key_filter_passes_every_key_and_few_others(spark, monkeypatch, max_blocks, slipping_share):
+    monkeypatch.setattr(frames, "MAX_FILTER_BLOCKS", max_blocks)
+    keys, others = 24_000, 100_000
+    rows, key_filter = spark.range(keys + others), KeyFilter(spark.range(keys))
+    passed = key_filter.passed(rows)
+    assert passed.where(F.col("id") < keys).count() == keys
+    assert passed.count() <= keys + slipping_share * others
+    assert passed.count() + key_filter.stopped(rows).count() == keys + others
