@@ -17,7 +17,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,36 +52,22 @@ def unescape(text: str) -> str:
 def format_conversations(
     turns: DataFrame, ranks_path: str | None = None, turns_per_part: int = TURNS_PER_PART, learn_to_stop: bool = False
 ) -> DataFrame:
-    """(conv_id, part, input_ids, loss_mask) from rows of (conv_id, turn, role, text); other columns are ignored.
+    """(conv_id, part, is_whole, input_ids, loss_mask) from (conv_id, turn, role, text); other columns are ignored.
 
     The mask is 1 on the assistant's texts, and with `learn_to_stop` also on the ids that end them. A conversation is
-    one row if its turns are numbered below `turns_per_part`. A longer one comes in parts, built by different tasks,
-    that give its sequence when joined in the order of `part`. No text is ever cut.
+    one row that `is_whole` if it has at most `turns_per_part` turns, numbered from 0 up to that. Any other comes in
+    parts, built by different tasks, that give its sequence when joined in the order of `part`. No text is ever cut.
 
     Every row is a turn, also a repeated one. Turns run by number, those without one last, and ties by role and text. A
     null text or role is empty, and rows without conv_id form one conversation. An empty table gives an empty result.
     """
     encoding = turns.sparkSession.sparkContext.broadcast(load_encoding(ranks_path))
-    rows = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("range"),
-        "turn",
-        *[F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")],
-    )
-    number = F.row_number().over(Window.partitionBy("conv_id", "range").orderBy("turn", "role", "text")) - 1
-    parts = (
-        rows.withColumn("number", number)
-        .groupBy("conv_id", "range", F.floor(F.col("number") / turns_per_part).alias("piece"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
-    )
     assembled = over_rows(
         lambda part: ChatTemplate(encoding.value).assemble(part, learn_to_stop),
         "input_ids array<int>, loss_mask array<tinyint>",
         F.col("turns"),
     )
-    return with_fields(parts, assembled).select(
-        "conv_id", F.struct("range", "piece").alias("part"), "input_ids", "loss_mask"
-    )
+    return with_fields(_parts(turns, turns_per_part), assembled).drop("turns")
 
 
 def read_back(formatted: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -99,8 +85,9 @@ def read_back(formatted: DataFrame, ranks_path: str | None = None) -> DataFrame:
 def audit_conversations(formatted: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Per conversation, sizes and SHA-256 digests of what `read_back` finds, to compare with the source.
 
-    `turns_sha256` covers role, newline, text, newline of each turn, and `loss_sha256` the text under the mask. A digest
-    has to be taken in order, so a conversation's decoded parts stream through one task, which holds few at a time.
+    `turns_sha256` covers role, newline, text, newline of each turn, and `loss_sha256` the text under the mask. A whole
+    conversation is digested where it is. A digest has to be taken in order, so the decoded parts of a longer one stream
+    through one task, which holds few at a time.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -111,8 +98,18 @@ def audit_conversations(formatted: DataFrame, ranks_path: str | None = None) ->
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     sizes = F.length("formatted").alias("formatted_chars"), F.size("input_ids").alias("n_tokens")
-    parts = read_back(formatted, ranks_path).select("conv_id", "part", "turns", "loss_text", *sizes)
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    transcript = F.size("turns").alias("n_turns"), F.array_join(lines, "").alias("transcript")
+    decoded = read_back(formatted, ranks_path).select("conv_id", "part", "is_whole", *transcript, "loss_text", *sizes)
+    whole = decoded.where("is_whole").withColumns(
+        {
+            "turns_sha256": F.sha2("transcript", 256),
+            "loss_chars": F.length("loss_text"),
+            "loss_sha256": F.sha2("loss_text", 256),
+        }
+    )
+    parts = decoded.where(~F.col("is_whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.select(schema.names).union(parts.mapInArrow(digest, schema))
 
 
 class ChatTemplate:
@@ -162,12 +159,34 @@ class ChatTemplate:
         return self._encoding.decode(ids.tolist(), errors="strict")
 
 
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """(conv_id, part, is_whole, turns). Texts are shuffled once, by their conversation and the range of their turn."""
+
+    def key(turn_range: Column) -> Column:
+        return F.struct("conv_id", turn_range.alias("range"))
+
+    own_range = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
+    spread = turns.where(own_range != 0).select(F.explode(F.array(key(own_range), key(F.lit(0)))).alias("key"))
+    texts = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]
+    in_order = Window.partitionBy("key").orderBy("turn", "role", "text")
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_whole = F.col("is_spread").isNull() & (F.col("size") <= turns_per_part)
+    return (
+        turns.select(key(own_range).alias("key"), "turn", *texts)
+        .withColumns({"number": F.row_number().over(in_order) - 1, "size": size})
+        .groupBy("key", "size", F.floor(F.col("number") / turns_per_part).alias("piece"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
+        .join(spread.distinct().withColumn("is_spread", F.lit(True)), "key", "left")
+        .select("key.conv_id", F.struct("key.range", "piece").alias("part"), is_whole.alias("is_whole"), "turns")
+    )
+
+
 def _digests(conv_id: object, parts: Iterator[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
     for part in parts:
-        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+        turns.update(part["transcript"].encode())
         loss.update(part["loss_text"].encode())
-        part |= {"n_turns": len(part["turns"]), "loss_chars": len(part["loss_text"])}
+        part["loss_chars"] = len(part["loss_text"])
         sizes = {name: total + part[name] for name, total in sizes.items()}
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **sizes}
