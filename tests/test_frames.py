@@ -36,12 +36,12 @@ def test_the_key_filter_matches_nulls_and_both_zeros(spark):
 
 
 # With 1,000 blocks, these keys crowd the filter as 100 million crowd the largest. With 100 they saturate it.
-@pytest.mark.parametrize(("max_blocks", "slipping_share"), [(frames.MAX_FILTER_BLOCKS, 0.001), (1_000, 0.015), (100, 1)])
-def test_the_key_filter_passes_every_key_and_few_others(spark, monkeypatch, max_blocks, slipping_share):
+@pytest.mark.parametrize(("max_blocks", "slipping"), [(frames.MAX_FILTER_BLOCKS, 0.001), (1_000, 0.015), (100, 1)])
+def test_the_key_filter_passes_every_key_and_few_others(spark, monkeypatch, max_blocks, slipping):
     monkeypatch.setattr(frames, "MAX_FILTER_BLOCKS", max_blocks)
     keys, others = 24_000, 100_000
     rows, key_filter = spark.range(keys + others), KeyFilter(spark.range(keys))
     passed = key_filter.passed(rows)
     assert passed.where(F.col("id") < keys).count() == keys
-    assert passed.count() <= keys + slipping_share * others
+    assert passed.count() <= keys + slipping * others
     assert passed.count() + key_filter.stopped(rows).count() == keys + others
