@@ -4,22 +4,32 @@ The tags and words of a host's pages are laid end to end, and a suffix array ove
 on several pages. What those cover is the site's template; the unique runs that remain locate the article. Repetition
 alone would misjudge a host with one page, reader comments, and passages that two articles share, so the markup has a
 say as well: see `_article`.
+
+A large host is worked through in shards. Their suffix arrays name each substring by a 64-bit hash, and the pages that
+have it are counted over the whole host before any article is chosen.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.llm.frames import with_group_values
 from comeback.llm.html_blocks import HEADINGS, Block, Element, Page
-from comeback.llm.texts import Texts, starts_run
+from comeback.llm.texts import Texts, Words, ngrams, starts_run
 from comeback.operators.frames import join_per_group
-from comeback.session import staged
+from comeback.session import Staging, staged
 
 REPEAT_TOKENS = 8
 SHARD_BYTES = 2 * 2**20
+# A host's substrings are dealt by hash into buckets, each with about as many as this number of shards hold.
+SHARDS_PER_BUCKET = 4
+# Stands for the empty substring, which every page has, so that its count is that of the host's pages.
+EVERY_PAGE = 0
 
 # A substring is part of the template even inside the article if this share of the pages, and this many, have it.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 5
@@ -36,7 +46,7 @@ def extract_articles(pages: DataFrame, repeat_tokens: int = REPEAT_TOKENS, shard
 
     `text` is the article's blocks in page order, one per line, with references decoded and single spaces. The last
     column counts the dropped blocks that substrings of `repeat_tokens` tokens cover on other pages too. A host of more
-    than `shard_bytes` is dealt by hash into shards of about that size, each with its own suffix array.
+    than `shard_bytes` is dealt by hash into shards of about that size, which bounds a task and changes no result.
 
     Every page is read whole and gives one row. A null or empty page gives an empty text, and pages without a url form
     one host. Pages with the same text, such as repeated rows, count as one, so copies do not erase each other. Of
@@ -48,22 +58,94 @@ def extract_articles(pages: DataFrame, repeat_tokens: int = REPEAT_TOKENS, shard
     hosts = staged(rows.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards")))
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), "shards")
 
-    def extract(table: pa.Table) -> pa.Table:
-        htmls = table["html"].cast(pa.large_binary()).to_pylist()
-        texts, counts = zip(*extract_host([Page(html.decode(errors="replace")) for html in htmls], repeat_tokens))
+    def extract(table: pa.Table, host_counts: pa.Table) -> pa.Table:
+        is_whole_host = table["shards"][0].as_py() == 1
+        texts, counts = zip(*extract_host(_parsed(table), repeat_tokens, None if is_whole_host else host_counts))
         found = table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         return found.append_column("n_template_blocks", pa.array(counts, pa.int64()))
 
+    dealt = join_per_group(rows, hosts, ["host"], row_bytes=16).withColumn("shard", shard)
+    repeats = _count_over_hosts(dealt.where(F.col("shards") > 1), repeat_tokens)
     schema = rows.select("page_id", "url").schema.add("text", "string").add("n_template_blocks", "long")
     return (
-        join_per_group(rows, hosts, ["host"], row_bytes=16)
-        .withColumn("shard", shard)
-        .groupBy("host", "shard")
+        dealt.groupBy("host", "shard")
+        .cogroup(repeats.groupBy("host", "shard"))
         .applyInArrow(extract, schema)
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
     )
 
 
+def _parsed(table: pa.Table) -> list[Page]:
+    return [Page(html.decode(errors="replace")) for html in table["html"].cast(pa.large_binary()).to_pylist()]
+
+
+def _count_over_hosts(dealt: DataFrame, length: int) -> DataFrame:
+    """(host, shard, substring, n_pages) for each substring of a shard that different pages of its host share.
+
+    Most substrings are on one page only. They travel in packed arrays and end in their bucket; only the rest are rows.
+    """
+
+    def pack(table: pa.Table) -> pa.Table:
+        host, shard, shards = (table[name][0].as_py() for name in ("host", "shard", "shards"))
+        substrings, versions = _sightings(_parsed(table), length)
+        # Two sightings tell a bucket that a substring repeats. All those of the shard's own repeats go through a
+        # bucket of its own, so that no task gets a row for every page of the host.
+        starts = starts_run(substrings)
+        telling, own = np.flatnonzero(starts | np.roll(starts, 1)), np.flatnonzero(_is_shared(substrings, versions))
+        buckets = np.append(substrings[telling] % -(-shards // SHARDS_PER_BUCKET), np.full(len(own), -1 - shard))
+        chosen = np.append(telling, own)
+        # Side by side, equal versions compress to almost nothing.
+        order = np.lexsort((versions[chosen], buckets))
+        firsts = np.flatnonzero(starts_run(buckets[order]))
+        packed = [substrings[part].tobytes() + versions[part].tobytes() for part in np.split(chosen[order], firsts[1:])]
+        origin = {"host": [host] * len(packed), "shard": [shard] * len(packed)}
+        return pa.table({**origin, "bucket": buckets[order[firsts]], "packed": packed})
+
+    def keep_shared(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(packed, np.int64).reshape(2, -1) for packed in table["packed"].to_pylist()]
+        substrings, versions = np.hstack(parts)
+        order = np.argsort(substrings)
+        shared = order[_is_shared(substrings[order], versions[order])]
+        senders = np.searchsorted(np.cumsum([part.shape[1] for part in parts]), shared, "right")
+        origin = {name: table[name].take(senders) for name in ("host", "shard")}
+        return pa.table({**origin, "substring": substrings[shared], "version": versions[shared]})
+
+    sightings = (
+        dealt.select("host", "shard", "shards", "html")
+        .groupBy("host", "shard")
+        .applyInArrow(pack, "host long, shard long, bucket long, packed binary")
+        .groupBy("host", "bucket")
+        .applyInArrow(keep_shared, "host long, shard long, substring long, version long")
+    )
+    with Staging(dealt.sparkSession) as staging:
+        pages = F.count_distinct("version")
+        counted = with_group_values(staging.stage(sightings), ["host", "substring"], ["shard"], n_pages=pages)
+        return staged(counted.select("host", "shard", "substring", "n_pages").distinct())
+
+
+def _sightings(pages: list[Page], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a substring's hash and the version of a page that has it, grouped by substring."""
+    known, versions = np.unique([_version(page, page.furniture()) for page in pages], return_inverse=True)
+    tokens, token_pages = _token_stream(pages)
+    hashes, fits = tokens.hashes(), _fits(token_pages, length)
+    substrings = np.zeros(len(hashes), np.int64)
+    substrings[fits] = _substrings(hashes, token_pages, length)
+
+    suffixes, intervals = suffix_array(hashes, length)
+    suffixes, intervals = suffixes[fits[suffixes]], intervals[fits[suffixes]]
+    names = np.zeros(len(hashes) + 1, np.int64)
+    names[intervals] = substrings[suffixes]
+    pairs = np.sort(intervals * len(known) + versions[token_pages[suffixes]])
+    intervals, seen_on = np.divmod(pairs[starts_run(pairs)], len(known))
+    return np.append(np.full(len(known), EVERY_PAGE), names[intervals]), np.append(known, known[seen_on])
+
+
+def _is_shared(substrings: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    """For sightings that are grouped by substring, whether theirs is seen on more than one version."""
+    starts = starts_run(substrings)
+    return np.logical_or.reduceat(starts_run(versions) & ~starts, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+
+
 @dataclass(frozen=True, slots=True)
 class Evidence:
     """What the host's other pages say about a block. `novelty` is 1 if none has its words, and 1/n if n pages do."""
@@ -87,26 +169,24 @@ class Evidence:
         return self.block.element.block.tag in HEADINGS and not self.is_repeated
 
 
-def extract_host(pages: list[Page], repeat_tokens: int) -> list[tuple[str, int]]:
-    """For each page, its article and the number of repeated blocks that were left out of it."""
-    furniture, versions = [page.furniture() for page in pages], {}
-    segments, segment_pages, page_versions = [], [], []
-    for number, (page, marks) in enumerate(zip(pages, furniture)):
-        content = tuple(block.text for block, is_furniture in zip(page.blocks, marks) if not is_furniture)
-        page_versions.append(versions.setdefault(content, len(versions)))
-        segments += [segment.encode() for block in page.blocks for segment in (block.markup, block.text)]
-        segment_pages += [number] * (2 * len(page.blocks))
+def extract_host(pages: list[Page], repeat_tokens: int, host_counts: pa.Table | None = None) -> list[tuple[str, int]]:
+    """For each page, its article and the number of repeated blocks that were left out of it.
 
-    offsets = np.cumulative_sum(np.fromiter(map(len, segments), np.int64), include_initial=True)
-    tokens = Texts(b"".join(segments), offsets).words()
-    token_pages = np.array(segment_pages, np.int64)[tokens.owners()]
-    cover = covering_pages(tokens.hashes(), token_pages, np.array(page_versions)[token_pages], repeat_tokens)
+    If the pages are only a part of their host, `host_counts` has (substring, n_pages) for all that repeats in it.
+    """
+    furniture = [page.furniture() for page in pages]
+    tokens, token_pages = _token_stream(pages)
+    if host_counts is None:
+        known, versions = np.unique(list(map(_version, pages, furniture)), return_inverse=True)
+        n_pages, cover = len(known), covering_pages(tokens.hashes(), token_pages, versions[token_pages], repeat_tokens)
+    else:
+        n_pages, cover = _cover_in_host(tokens.hashes(), token_pages, host_counts, repeat_tokens)
 
     def per_block(values: np.ndarray) -> np.ndarray:
-        sums = np.diff(np.cumulative_sum(values, include_initial=True)[tokens.offsets])
-        return sums[1::2] / np.diff(tokens.offsets)[1::2]
+        # Each block is summed by itself, so that rounding does not depend on the pages before it.
+        return np.add.reduceat(values, tokens.offsets[:-1], dtype=float)[1::2] / np.diff(tokens.offsets)[1::2]
 
-    everywhere = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(versions))
+    everywhere = max(TEMPLATE_PAGES, TEMPLATE_SHARE * n_pages)
     measures = per_block(cover > 1) >= MOSTLY, per_block(cover >= everywhere) >= MOSTLY, per_block(1 / cover).round(6)
     in_order = zip(*(values.tolist() for values in measures))
     results = []
@@ -118,6 +198,20 @@ def extract_host(pages: list[Page], repeat_tokens: int) -> list[tuple[str, int]]
     return results
 
 
+def _version(page: Page, furniture: list[bool]) -> int:
+    """A hash that pages share if they have the same text outside their furniture."""
+    content = "\n".join(block.text for block, is_furniture in zip(page.blocks, furniture) if not is_furniture)
+    return int.from_bytes(xxhash.xxh3_64_digest(content.encode()), signed=True)
+
+
+def _token_stream(pages: list[Page]) -> tuple[Words, np.ndarray]:
+    """The tokens of each block's markup and then of its text, and for each token the number of its page."""
+    segments = [segment.encode() for page in pages for block in page.blocks for segment in (block.markup, block.text)]
+    offsets = np.cumulative_sum(np.fromiter(map(len, segments), np.int64), include_initial=True)
+    tokens = Texts(b"".join(segments), offsets).words()
+    return tokens, np.repeat(np.arange(len(pages)), [2 * len(page.blocks) for page in pages])[tokens.owners()]
+
+
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes sorted by their first `depth` tokens, by prefix doubling, and for each the number of its interval.
 
@@ -138,8 +232,7 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 def covering_pages(tokens: np.ndarray, pages: np.ndarray, versions: np.ndarray, length: int) -> np.ndarray:
     """For each token, the most distinct `versions` of pages that share a substring of `length` tokens around it."""
-    fits = np.zeros(len(tokens), bool)
-    fits[: max(len(tokens) - length + 1, 0)] = pages[length - 1 :] == pages[: max(len(tokens) - length + 1, 0)]
+    fits = _fits(pages, length)
     suffixes, intervals = suffix_array(tokens, length)
     suffixes, intervals = suffixes[fits[suffixes]], intervals[fits[suffixes]]
 
@@ -147,6 +240,32 @@ def covering_pages(tokens: np.ndarray, pages: np.ndarray, versions: np.ndarray,
     sightings = np.sort(intervals * stride + versions[suffixes])
     starting = np.ones(len(tokens), np.int64)
     starting[suffixes] = np.bincount(sightings[starts_run(sightings)] // stride)[intervals]
+    return _spread(starting, length)
+
+
+def _cover_in_host(tokens: np.ndarray, pages: np.ndarray, host_counts: pa.Table, length: int) -> tuple[int, np.ndarray]:
+    """The host's number of different pages, and what `covering_pages` would give these tokens on the whole host."""
+    wanted = np.append(EVERY_PAGE, _substrings(tokens, pages, length))
+    counts = host_counts["n_pages"].take(pc.index_in(wanted, host_counts["substring"])).fill_null(1).to_numpy()
+    starting = np.ones(len(tokens), np.int64)
+    starting[_fits(pages, length)] = counts[1:]
+    return int(counts[0]), _spread(starting, length)
+
+
+def _fits(pages: np.ndarray, length: int) -> np.ndarray:
+    """For each token, whether the substring of `length` tokens that starts with it ends on the same page."""
+    fits, count = np.zeros(len(pages), bool), max(len(pages) - length + 1, 0)
+    fits[:count] = pages[length - 1 :] == pages[:count]
+    return fits
+
+
+def _substrings(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each substring that fits, in order."""
+    return ngrams(tokens, pages, length)[0].view(np.int64)
+
+
+def _spread(starting: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest count among the substrings around it, from the count of the one it starts."""
     cover = starting.copy()
     for shift in range(1, length):
         np.maximum(cover[shift:], starting[:-shift], out=cover[shift:])

@@ -133,6 +133,22 @@ def test_odd_rows_and_a_host_in_shards(spark):
     assert extract_articles(pages.limit(0)).collect() == []
 
 
+def test_the_size_of_a_shard_changes_nothing(spark):
+    rng, written = random.Random(19), articles(40)
+    box = '<div class="e">The garden section is closed for the winter and will open again in spring</div>'
+    htmls = [page("nameless", each) for each in written]
+    htmls[:3] = [each.replace('<div class="c">', box + '<div class="c">') for each in htmls[:3]]
+    # Copies fall into different shards and differ in their furniture, yet count as one page.
+    htmls += [f"{htmls[5]}<aside>{prose(rng, 12)}</aside>" for _ in range(20)]
+    rows = [(number, f"https://site.example/{number}", each) for number, each in enumerate(htmls)]
+    rows += [(60 + number, "https://bare.example", each) for number, each in enumerate([None, "<br>" * 900, "few"])]
+    rows += [(63 + number, "https://copies.example", htmls[0]) for number in range(4)]
+    pages = literal_frame(spark, rows, "page_id long, url string, html string")
+    whole, *sharded = (sorted(extract_articles(pages, shard_bytes=size).collect()) for size in (2**30, 500, 12_000))
+    assert [row.text for row in whole[:60]] == list(map("\n".join, written + [written[5]] * 20))
+    assert sharded == [whole, whole]
+
+
 def test_the_supplied_pages(spark, medium_dir):
     found = by_id(queries.html_extraction(spark, medium_dir), "page_id")
     for row in tables.read(spark, medium_dir, "pages").collect():
