@@ -3,33 +3,44 @@
 This is proportionate-fair (Pfair) scheduling on one processor (Baruah et al., 1996). Block `k` of a source of weight
 `w`, counted from 0, is released at slot `floor(k / w)` and due before slot `ceil((k + 1) / w)`. Each slot takes the
 released block with the earliest deadline. With whole-number shares the order repeats after as many slots as their sum,
-so one period is worked out and every block finds its slot by arithmetic. Everything here is a built-in Spark function.
+so one period is worked out and every block finds its slot by arithmetic. Documents meet only built-in Spark functions.
+So does a period that fits in one row; a longer one is worked out by one Python task, which sees only the shares.
 """
 
+import heapq
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import named
 from comeback.llm.frames import boxed, column, let, shuffle_partitions
-from comeback.session import checkpointed
+from comeback.session import checkpointed, staged
 
 BLOCK_DOCUMENTS = 8
 TEMPERATURE = 2.0
 RESOLUTION = 1_000
+# Rounding moves a share of this size by at most 1%.
+LEAST_SHARE = 50
 
-# Bounds the number of sources too, and with it everything that is broadcast.
+# The longest period that is worked out in one row and broadcast. Longer ones follow the same schedule.
 MAX_PERIOD = 20_000
+SLOTS_PER_BATCH = 10_000
 SLICES_PER_PARTITION = 4
 
 
 def tempered_shares(docs: DataFrame, temperature: float = TEMPERATURE, resolution: int = RESOLUTION) -> DataFrame:
     """(source, share), in proportion to each source's number of documents to the power `1 / temperature`.
 
-    The shares are whole numbers, at least 1, that add up to about `resolution`.
+    The shares are whole numbers that add up to about `resolution`, or to as much more as it takes to give the smallest
+    source `LEAST_SHARE`. So the weights are as accurate for many or uneven sources as for a few.
     """
     sizes = docs.groupBy("source").agg(F.pow(F.count("*"), 1 / temperature).cast("decimal(24, 6)").alias("size"))
     share = F.round(resolution * F.col("size") / sizes.agg(F.sum("size")).scalar())
-    return sizes.select("source", F.greatest(share, F.lit(1)).cast("long").alias("share"))
+    finer = F.round(LEAST_SHARE * F.col("size") / sizes.agg(F.min("size")).scalar())
+    return sizes.select("source", F.greatest(share, finer).cast("long").alias("share"))
 
 
 def mix_sources(
@@ -60,18 +71,21 @@ def mix_sources(
         raise ValueError("A block holds at least one document.")
     sources = _sources(docs, shares)
     period, documents = (total or 0 for total in sources.agg(F.sum("share"), F.sum("documents")).first())
-    if period > MAX_PERIOD:
-        raise ValueError(f"The shares add up to {period}, over {MAX_PERIOD}; use coarser ones, or fewer sources.")
     period = max(period, 1)
     if blocks is None:
         blocks = -(-documents // block_documents)
 
-    share, slots, size = F.col("share"), F.col("slots"), F.col("documents")
-    quota = (blocks // period * share + F.size(F.filter(slots, lambda slot: slot < blocks % period))) * block_documents
-    plan = checkpointed(_slots_of_one_period(sources, period).withColumn("quota", quota))
+    if period <= MAX_PERIOD:
+        schedule = F.broadcast(checkpointed(_slots_of_one_period(sources, period)))
+    else:
+        schedule = staged(_slots_of_long_period(sources, period, min(period, blocks)))
+    share, size = F.col("share"), F.col("documents")
+    rest = schedule.where(F.col("first_slot") < blocks % period).groupBy("key").count()
+    quota = (blocks // period * share + F.coalesce("count", F.lit(0))) * block_documents
+    plan = sources.join(rest, "key", "left").select(*sources.columns, quota.alias("quota"))
 
     rank, number, block = F.col("rank"), F.col("number"), F.col("block")
-    slot = _quotient(block, share) * period + slots[(block % share).cast("int")]
+    slot = _quotient(block, share) * period + F.col("first_slot")
     placement = {
         "target_weight": F.coalesce(share / period, F.lit(0.0)),
         "selected": number.isNotNull(),
@@ -82,12 +96,14 @@ def mix_sources(
         "release": _release(block, share, period),
         "deadline": _deadline(block, share, period),
     }
-    ranked = _ranked_within_source(docs.drop(*placement), seed)
+    ranked = _ranked_within_source(docs.drop(*placement), plan, seed)
     appearances = F.when(rank < F.col("quota"), F.sequence(rank, F.col("quota") - 1, size))
     placed = (
-        ranked.join(F.broadcast(plan), "key", "left")
-        .withColumn("number", F.explode_outer(appearances))
+        ranked.withColumn("number", F.explode_outer(appearances))
         .withColumn("block", _quotient(number, F.lit(block_documents)))
+        # Unselected rows match no turn. With a null one, a source's whole surplus would go to one task.
+        .withColumn("turn", F.coalesce(block % share, -1 - rank))
+        .join(schedule, ["key", "turn"], "left")
     )
     return placed.select("row", *named(placement)).select("row.*", *placement)
 
@@ -104,8 +120,11 @@ def _sources(docs: DataFrame, shares: DataFrame) -> DataFrame:
     return checkpointed(docs.groupBy(_key()).agg(F.count("*").alias("documents")).join(totals, "key"))
 
 
-def _ranked_within_source(docs: DataFrame, seed: int) -> DataFrame:
-    """(key, rank from 0, row). The range of the shuffling hash is cut in slices, so no task holds a whole source."""
+def _ranked_within_source(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Each `row` with its `rank` from 0, and the columns that `plan` has for its `key`.
+
+    The range of the shuffling hash is cut in slices, so no task holds a whole source.
+    """
     slice_bits = (SLICES_PER_PARTITION * shuffle_partitions(docs)).bit_length()
     lot = F.xxhash64(F.lit(seed), "doc_id")
     hashable = [column(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
@@ -119,11 +138,12 @@ def _ranked_within_source(docs: DataFrame, seed: int) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("key").orderBy("slice")) - F.col("count")
     offsets = sliced.groupBy("key", "slice").count().select("key", "slice", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("key", "slice").orderBy("lot", "tie_break"))
-    return sliced.join(offsets, ["key", "slice"]).select("key", (F.col("earlier") + within - 1).alias("rank"), "row")
+    planned = sliced.join(offsets.join(plan, "key", "left"), ["key", "slice"])
+    return planned.select(*plan.columns, (F.col("earlier") + within - 1).alias("rank"), "row")
 
 
 def _slots_of_one_period(sources: DataFrame, period: int) -> DataFrame:
-    """The sources, each with the `slots` that earliest-deadline-first gives it among the first `period`."""
+    """(key, turn, first_slot): the slot that earliest-deadline-first gives each source's turns in the first period."""
     shares = F.col("shares")
 
     def serve(state: Column, slot: Column) -> Column:
@@ -146,10 +166,34 @@ def _slots_of_one_period(sources: DataFrame, period: int) -> DataFrame:
         .withColumn("shares", F.col("sources.share"))
         .select("sources", F.aggregate(all_slots, start, serve).order.alias("order"))
         .select("order", F.posexplode("sources"))
-        .select("col.*", own_slots.alias("slots"))
+        .select("col.key", F.posexplode(own_slots).alias("turn", "first_slot"))
     )
 
 
+def _slots_of_long_period(sources: DataFrame, period: int, slots: int) -> DataFrame:
+    """The rows of `_slots_of_one_period` for the first `slots`, from a task that holds only the sources."""
+    schema = pa.schema({"key": pa.string(), "turn": pa.int64(), "first_slot": pa.int64()})
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = {row["key"]: row["share"] for batch in batches for row in batch.to_pylist()}
+        for turns in batched(_turns(shares, period, slots), SLOTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*turns)), schema=schema)
+
+    return sources.select("key", "share").repartition(1).mapInArrow(schedule, "key string, turn long, first_slot long")
+
+
+def _turns(shares: dict[str, int], period: int, slots: int) -> Iterator[tuple[str, int, int]]:
+    """(key, turn, slot) in order. A source's next block waits in a heap for its release, then in one for a slot."""
+    waiting, released = [(0, key, 0) for key in sorted(shares)], []
+    for slot in range(slots):
+        while waiting and waiting[0][0] <= slot:
+            _, key, turn = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(turn + 1) * period // shares[key]), key, turn))
+        _, key, turn = heapq.heappop(released)
+        heapq.heappush(waiting, ((turn + 1) * period // shares[key], key, turn + 1))
+        yield key, turn, slot
+
+
 def _release(block: Column, share: Column, period: int) -> Column:
     return _quotient(block * period, share)
 

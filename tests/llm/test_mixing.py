@@ -79,8 +79,29 @@ def test_odd_rows_and_shares(spark):
     }
     assert {row.slot for row in rows} == {0, 1, 2, 3, None}
     assert mix_sources(docs.limit(0), tempered_shares(docs.limit(0))).collect() == []
-    with pytest.raises(ValueError, match="coarser"):
-        mix_sources(docs, shares_of(spark, [("", MAX_PERIOD + 1)]))
+    alone = mix_sources(docs, shares_of(spark, [("", MAX_PERIOD + 1)])).where("selected")
+    assert sorted(alone.select("position", "source").collect()) == [(position, "") for position in range(8)]
+
+
+def test_a_long_period_gives_the_same_stream(spark, mixed, monkeypatch):
+    finer = shares_of(spark, [(source, share * MAX_PERIOD) for source, share in SHARES.items()])
+    assert rows_of(mix_sources(sourced(spark, SIZES), finer, block_documents=3)) == rows_of(mixed)
+    monkeypatch.setattr("comeback.llm.mixing.MAX_PERIOD", 0)
+    repeating = mix_sources(sourced(spark, SIZES), shares_of(spark, SHARES.items()), block_documents=3)
+    assert rows_of(repeating) == rows_of(mixed)
+
+
+@pytest.mark.parametrize("count", [5_000, 21_000])
+def test_thousands_of_sources_keep_their_square_root_weights(spark, count):
+    sizes = {"large": count - 1} | {f"small {number}": 2 for number in range(count - 1)}
+    weight = sizes["large"] ** 0.5 / sum(size**0.5 for size in sizes.values())
+    docs = sourced(spark, sizes)
+    stream = mix_sources(docs, tempered_shares(docs), block_documents=1).where("selected").collect()
+    assert sorted(row.position for row in stream) == list(range(sum(sizes.values())))
+    assert all(row.release <= row.slot < row.deadline for row in stream)
+    large = [row for row in stream if row.source == "large"]
+    assert large[0].target_weight == pytest.approx(weight, rel=0.001)
+    assert len(large) == pytest.approx(weight * len(stream), abs=1)
 
 
 def test_tempering_takes_the_square_root(spark):
