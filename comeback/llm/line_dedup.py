@@ -22,6 +22,9 @@ from comeback.session import Staging, staged
 MIN_DOCUMENTS = 5
 LEADING_TOKENS = 2
 MIN_CONSTANT_PERCENT = 70
+# Constants that this share of all texts have need only make up half of a line, as in "Written by <*>". A fixed number of
+# texts would not do: in a large corpus the opening words of ordinary short sentences reach it too.
+WIDESPREAD_PERCENT = 1
 
 WILDCARD = "<*>"
 TOKEN = r"\S+"
@@ -34,14 +37,17 @@ def template_lines(
     min_documents: int = MIN_DOCUMENTS,
     leading_tokens: int = LEADING_TOKENS,
     min_constant_percent: int = MIN_CONSTANT_PERCENT,
+    widespread_percent: int = WIDESPREAD_PERCENT,
 ) -> DataFrame:
     """(doc_id, text_key, line_no, template, n_documents, first_doc_id) for each line whose template recurs.
 
     A template recurs if at least `min_documents` different texts have it; exact copies of a text count once. A line is
     generalised only if `min_constant_percent` of its tokens are constant, not counting those that are always variable,
-    and one of them has a letter. Any other line is its own template. Lines without a token have none.
+    and one of them has a letter. Half of its tokens are enough if `widespread_percent` of all different texts have
+    them too. Any other line is its own template. Lines without a token have none.
     """
     recurs, documents = F.col("n_documents") >= min_documents, F.count_distinct("text_key")
+    widespread = -(-docs.select(_text_key()).distinct().count() * widespread_percent // 100)
     with Staging(docs.sparkSession) as staging:
         # A template cannot be commoner than its leaf, so most lines need go no further than this count.
         parsed = docs.select("doc_id", _text_key(), "text", _leaf_of_each_line(leading_tokens).alias("leaves"))
@@ -49,7 +55,7 @@ def template_lines(
         leaves = visits.groupBy("leaf").agg(documents.alias("n_documents")).where(recurs).select("leaf")
         lines = staging.stage(_lines_in(parsed, staging.stage(leaves)))
         forms = lines.groupBy("leaf", "form", "masked").agg(documents.alias("weight"))
-        templates = _generalise(forms, min_documents, min_constant_percent)
+        templates = _generalise(forms, min_documents, min_constant_percent, widespread)
         origin = ["doc_id", "text_key", "line_no"]
         matched = salted_join(lines.select(*origin, "form", "line"), templates, ["form"], origin, "left").select(
             *origin, F.coalesce("template", "line").alias("template")
@@ -124,37 +130,48 @@ def _lines_in(parsed: DataFrame, leaves: DataFrame) -> DataFrame:
     )
 
 
-def _generalise(forms: DataFrame, min_documents: int, min_constant_percent: int) -> DataFrame:
+def _generalise(forms: DataFrame, min_documents: int, min_constant_percent: int, widespread: int) -> DataFrame:
     """(form, template) for the masked lines that have enough constant tokens.
 
     A token's support is the weight of the leaf's lines that have it at its position. A line's level is the support
     that the required share of its tokens reach. Its constants are the tokens with more than half of that, so that even
-    frequent values of a field, such as month names, stay variable.
+    frequent values of a field, such as month names, stay variable. If half of its tokens reach a support of
+    `widespread`, their level is tried first, so that a common first name does not split a template.
     """
     tokens = F.col("tokens")
     words = F.size(F.array_remove(tokens, WILDCARD))
     fields = (
         forms.withColumn("tokens", F.split("masked", " "))
-        .withColumns({"length": F.size(tokens), "needed": F.ceil(words.cast("long") * min_constant_percent / 100)})
-        .select("leaf", "form", "weight", "length", "needed", F.posexplode(tokens).alias("position", "token"))
+        .withColumns({"length": F.size(tokens), "words": words.cast("long")})
+        .select("leaf", "form", "weight", "length", "words", F.posexplode(tokens).alias("position", "token"))
         .where(F.col("token") != WILDCARD)
     )
     supported = with_group_values(
         fields, ["leaf", "position", "token"], ["form"], F.col("support") >= min_documents, support=F.sum("weight")
     )
-    level = F.get(F.sort_array("fields.support", asc=False), F.col("needed").cast("int") - 1)
     constants = F.col("constants")
 
+    def constants_if(percent: int, reach: int) -> Column:
+        """The line's constants if `percent` of its tokens reach this support and one has a letter; else null."""
+        needed = F.ceil(F.col("words") * percent / 100).cast("int")
+
+        def at(level: Column) -> Column:
+            found = F.filter("fields", lambda each: 2 * each.support > level)
+            return F.when((level >= reach) & F.exists(found, lambda each: each.token.rlike(r"\p{L}")), found)
+
+        return let(F.get(F.sort_array("fields.support", asc=False), needed - 1), at)
+
     def with_wildcards_before(constant: Column, number: Column) -> Column:
         skipped = constant.position - F.coalesce(F.get(constants, number - 1).position + 1, F.lit(0))
         return F.concat(F.repeat(F.lit(f"{WILDCARD} "), skipped), constant.token)
 
     trailing = F.repeat(F.lit(f" {WILDCARD}"), F.col("length") - 1 - F.element_at(constants, -1).position)
     template = F.concat(F.array_join(F.transform(constants, with_wildcards_before), " "), trailing)
+    chosen = F.coalesce(constants_if(min(50, min_constant_percent), widespread), constants_if(min_constant_percent, 0))
     return (
-        supported.groupBy("form", "length", "needed")
+        supported.groupBy("form", "length", "words")
         .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields"))
-        .withColumn("constants", let(level, lambda least: F.filter("fields", lambda each: 2 * each.support > least)))
-        .where(F.exists(constants, lambda constant: constant.token.rlike(r"\p{L}")))
+        .withColumn("constants", chosen)
+        .where(constants.isNotNull())
         .select("form", template.alias("template"))
     )
