@@ -27,6 +27,13 @@ def test_groups_too_many_to_broadcast_are_joined_by_salt(spark, monkeypatch):
     assert len(broadcast) == 90
 
 
+def test_spark_does_not_broadcast_groups_that_were_found_too_many(spark, monkeypatch, capsys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    join_per_group(spark.range(900), spark.range(90), ["id"], row_bytes=8).explain()
+    (join,) = [line for line in capsys.readouterr().out.splitlines() if "Inner" in line]
+    assert "Broadcast" not in join
+
+
 def test_the_key_filter_matches_nulls_and_both_zeros(spark):
     wanted = [(None,), *[(float(number),) for number in range(20)]]
     rows = literal_frame(spark, [(None,), (-0.0,), *[(number,) for number in range(1, 1_000)]], "amount double")
