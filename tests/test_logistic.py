@@ -8,7 +8,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from comeback.errors import ConvergenceError
-from comeback.models import shared_passes
+from comeback.models import logistic, shared_passes
 from comeback.models.fitted import FittedModel, feature_vector
 from comeback.models.logistic import PenaltySearch, coefficients, fit_logistic, search_penalties
 from comeback.operators.features import FeatureLayout, feature_table
@@ -99,3 +99,17 @@ def test_one_label_gives_a_constant_model_and_no_coefficients(spark, tmp_path):
     features = feature_table(order_frame(spark, ONE_TIME_CUSTOMERS))
     assert {row.score for row in fit_logistic(features, LOGISTIC_RUN).score(features).collect()} == {0.0}
     assert logistic_coefficients(spark, write_tables(tmp_path, order_log=ONE_TIME_CUSTOMERS)).isEmpty()
+
+
+def test_a_cached_training_row_takes_under_two_bytes_a_feature(small_features):
+    blocks = logistic._blocks(small_features.withColumn("fold", F.lit(0)), LOGISTIC_RUN).collect()
+    values = small_features.count() * len(FeatureLayout.of(small_features).names)
+    assert sum(len(row.block) for row in blocks) < 2 * values
+
+
+def test_orders_without_any_code_can_be_fitted(spark):
+    codes = dict.fromkeys(("payment_id", "platform_id", "transmission_id"))
+    orders = [order(number, f"c{number // 2}", "2016-01-01", hour=number % 2, **codes) for number in range(8)]
+    features = feature_table(order_frame(spark, orders))
+    scored = fit_logistic(features, LOGISTIC_RUN, c_value=1.0).score(features)
+    assert all(row.prediction == row.is_returning_customer for row in scored.collect())
