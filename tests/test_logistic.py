@@ -1,5 +1,7 @@
 """The logistic model reaches its optimum, and the shared-pass search agrees with MLlib's cross-validation."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -113,3 +115,13 @@ def test_orders_without_any_code_can_be_fitted(spark):
     features = feature_table(order_frame(spark, orders))
     scored = fit_logistic(features, LOGISTIC_RUN, c_value=1.0).score(features)
     assert all(row.prediction == row.is_returning_customer for row in scored.collect())
+
+
+def test_penalties_that_start_from_the_same_point_share_their_sums(monkeypatch):
+    fold = np.arange(4) % 2
+    block = {"fold": fold, "label": fold, "numbers": np.ones((4, 1)), "indicators": np.eye(4)}
+    monkeypatch.setattr(shared_passes, "sum_over_blocks", lambda blocks, statistics, size: statistics(block))
+    with mock.patch.object(np, "logaddexp", wraps=np.logaddexp) as losses:
+        sums = list(shared_passes._loss_sums(None, np.zeros((6, 5)), np.array([0, 1] * 3)))
+    assert [gradient[0] for _, gradient, _ in sums] == pytest.approx([-1, 1] * 3)
+    assert losses.call_count == 2
