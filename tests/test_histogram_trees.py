@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import functions as F
 
 from comeback.models import boosting, histogram_trees
 from comeback.models.boosting import MAX_MLLIB_ROWS_SETTING, fit_boosted
 from comeback.operators.features import feature_table
+from comeback.operators.weights import Prices
 from comeback.settings import BOOSTED_MODELS, RunSettings
 from tests.builders import order, order_frame
 from tests.comparison import rows_of
@@ -71,3 +71,11 @@ def test_a_single_order_gives_a_tree_without_splits(spark, as_large):
     fit = fit_boosted(features, RunSettings(split_data="normal", early_stopping_rounds=1))
     assert fit.trained_on_validation and fit.split_table(spark).isEmpty()
     assert fit.score(features).first().prediction == 0
+
+
+@pytest.mark.usefixtures("shallow")
+def test_prices_weigh_rows_as_in_mllib(small_features, as_large):
+    arguments = small_features, RunSettings(), 3, Prices(5, 1)
+    expected = fit_boosted(*arguments)
+    as_large()
+    assert_same_fit(fit_boosted(*arguments), expected, small_features)
