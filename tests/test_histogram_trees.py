@@ -79,3 +79,10 @@ def test_prices_weigh_rows_as_in_mllib(small_features, as_large):
     expected = fit_boosted(*arguments)
     as_large()
     assert_same_fit(fit_boosted(*arguments), expected, small_features)
+
+
+def test_a_fit_leaves_nothing_cached(spark, small_features, as_large):
+    as_large()
+    before = set(spark._jsc.getPersistentRDDs())
+    fit_boosted(small_features, RunSettings(), max_rounds=1)
+    assert set(spark._jsc.getPersistentRDDs()) <= before
