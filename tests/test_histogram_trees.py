@@ -86,3 +86,9 @@ def test_a_fit_leaves_nothing_cached(spark, small_features, as_large):
     before = set(spark._jsc.getPersistentRDDs())
     fit_boosted(small_features, RunSettings(), max_rounds=1)
     assert set(spark._jsc.getPersistentRDDs()) <= before
+
+
+def test_no_tree_is_grown_after_patience_has_run_out(small_features, as_large):
+    as_large()
+    fit = fit_boosted(small_features, RunSettings(early_stopping_rounds=2))
+    assert len(fit.curve.validation_errors) == fit.last_round == fit.model.predictor.getNumTrees + 2
