@@ -7,6 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from comeback.models import boosting, histogram_trees
 from comeback.models.boosting import MAX_MLLIB_ROWS_SETTING, fit_boosted
+from comeback.models.fitted import FittedModel
 from comeback.operators.features import feature_table
 from comeback.operators.weights import Prices
 from comeback.settings import BOOSTED_MODELS, RunSettings
@@ -92,3 +93,10 @@ def test_no_tree_is_grown_after_patience_has_run_out(small_features, as_large):
     as_large()
     fit = fit_boosted(small_features, RunSettings(early_stopping_rounds=2))
     assert len(fit.curve.validation_errors) == fit.last_round == fit.model.predictor.getNumTrees + 2
+
+
+def test_a_saved_model_scores_the_same(spark, small_features, as_large, tmp_path):
+    as_large()
+    fit = fit_boosted(small_features, RunSettings(), max_rounds=2)
+    fit.save(spark, str(tmp_path))
+    assert rows_of(FittedModel.load(spark, str(tmp_path)).score(small_features)) == rows_of(fit.score(small_features))
