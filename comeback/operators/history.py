@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import flag
@@ -17,14 +17,56 @@ BEFORE_EVERY_RANK = -(2**32)
 HABITS = {"same_payment_orders": "payment_id", "same_platform_orders": "platform_id"}
 COUNTS = ("earlier_failures", "earlier_orders", "recent_orders", "voucher_orders")
 
+# Few enough for a task to sort them several times over without spilling.
+ORDERS_PER_TASK = 250_000
+
 
 def history_before_each_order(orders: DataFrame) -> DataFrame:
     """For each of the stored, distinct `orders`: its customer's failures and successful orders before it, summed up.
 
-    Everything is a running sum over events, so a dominant account can be sliced: an order takes effect just after its
-    place in the sequence, a first visit to a restaurant adds one, and a success stops being recent after the horizon.
+    The orders of ordinary customers are shuffled once. Only accounts too large for one task take several shuffles.
     """
     placed = orders.withColumns(dict(zip(PLACE, sequence_key(orders))) | {"success": 1 - F.col("is_failed")})
+    ordinary, large = OrderedGroups(placed, ["customer_id"], _columns(*PLACE)).by_size(placed)
+    tasks = max(orders.count() // ORDERS_PER_TASK + 1, orders.sparkSession.sparkContext.defaultParallelism)
+    history = _history_by_windows(ordinary.repartition(tasks, "customer_id"))
+    return history if large is None else history.unionByName(_history_by_events(staged(large)))
+
+
+def _history_by_windows(placed: DataFrame) -> DataFrame:
+    """Every window lies within a customer, so all of them share the partitioning by customer."""
+    success, hour = F.col("success"), F.col("hour")
+
+    def earlier(*same: str) -> WindowSpec:
+        return Window.partitionBy("customer_id", *same).orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(value: Column, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(window), F.lit(0))
+
+    habits = {name: total(success * flag(F.col(code).isNotNull()), earlier(code)) for name, code in HABITS.items()}
+    first_visit = success * flag(total(success, earlier("restaurant_id")) == 0)
+    summands = {
+        "earlier_failures": F.col("is_failed"),
+        "earlier_orders": success,
+        "voucher_orders": success * flag(F.col("voucher_amount") > 0),
+        "distinct_restaurants": F.col("first_visit"),
+        "paid": success * F.col("amount_paid"),
+    }
+    since = F.min(F.when(success == 1, hour)).over(earlier())
+    older = Window.partitionBy("customer_id").orderBy(hour).rangeBetween(Window.unboundedPreceding, -HORIZON_HOURS - 1)
+    return _history_columns(
+        placed.withColumns(habits | {"first_visit": first_visit})
+        .withColumns({name: total(value, earlier()) for name, value in summands.items()} | {"since": since})
+        .withColumn("recent_orders", F.col("earlier_orders") - total(success, older))
+    )
+
+
+def _history_by_events(placed: DataFrame) -> DataFrame:
+    """Everything is a running sum over events, so that a dominant account can be sliced.
+
+    An order takes effect just after its place in the sequence, a first visit to a restaurant adds one, and a success
+    stops being recent after the horizon.
+    """
     successes, first = placed.where(F.col("success") == 1), F.min(F.struct(*PLACE)).alias("first")
     effects = [
         placed.select(
@@ -50,8 +92,12 @@ def history_before_each_order(orders: DataFrame) -> DataFrame:
     sums = (*COUNTS, "distinct_restaurants", "paid", "since")
     groups = OrderedGroups(placed.withColumn("is_effect", F.lit(False)), ["customer_id"], _columns(*PLACE, "is_effect"))
     summed = groups.scan(events.fillna(0).fillna(True), Scan(running={name: name for name in sums}))
+    return _history_columns(summed.where(~F.col("is_effect")))
+
+
+def _history_columns(summed: DataFrame) -> DataFrame:
     has_history = F.col("earlier_orders") > 0
-    return summed.where(~F.col("is_effect")).select(
+    return summed.select(
         "order_id",
         "customer_id",
         *COUNTS,

@@ -48,3 +48,7 @@ def test_only_needed_columns_are_read(spark, small_dir, plan_of):
 
 def test_the_baseline_needs_no_window(spark, small_dir, plan_of):
     assert "Window" not in plan_of(analysis.baseline_predictions(spark, small_dir))
+
+
+def test_the_history_of_ordinary_customers_needs_one_shuffle(spark, small_dir, plan_of):
+    assert plan_of(preparation.customer_history_features(spark, small_dir)).count("Exchange") == 1
