@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import named
-from comeback.operators.frames import SALTS, probably_among
+from comeback.operators.frames import probably_among
 
+# One for each bit of a long, which records the salts that a group uses.
+SALTS = 64
 # 16 MB of ids.
 MAX_BROADCAST_IDS = 2_000_000
 
