@@ -5,24 +5,29 @@ on several pages. What those cover is the site's template; the unique runs that
 alone would misjudge a host with one page, reader comments, and passages that two articles share, so the markup has a
 say as well: see `_article`.
 
-A large host is worked through in shards. Their suffix arrays name each substring by a 64-bit hash, and the pages that
-have it are counted over the whole host before any article is chosen.
+A host is worked through in shards. Their suffix arrays name each substring by a 64-bit hash, and the pages that have it
+are counted over the whole host before any article is chosen. The hashes outweigh the pages, so hosts are counted in a
+few waves, each of which keeps only some measures per block and frees its scratch space for the next.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.frames import with_group_values
 from comeback.llm.html_blocks import HEADINGS, Block, Element, Page
-from comeback.llm.texts import Texts, Words, ngrams, starts_run
+from comeback.llm.substring_dedup import SHUFFLE_CLEANUP_SETTING
+from comeback.llm.texts import SLICE_ROWS, Texts, Words, ngrams, starts_run
 from comeback.operators.frames import join_per_group
-from comeback.session import Staging, staged
+from comeback.session import Staging, session_setting, staged
 
 REPEAT_TOKENS = 8
 SHARD_BYTES = 2 * 2**20
@@ -30,6 +35,14 @@ SHARD_BYTES = 2 * 2**20
 SHARDS_PER_BUCKET = 4
 # Stands for the empty substring, which every page has, so that its count is that of the host's pages.
 EVERY_PAGE = 0
+SHARD = ("host", "group", "part")
+
+# Hosts are dealt by hash into slots, and the slots by size into waves.
+HOST_SLOTS = 256
+MAX_WAVES, MIN_WAVE_SHARDS = 4, 16
+TASK_BYTES = 128 * 2**20
+
+MEASURES = np.dtype([("is_repeated", bool), ("is_template", bool), ("novelty", float)])
 
 # A substring is part of the template even inside the article if this share of the pages, and this many, have it.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 5
@@ -54,96 +67,161 @@ def extract_articles(pages: DataFrame, repeat_tokens: int = REPEAT_TOKENS, shard
     """
     host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), HOST, 1))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    size = F.sum(F.octet_length("html") + 100)
-    hosts = staged(rows.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards")))
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), "shards")
-
-    def extract(table: pa.Table, host_counts: pa.Table) -> pa.Table:
-        is_whole_host = table["shards"][0].as_py() == 1
-        texts, counts = zip(*extract_host(_parsed(table), repeat_tokens, None if is_whole_host else host_counts))
-        found = table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-        return found.append_column("n_template_blocks", pa.array(counts, pa.int64()))
-
-    dealt = join_per_group(rows, hosts, ["host"], row_bytes=16).withColumn("shard", shard)
-    repeats = _count_over_hosts(dealt.where(F.col("shards") > 1), repeat_tokens)
+    rows = rows.withColumn("page", F.xxhash64(*rows.columns))
+    spark, size = pages.sparkSession, F.sum(F.octet_length("html") + 100)
+    with Staging(spark) as staging, session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        hosts = staging.stage(rows.groupBy("host").agg(size.alias("size"), F.count("*").alias("n_rows")))
+        slot = F.pmod("host", F.lit(HOST_SLOTS))
+        slot_sizes = dict(hosts.groupBy(slot).sum("size").collect())
+        compared = join_per_group(rows, hosts, ["host"], row_bytes=24).where(F.col("n_rows") > 1)
+        waves = [compared.where(slot.isin(slots)) for slots in _waves(slot_sizes, shard_bytes)]
+        measures = reduce(DataFrame.union, [_measure_hosts(wave, repeat_tokens, shard_bytes) for wave in waves])
+
+    def article(page: Page, packed: bytes | None) -> tuple[str, int]:
+        if packed is None:
+            return extract_host([page], repeat_tokens)[0]
+        return _extract_page(page, page.furniture(), np.frombuffer(packed, MEASURES))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches):
+            texts, counts = zip(*map(article, _parsed(batch), batch["measures"].to_pylist()))
+            found = batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield found.append_column("n_template_blocks", pa.array(counts, pa.int64()))
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(slot_sizes.values()) / TASK_BYTES))
     schema = rows.select("page_id", "url").schema.add("text", "string").add("n_template_blocks", "long")
     return (
-        dealt.groupBy("host", "shard")
-        .cogroup(repeats.groupBy("host", "shard"))
-        .applyInArrow(extract, schema)
+        rows.repartition(tasks, "page")
+        # Pages stream through a hash join, where a merge join would sort them and spill a second copy.
+        .join(measures.repartition(tasks, "page").hint("shuffle_hash"), "page", "left")
+        .select("page_id", "url", "html", "measures")
+        .mapInArrow(extract, schema)
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
     )
 
 
-def _parsed(table: pa.Table) -> list[Page]:
-    return [Page(html.decode(errors="replace")) for html in table["html"].cast(pa.large_binary()).to_pylist()]
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS))
 
 
-def _count_over_hosts(dealt: DataFrame, length: int) -> DataFrame:
-    """(host, shard, substring, n_pages) for each substring of a shard that different pages of its host share.
+def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
+    return (Page(html.decode(errors="replace")) for html in batch["html"].cast(pa.large_binary()).to_pylist())
 
-    Most substrings are on one page only. They travel in packed arrays and end in their bucket; only the rest are rows.
-    """
 
-    def pack(table: pa.Table) -> pa.Table:
-        host, shard, shards = (table[name][0].as_py() for name in ("host", "shard", "shards"))
-        substrings, versions = _sightings(_parsed(table), length)
-        # Two sightings tell a bucket that a substring repeats. All those of the shard's own repeats go through a
-        # bucket of its own, so that no task gets a row for every page of the host.
-        starts = starts_run(substrings)
-        telling, own = np.flatnonzero(starts | np.roll(starts, 1)), np.flatnonzero(_is_shared(substrings, versions))
-        buckets = np.append(substrings[telling] % -(-shards // SHARDS_PER_BUCKET), np.full(len(own), -1 - shard))
-        chosen = np.append(telling, own)
-        # Side by side, equal versions compress to almost nothing.
-        order = np.lexsort((versions[chosen], buckets))
-        firsts = np.flatnonzero(starts_run(buckets[order]))
-        packed = [substrings[part].tobytes() + versions[part].tobytes() for part in np.split(chosen[order], firsts[1:])]
-        origin = {"host": [host] * len(packed), "shard": [shard] * len(packed)}
-        return pa.table({**origin, "bucket": buckets[order[firsts]], "packed": packed})
-
-    def keep_shared(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(packed, np.int64).reshape(2, -1) for packed in table["packed"].to_pylist()]
-        substrings, versions = np.hstack(parts)
-        order = np.argsort(substrings)
-        shared = order[_is_shared(substrings[order], versions[order])]
-        senders = np.searchsorted(np.cumsum([part.shape[1] for part in parts]), shared, "right")
-        origin = {name: table[name].take(senders) for name in ("host", "shard")}
-        return pa.table({**origin, "substring": substrings[shared], "version": versions[shared]})
-
-    sightings = (
-        dealt.select("host", "shard", "shards", "html")
-        .groupBy("host", "shard")
-        .applyInArrow(pack, "host long, shard long, bucket long, packed binary")
-        .groupBy("host", "bucket")
-        .applyInArrow(keep_shared, "host long, shard long, substring long, version long")
+def _waves(slot_sizes: dict[int, int], shard_bytes: int) -> list[list[int]]:
+    """The slots of each wave. There is at least one, and their sizes are as even as the largest slots allow."""
+    count = min(MAX_WAVES, 1 + sum(slot_sizes.values()) // (MIN_WAVE_SHARDS * shard_bytes), len(slot_sizes) or 1)
+    waves = [[] for _ in range(count)]
+    for slot in sorted(slot_sizes, key=slot_sizes.get, reverse=True):
+        min(waves, key=lambda slots: sum(map(slot_sizes.get, slots))).append(slot)
+    return waves
+
+
+def _measure_hosts(rows: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """(page, measures), stored, with the packed `MEASURES` of each page's blocks. The rows are whole hosts."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches):
+            versions, lines = zip(*((_version(page, page.furniture()), _lines(page)) for page in _parsed(batch)))
+            known = batch.drop_columns("html").append_column("version", pa.array(versions, pa.int64()))
+            yield known.append_column("lines", pa.array(lines, pa.binary()))
+
+    def measure(table: pa.Table, repeats: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table["page"].to_numpy(), return_index=True)[1])
+        lines = table["lines"].to_pylist()
+        tokens, token_pages = _token_stream(lines)
+        n_pages, cover = _cover_in_host(tokens.hashes(), token_pages, *_unpacked(repeats)[:2], length)
+        packed = [each.tobytes() for each in _block_measures(lines, tokens, cover, n_pages)]
+        return pa.table({"page": table["page"], "measures": pa.array(packed, pa.binary())})
+
+    parsed = rows.select("host", "page", F.ceil(F.col("size") / shard_bytes).alias("shards"), "html").mapInArrow(
+        tokenize, "host long, page long, shards long, version long, lines binary"
     )
-    with Staging(dealt.sparkSession) as staging:
-        pages = F.count_distinct("version")
-        counted = with_group_values(staging.stage(sightings), ["host", "substring"], ["shard"], n_pages=pages)
-        return staged(counted.select("host", "shard", "substring", "n_pages").distinct())
+    with Staging(rows.sparkSession) as staging:
+        dealt = _dealt(staging.stage(parsed, compression="zstd"), shard_bytes)
+        shards = dealt.groupBy(*SHARD).cogroup(_count_over_hosts(dealt, length).groupBy(*SHARD))
+        return staged(shards.applyInArrow(measure, "page long, measures binary"))
 
 
-def _sightings(pages: list[Page], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a substring's hash and the version of a page that has it, grouped by substring."""
-    known, versions = np.unique([_version(page, page.furniture()) for page in pages], return_inverse=True)
-    tokens, token_pages = _token_stream(pages)
-    hashes, fits = tokens.hashes(), _fits(token_pages, length)
-    substrings = np.zeros(len(hashes), np.int64)
-    substrings[fits] = _substrings(hashes, token_pages, length)
+def _dealt(parsed: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add the shard. All pages of a version are in one `group`, so the counts of different groups add up.
+
+    A version with too many pages for one shard is a group of its own, in several `part`s.
+    """
+    parts = F.ceil(F.sum(F.octet_length("lines") + 100) / shard_bytes).alias("parts")
+    large = parsed.groupBy("host", "version").agg(parts).where(F.col("parts") > 1)
+    group = F.when(F.col("parts").isNull(), F.pmod("version", "shards")).otherwise(F.col("version"))
+    shard = {"group": group, "part": F.pmod("page", F.coalesce("parts", F.lit(1)))}
+    return parsed.join(F.broadcast(large), ["host", "version"], "left").withColumns(shard).drop("parts")
+
+
+def _count_over_hosts(dealt: DataFrame, length: int) -> DataFrame:
+    """For each shard, packed arrays of its substrings that different pages of its host share, and of how many do."""
+
+    def count_in_shard(table: pa.Table) -> pa.Table:
+        substrings, counts = _substring_counts(table["lines"].to_pylist(), table["version"].to_numpy(), length)
+        bucket_count = math.ceil(table["shards"][0].as_py() / SHARDS_PER_BUCKET)
+        buckets, packed = _packed(substrings, counts, ((substrings >> 32) * bucket_count >> 32).astype(np.int64))
+        origin = table.select(SHARD).take(np.zeros_like(buckets))
+        return origin.append_column("packed", packed).append_column("bucket", pa.array(buckets))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        table = table.sort_by("group")
+        substrings, counts, senders = _unpacked(table)
+        order = np.argsort(substrings, kind="stable")
+        starts = starts_run(substrings[order])
+        once_per_group = counts[order] * (starts | starts_run(table["group"].to_numpy()[senders[order]]))
+        counts[order] = np.add.reduceat(once_per_group, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+        shared = counts > 1
+        receivers, packed = _packed(substrings[shared], counts[shared], senders[shared])
+        return table.select(SHARD).take(receivers).append_column("packed", packed)
+
+    schema = "host long, group long, part long, packed binary"
+    counted = dealt.groupBy(*SHARD).applyInArrow(count_in_shard, f"{schema}, bucket long")
+    return counted.groupBy("host", "bucket").applyInArrow(add_up, schema)
+
+
+def _packed(substrings: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each run's owner, and its ascending hashes and their counts as bytes.
+
+    The gaps between hashes and the counts are laid out by byte position, so that their leading zeros compress away.
+    """
+
+    def pack(hashes: np.ndarray, own_counts: np.ndarray) -> bytes:
+        pairs = np.column_stack([np.diff(hashes, prepend=np.uint64(0)), own_counts.astype(np.uint64)])
+        return zstandard.compress(pairs.view(np.uint8).T.tobytes(), 1)
+
+    firsts = np.flatnonzero(starts_run(owners))
+    packed = map(pack, np.split(substrings, firsts)[1:], np.split(counts, firsts)[1:])
+    return owners[firsts], pa.array(packed, pa.binary())
 
-    suffixes, intervals = suffix_array(hashes, length)
-    suffixes, intervals = suffixes[fits[suffixes]], intervals[fits[suffixes]]
-    names = np.zeros(len(hashes) + 1, np.int64)
-    names[intervals] = substrings[suffixes]
-    pairs = np.sort(intervals * len(known) + versions[token_pages[suffixes]])
-    intervals, seen_on = np.divmod(pairs[starts_run(pairs)], len(known))
-    return np.append(np.full(len(known), EVERY_PAGE), names[intervals]), np.append(known, known[seen_on])
 
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and counts in the column `packed`, and the row that each comes from."""
 
-def _is_shared(substrings: np.ndarray, versions: np.ndarray) -> np.ndarray:
-    """For sightings that are grouped by substring, whether theirs is seen on more than one version."""
-    starts = starts_run(substrings)
-    return np.logical_or.reduceat(starts_run(versions) & ~starts, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+    def unpack(packed: bytes) -> np.ndarray:
+        pairs = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1).T.copy().view(np.uint64)
+        pairs[:, 0] = pairs[:, 0].cumsum()
+        return pairs
+
+    parts = list(map(unpack, table["packed"].to_pylist()))
+    substrings, counts = np.concatenate([np.empty((0, 2), np.uint64), *parts]).T
+    return substrings.copy(), counts.astype(np.int64), np.repeat(np.arange(len(parts)), list(map(len, parts)))
+
+
+def _substring_counts(lines: list[bytes], versions: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the pages' substrings, and for each the number of versions that have it."""
+    known, versions = np.unique(versions, return_inverse=True)
+    tokens, token_pages = _token_stream(lines)
+    hashes = tokens.hashes()
+    substrings = np.zeros(len(hashes), np.uint64)
+    substrings[_fits(token_pages, length)] = ngrams(hashes, token_pages, length)[0]
+
+    suffixes, intervals, counts = _counted_suffixes(hashes, token_pages, versions[token_pages], length)
+    firsts = starts_run(intervals)
+    names = np.append(np.uint64(EVERY_PAGE), substrings[suffixes[firsts]])
+    order = np.argsort(names)
+    return names[order], np.append(len(known), counts[firsts])[order]
 
 
 @dataclass(frozen=True, slots=True)
@@ -169,33 +247,34 @@ class Evidence:
         return self.block.element.block.tag in HEADINGS and not self.is_repeated
 
 
-def extract_host(pages: list[Page], repeat_tokens: int, host_counts: pa.Table | None = None) -> list[tuple[str, int]]:
-    """For each page, its article and the number of repeated blocks that were left out of it.
+def extract_host(pages: list[Page], repeat_tokens: int) -> list[tuple[str, int]]:
+    """For each page of a whole host, its article and the number of repeated blocks that were left out of it."""
+    furniture, lines = [page.furniture() for page in pages], list(map(_lines, pages))
+    tokens, token_pages = _token_stream(lines)
+    known, versions = np.unique(list(map(_version, pages, furniture)), return_inverse=True)
+    cover = covering_pages(tokens.hashes(), token_pages, versions[token_pages], repeat_tokens)
+    return list(map(_extract_page, pages, furniture, _block_measures(lines, tokens, cover, len(known))))
 
-    If the pages are only a part of their host, `host_counts` has (substring, n_pages) for all that repeats in it.
-    """
-    furniture = [page.furniture() for page in pages]
-    tokens, token_pages = _token_stream(pages)
-    if host_counts is None:
-        known, versions = np.unique(list(map(_version, pages, furniture)), return_inverse=True)
-        n_pages, cover = len(known), covering_pages(tokens.hashes(), token_pages, versions[token_pages], repeat_tokens)
-    else:
-        n_pages, cover = _cover_in_host(tokens.hashes(), token_pages, host_counts, repeat_tokens)
+
+def _block_measures(lines: list[bytes], tokens: Words, cover: np.ndarray, n_pages: int) -> list[np.ndarray]:
+    """For each page, the `MEASURES` of its blocks in a host of `n_pages` different pages."""
 
     def per_block(values: np.ndarray) -> np.ndarray:
         # Each block is summed by itself, so that rounding does not depend on the pages before it.
         return np.add.reduceat(values, tokens.offsets[:-1], dtype=float)[1::2] / np.diff(tokens.offsets)[1::2]
 
-    everywhere = max(TEMPLATE_PAGES, TEMPLATE_SHARE * n_pages)
-    measures = per_block(cover > 1) >= MOSTLY, per_block(cover >= everywhere) >= MOSTLY, per_block(1 / cover).round(6)
-    in_order = zip(*(values.tolist() for values in measures))
-    results = []
-    for page, marks in zip(pages, furniture):
-        evidence = [Evidence(block, is_furniture, *next(in_order)) for block, is_furniture in zip(page.blocks, marks)]
-        kept = _article(page, evidence)
-        dropped = sum(each.is_repeated for each in evidence) - sum(each.is_repeated for each in kept)
-        results.append(("\n".join(each.block.text for each in kept), dropped))
-    return results
+    measures = np.empty(len(tokens.offsets) // 2, MEASURES)
+    measures["is_repeated"] = per_block(cover > 1) >= MOSTLY
+    measures["is_template"] = per_block(cover >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * n_pages)) >= MOSTLY
+    measures["novelty"] = per_block(1 / cover).round(6)
+    return np.split(measures, np.cumsum([own.count(b"\n") // 2 for own in lines])[:-1])
+
+
+def _extract_page(page: Page, furniture: list[bool], measures: np.ndarray) -> tuple[str, int]:
+    evidence = [Evidence(block, mark, *own) for block, mark, own in zip(page.blocks, furniture, measures.tolist())]
+    kept = _article(page, evidence)
+    dropped = sum(each.is_repeated for each in evidence) - sum(each.is_repeated for each in kept)
+    return "\n".join(each.block.text for each in kept), dropped
 
 
 def _version(page: Page, furniture: list[bool]) -> int:
@@ -204,12 +283,17 @@ def _version(page: Page, furniture: list[bool]) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(content.encode()), signed=True)
 
 
-def _token_stream(pages: list[Page]) -> tuple[Words, np.ndarray]:
-    """The tokens of each block's markup and then of its text, and for each token the number of its page."""
-    segments = [segment.encode() for page in pages for block in page.blocks for segment in (block.markup, block.text)]
-    offsets = np.cumulative_sum(np.fromiter(map(len, segments), np.int64), include_initial=True)
-    tokens = Texts(b"".join(segments), offsets).words()
-    return tokens, np.repeat(np.arange(len(pages)), [2 * len(page.blocks) for page in pages])[tokens.owners()]
+def _lines(page: Page) -> bytes:
+    """Two lines for each block: its markup, and then its text."""
+    segments = (segment for block in page.blocks for segment in (block.markup, block.text))
+    return "".join([segment.replace("\n", " ") + "\n" for segment in segments]).encode()
+
+
+def _token_stream(lines: list[bytes]) -> tuple[Words, np.ndarray]:
+    """The tokens of each line of the pages, and for each token the number of its page."""
+    data = b"".join(lines)
+    tokens = Texts(data, np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)).words()
+    return tokens, np.repeat(np.arange(len(lines)), [own.count(b"\n") for own in lines])[tokens.owners()]
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -232,21 +316,31 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 def covering_pages(tokens: np.ndarray, pages: np.ndarray, versions: np.ndarray, length: int) -> np.ndarray:
     """For each token, the most distinct `versions` of pages that share a substring of `length` tokens around it."""
+    suffixes, _, counts = _counted_suffixes(tokens, pages, versions, length)
+    starting = np.ones(len(tokens), np.int64)
+    starting[suffixes] = counts
+    return _spread(starting, length)
+
+
+def _counted_suffixes(
+    tokens: np.ndarray, pages: np.ndarray, versions: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted suffixes that fit on their page, the interval of each, and the distinct versions in that interval."""
     fits = _fits(pages, length)
     suffixes, intervals = suffix_array(tokens, length)
     suffixes, intervals = suffixes[fits[suffixes]], intervals[fits[suffixes]]
 
     stride = int(versions.max(initial=0)) + 1
     sightings = np.sort(intervals * stride + versions[suffixes])
-    starting = np.ones(len(tokens), np.int64)
-    starting[suffixes] = np.bincount(sightings[starts_run(sightings)] // stride)[intervals]
-    return _spread(starting, length)
+    return suffixes, intervals, np.bincount(sightings[starts_run(sightings)] // stride)[intervals]
 
 
-def _cover_in_host(tokens: np.ndarray, pages: np.ndarray, host_counts: pa.Table, length: int) -> tuple[int, np.ndarray]:
+def _cover_in_host(
+    tokens: np.ndarray, pages: np.ndarray, shared: np.ndarray, host_counts: np.ndarray, length: int
+) -> tuple[int, np.ndarray]:
     """The host's number of different pages, and what `covering_pages` would give these tokens on the whole host."""
-    wanted = np.append(EVERY_PAGE, _substrings(tokens, pages, length))
-    counts = host_counts["n_pages"].take(pc.index_in(wanted, host_counts["substring"])).fill_null(1).to_numpy()
+    wanted = np.append(np.uint64(EVERY_PAGE), ngrams(tokens, pages, length)[0])
+    counts = pa.array(host_counts).take(pc.index_in(wanted, pa.array(shared))).fill_null(1).to_numpy()
     starting = np.ones(len(tokens), np.int64)
     starting[_fits(pages, length)] = counts[1:]
     return int(counts[0]), _spread(starting, length)
@@ -259,11 +353,6 @@ def _fits(pages: np.ndarray, length: int) -> np.ndarray:
     return fits
 
 
-def _substrings(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """The hash of each substring that fits, in order."""
-    return ngrams(tokens, pages, length)[0].view(np.int64)
-
-
 def _spread(starting: np.ndarray, length: int) -> np.ndarray:
     """For each token, the greatest count among the substrings around it, from the count of the one it starts."""
     cover = starting.copy()

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -149,6 +150,23 @@ def test_the_size_of_a_shard_changes_nothing(spark):
     assert sharded == [whole, whole]
 
 
+def test_hosts_counted_in_waves_match_whole_hosts_and_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    rng, rows, expected = random.Random(20), [], []
+    for number, layout in enumerate(LAYOUTS):
+        htmls = [page(layout, blocks) for blocks in articles(1 + 2 * number)]
+        htmls += [f"{htmls[0]}<aside>{prose(rng, 12)}</aside>" for _ in range(3 * number)]
+        rows += [(len(rows) + place, f"https://site{number}.example", each) for place, each in enumerate(htmls)]
+        expected += extract_host([Page(each) for each in htmls], REPEAT_TOKENS)
+    before = shuffle_files()
+    found = extract_articles(literal_frame(spark, rows, "page_id long, url string, html string"), shard_bytes=3_000)
+    assert shuffle_files() <= before
+    assert [(row.text, row.n_template_blocks) for row in sorted(found.collect())] == expected
+
+
 def test_the_supplied_pages(spark, medium_dir):
     found = by_id(queries.html_extraction(spark, medium_dir), "page_id")
     for row in tables.read(spark, medium_dir, "pages").collect():
