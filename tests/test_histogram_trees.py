@@ -10,7 +10,7 @@ from comeback.models.boosting import MAX_MLLIB_ROWS_SETTING, fit_boosted
 from comeback.models.fitted import FittedModel
 from comeback.operators.features import feature_table
 from comeback.operators.weights import Prices
-from comeback.settings import BOOSTED_MODELS, RunSettings
+from comeback.settings import BOOSTED_MODELS, BOOSTED_REGRESSOR, RunSettings
 from tests.builders import order, order_frame
 from tests.comparison import rows_of
 
@@ -100,3 +100,9 @@ def test_a_saved_model_scores_the_same(spark, small_features, as_large, tmp_path
     fit = fit_boosted(small_features, RunSettings(), max_rounds=2)
     fit.save(spark, str(tmp_path))
     assert rows_of(FittedModel.load(spark, str(tmp_path)).score(small_features)) == rows_of(fit.score(small_features))
+
+
+def test_a_regressor_grows_only_the_trees_of_its_curve(spark, small_features, as_large):
+    as_large()
+    fit = fit_boosted(small_features, RunSettings(BOOSTED_REGRESSOR, early_stopping_rounds=2))
+    assert len(fit.curve.validation_errors) == fit.curve_table(spark).count() == fit.best_round + 2
