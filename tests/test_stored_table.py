@@ -1,6 +1,7 @@
 """Stored tables behave like a dictionary, whenever a job stops."""
 
 import random
+import re
 from unittest import mock
 
 import pytest
@@ -107,3 +108,12 @@ def test_misuse_is_refused(spark, tmp_path, table):
         table.append(entries(spark, {}))
     with pytest.raises(ValueError, match="has no key"):
         StoredTable(spark, str(tmp_path)).upsert(entries(spark, {}))
+
+
+def test_many_changed_keys_are_not_broadcast_although_their_files_are_small(spark, table, capsys):
+    rows = spark.range(40_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").alias("value"))
+    table.replace(rows)
+    table.upsert(rows.where("value < 30000").withColumn("value", F.lit(-1).cast("long")))
+    table.read().explain()
+    assert re.findall(r"(\w+Join) .*_right_key#", capsys.readouterr().out) == ["SortMergeJoin"]
+    assert rows_of(table.read().groupBy(F.col("value") < 0).count()) == [(False, 10_000), (True, 30_000)]
