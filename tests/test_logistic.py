@@ -125,3 +125,27 @@ def test_penalties_that_start_from_the_same_point_share_their_sums(monkeypatch):
         sums = list(shared_passes._loss_sums(None, np.zeros((6, 5)), np.array([0, 1] * 3)))
     assert [gradient[0] for _, gradient, _ in sums] == pytest.approx([-1, 1] * 3)
     assert losses.call_count == 2
+
+
+def test_many_fits_reach_their_optima_from_one_curvature(monkeypatch):
+    rng, folds = np.random.default_rng(1), 5
+    inputs = np.column_stack([np.ones(5_000), rng.normal(size=(5_000, 3))])
+    label, fold = (inputs @ [0.5, 1, -1, 0] > rng.logistic(size=5_000)).astype(int), np.arange(5_000) % folds
+    block = {"fold": fold, "label": label, "numbers": inputs, "indicators": np.zeros((5_000, 0))}
+    monkeypatch.setattr(shared_passes, "sum_over_blocks", lambda blocks, statistics, size: statistics(block))
+    start, held_out = minimize(inputs, label), np.tile(np.arange(folds), 10)
+    with mock.patch.object(shared_passes, "_loss_sums", wraps=shared_passes._loss_sums) as with_curvature:
+        weights = shared_passes.fit_together(None, np.ones(len(held_out)), held_out, start)
+    optima = np.array([minimize(inputs[fold != left_out], label[fold != left_out]) for left_out in range(folds)])
+    np.testing.assert_allclose(weights, optima[held_out], atol=1e-5)
+    assert with_curvature.call_count == 1
+
+
+def test_one_large_file_is_cached_in_many_small_partitions(small_features, monkeypatch):
+    expected = coefficients(fit_logistic(small_features, LOGISTIC_RUN, c_value=1.0))
+    monkeypatch.setattr(logistic, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(logistic, "BLOCK_ROWS", 50)
+    features = small_features.coalesce(1)
+    blocks = logistic._blocks(features.withColumn("fold", F.lit(0)), LOGISTIC_RUN)
+    assert blocks.getNumPartitions() > 1 and blocks.glom().map(len).max() <= 10
+    assert coefficients(fit_logistic(features, LOGISTIC_RUN, c_value=1.0)) == pytest.approx(expected, rel=1e-4)
