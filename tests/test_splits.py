@@ -3,9 +3,12 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from comeback.operators import splits
 from comeback.operators.frames import literal_frame
 from comeback.operators.ordered import MIN_SLICE_ROWS_SETTING
 from comeback.operators.splits import split_at_random, split_by_time, split_rows, with_folds
@@ -77,3 +80,13 @@ def test_random_splits_are_whole_exact_and_even_over_time(spark, medium_dir, job
 def test_weights_even_out_the_classes_that_exist(spark, positives, weights):
     rows = orders(spark, 8, positives)
     assert dict(rows.select("label", balancing_weight(rows, "label")).collect()) == weights
+
+
+@pytest.mark.parametrize("method", splits.SPLIT_METHODS)
+def test_only_the_rows_near_the_cut_are_ranked(spark, method):
+    time = F.expr("TIMESTAMP_NTZ '2016-01-01 00:00:00' + INTERVAL 1 HOUR * id")
+    rows = spark.range(10_000).select(F.col("id").alias("order_id"), time.alias("order_time"))
+    with mock.patch.object(splits, "OrderedGroups", wraps=splits.OrderedGroups) as ranking:
+        divided = splits.split_rows(rows, method)
+    assert divided.where("is_validation").count() == 2_000
+    assert ranking.call_args.args[0].count() <= 128
