@@ -5,6 +5,7 @@ import re
 import pytest
 
 from comeback import catalog
+from comeback.operators.customers import with_labels
 from comeback.operators.features import feature_table
 from comeback.plans import analysis, exploration, preparation
 from comeback.sources.inputs import read_table
@@ -52,3 +53,9 @@ def test_the_baseline_needs_no_window(spark, small_dir, plan_of):
 
 def test_the_history_of_ordinary_customers_needs_one_shuffle(spark, small_dir, plan_of):
     assert plan_of(preparation.customer_history_features(spark, small_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_labels_are_not_gathered_on_one_machine(spark, small_dir, plan_of, how):
+    labels = read_table(spark, small_dir, "return_labels")
+    assert "Broadcast" not in plan_of(with_labels(labels.select("customer_id"), labels, how))
