@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from comeback.concurrency import Allowance, concurrently
-from comeback.models import histogram_trees
+from comeback.models import histogram_trees, logistic
 from comeback.models.boosting import MAX_MLLIB_ROWS_SETTING, fit_boosted
 from comeback.models.training_rows import CACHED_ROWS_SETTING, room_for
 from comeback.session import cached_rdd
@@ -57,3 +57,11 @@ def test_a_failure_gives_its_room_back():
     with pytest.raises(ValueError), allowance.holding(5, 1):
         raise ValueError
     assert allowance._held == 0
+
+
+def test_logistic_fits_too_large_to_share_memory_take_turns(spark, small_features, configure, monkeypatch):
+    configure(CACHED_ROWS_SETTING, 1)
+    counts = caches_open_at_once(monkeypatch, logistic)
+    one, other = concurrently(spark, [partial(logistic.fit_logistic, small_features, RunSettings(), c_value=1.0)] * 2)
+    assert counts == [1, 1]
+    assert logistic.coefficients(one) == logistic.coefficients(other)
