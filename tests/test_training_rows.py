@@ -1,5 +1,6 @@
-"""Fits side by side cache no more rows than the cluster has room for."""
+"""Fits side by side cache no more rows than the cluster has room for, and waste little time on their tasks."""
 
+import gc
 import threading
 from contextlib import contextmanager
 from functools import partial
@@ -9,7 +10,7 @@ import pytest
 from comeback.concurrency import Allowance, concurrently
 from comeback.models import histogram_trees, logistic
 from comeback.models.boosting import MAX_MLLIB_ROWS_SETTING, fit_boosted
-from comeback.models.training_rows import CACHED_ROWS_SETTING, room_for
+from comeback.models.training_rows import CACHED_ROWS_SETTING, reduced, room_for
 from comeback.session import cached_rdd
 from comeback.settings import RunSettings
 
@@ -65,3 +66,22 @@ def test_logistic_fits_too_large_to_share_memory_take_turns(spark, small_feature
     one, other = concurrently(spark, [partial(logistic.fit_logistic, small_features, RunSettings(), c_value=1.0)] * 2)
     assert counts == [1, 1]
     assert logistic.coefficients(one) == logistic.coefficients(other)
+
+
+def test_a_pass_leaves_its_workers_few_objects_to_sweep(spark):
+    swept = spark.sparkContext.parallelize(range(4), 4).map(lambda _: len(gc.get_objects()))
+    assert reduced(swept, max, 1) < 25_000
+
+
+def test_a_fit_on_few_rows_leaves_cores_to_other_fits(small_features, configure, monkeypatch):
+    configure(MAX_MLLIB_ROWS_SETTING, 0)
+    tasks = set()
+
+    def counted(sums, *arguments):
+        tasks.add(sums.getNumPartitions())
+        return reduced(sums, *arguments)
+
+    monkeypatch.setattr(histogram_trees, "reduced", counted)
+    fit = fit_boosted(small_features, RunSettings(), max_rounds=1)
+    assert tasks == {1}
+    assert fit.curve.train_rows + fit.curve.validation_rows == small_features.count()
