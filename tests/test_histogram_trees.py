@@ -106,3 +106,21 @@ def test_a_regressor_grows_only_the_trees_of_its_curve(spark, small_features, as
     as_large()
     fit = fit_boosted(small_features, RunSettings(BOOSTED_REGRESSOR, early_stopping_rounds=2))
     assert len(fit.curve.validation_errors) == fit.curve_table(spark).count() == fit.best_round + 2
+
+
+def test_only_bundles_with_a_split_are_looked_up():
+    codebook = [np.array([[0, 1]]), np.array([[2, 3]]), np.array([[4, 5]])]
+    code_masks = histogram_trees._code_masks(np.array([3, 3, 1, 2, 3, 3], np.uint8), codebook)
+    assert histogram_trees._node_bits(code_masks, [None, np.array([1, 0, 1]), None]).tolist() == [2, 1, 2]
+
+
+def test_only_the_first_root_is_counted():
+    block = {"trains": True, "kind": 0, "codebook": [np.array([[0, 1]])], "codes": np.array([[0, 1, 1]])}
+    block["label"] = np.array([1, 2, 3])
+
+    def root(block):
+        ((histograms, _),) = histogram_trees._partition_sums(False, 1.0, np.ones(2, np.uint8), 1, [block])
+        return histograms[0, :, 0].tolist()
+
+    assert root(block) == [[1, 2], [1, 5]]
+    assert root(block | {"prediction": np.ones(3)}) == [[0, 0], [0, 6]]
