@@ -1,12 +1,14 @@
 """Bundled rows are small, and give the same trees however they are bundled."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from comeback.models import bundles
+from comeback.models import bundles, histogram_trees
 from comeback.models.boosting import MAX_MLLIB_ROWS_SETTING, fit_boosted
 from comeback.models.histogram_trees import Booster
-from comeback.operators.features import feature_table
+from comeback.operators.features import NUMERIC_FEATURES, feature_table
 from comeback.settings import BOOSTED_MODELS, RunSettings
 from tests.builders import order, order_frame
 
@@ -57,3 +59,12 @@ def test_orders_without_any_code_can_be_bundled(spark):
     features = feature_table(order_frame(spark, orders))
     scored = fit_boosted(features, RunSettings(), max_rounds=1).score(features)
     assert all(row.prediction == row.is_returning_customer for row in scored.collect())
+
+
+def test_indicators_reach_python_as_bits_of_a_single_array(spark):
+    orders = [order(number, f"c{number // 2}", "2016-01-01", number % 2, payment_id=number) for number in range(40)]
+    with mock.patch.object(histogram_trees, "block_table", wraps=histogram_trees.block_table) as pack:
+        fit_boosted(feature_table(order_frame(spark, orders)), RunSettings(), max_rounds=1)
+    (values,) = pack.call_args.args[0].first()
+    # The label and the numbers, then two words for 42 indicators and the traits.
+    assert len(values) == 1 + len(NUMERIC_FEATURES) + 2
