@@ -15,6 +15,7 @@ from comeback.operators.splits import split_at_random, split_by_time, split_rows
 from comeback.operators.weights import balancing_weight
 from comeback.plans.preparation import random_split, stratified_split
 from comeback.plans.preparation_sql import FEATURE_MATRIX
+from comeback.session import staged
 from tests.comparison import assert_matches_sql
 
 
@@ -90,3 +91,14 @@ def test_only_the_rows_near_the_cut_are_ranked(spark, method):
         divided = splits.split_rows(rows, method)
     assert divided.where("is_validation").count() == 2_000
     assert ranking.call_args.args[0].count() <= 128
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.7, 0.9])
+def test_times_are_compared_with_the_cut_without_being_converted(spark, capsys, share):
+    minutes = dict(enumerate(range(180, -220, -20)))
+    rows = [(number, datetime(1970, 1, 1) + timedelta(minutes=minute)) for number, minute in minutes.items()]
+    split = split_by_time(staged(literal_frame(spark, rows, "order_id long, order_time timestamp_ntz")), share)
+    in_order = sorted(minutes, key=lambda number: (int(minutes[number] / 60), number))
+    assert {row.order_id for row in split.collect() if row.is_validation} == set(in_order[-round(20 * share) :])
+    split.explain()
+    assert "interval" not in capsys.readouterr().out.lower()
