@@ -1,9 +1,13 @@
 """Gaps, ranks and labels of a customer's orders."""
 
+from datetime import datetime
+from unittest import mock
+
 import pytest
 
 from comeback.operators.customers import histories
-from comeback.operators.targets import TARGET_COLUMNS, clean_targets, order_targets
+from comeback.operators.frames import literal_frame
+from comeback.operators.targets import TARGET_COLUMNS, clean_targets, latest_hour_number, order_targets
 from tests.builders import awkward_tables, failed_order, order, order_frame
 from tests.comparison import rows_of
 
@@ -104,3 +108,13 @@ def test_row_order_and_partitioning_do_not_matter(spark):
 def test_histories_hold_only_the_named_customers(spark):
     chosen = histories(order_frame(spark, SIX_ORDERS + EDGES), ["c", "A"])
     assert targets(chosen) == [(3, 0, None, 0), (2, 0, 0, 1), (1, None, 0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("times", "hour"), [([datetime(1969, 5, 1), None, datetime(1970, 1, 2, 3, 59)], 27), ([None], None), ([], None)]
+)
+def test_only_the_latest_time_is_converted_to_an_hour_number(spark, times, hour):
+    orders = literal_frame(spark, zip(times), "order_time timestamp_ntz")
+    with mock.patch.object(orders, "agg", wraps=orders.agg) as aggregate:
+        assert spark.range(1).select(latest_hour_number(orders)).first()[0] == hour
+    assert "max(order_time)" in str(aggregate.call_args.args[0])
