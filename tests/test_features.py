@@ -2,10 +2,12 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from comeback.errors import StorageError
+from comeback.operators import encoding
 from comeback.operators.encoding import MAX_INDICATORS_SETTING, Vocabulary
 from comeback.operators.features import FeatureLayout, feature_table, scoring_rows
 from comeback.operators.frames import literal_frame
@@ -103,3 +105,11 @@ def test_an_unwritable_store_fails_clearly(tmp_path, store):
 def test_a_missing_log_fails_clearly(spark, tmp_path):
     with pytest.raises(StorageError, match="order_log"):
         open_store(spark, tmp_path)
+
+
+def test_a_combination_of_codes_is_taken_apart_only_once(spark):
+    orders = [order(number, "a", "2016-05-01", payment_id=[7, None, -4][number % 3]) for number in range(30)]
+    with mock.patch.object(encoding, "_codes", wraps=encoding._codes) as take_apart:
+        vocabulary = Vocabulary.learn(order_frame(spark, orders))
+    assert vocabulary.values == {"payment_id": [-4, 7], "platform_id": [2], "transmission_id": [3]}
+    assert take_apart.call_args.args[0].count() == 3
